@@ -706,6 +706,98 @@ STORE_UNION_SQL = """
 SELECT store_id, source, delivery_id, topic, (received_at AT TIME ZONE 'UTC') AS received_at, body, signature
 FROM webhook_deliveries"""
 
+
+FULFILLMENTS = """
+fulfillments AS (
+  SELECT store_id, fulfillment_id, order_id, fulfillment_status,
+         min(created_at) OVER (PARTITION BY store_id, fulfillment_id) AS created_at
+  FROM shop_events
+  WHERE reject_reason IS NULL AND topic IN ('fulfillments/create', 'fulfillments/update')
+  QUALIFY row_number() OVER (PARTITION BY store_id, fulfillment_id ORDER BY event_ts DESC, delivery_id DESC) = 1),
+paid_marks AS (
+  SELECT store_id, order_id, min(event_ts) AS paid_at FROM payment_events
+  WHERE reject_reason IS NULL AND topic = 'order.paid' GROUP BY ALL)
+"""
+
+_ALL_WITH_FULFILLMENTS = _with(VERIFIED, SHOP, PAYMENT, ORDERS, PAYMENTS, SHIPPING, FULFILLMENTS)
+
+FULFILLMENT_SLA_SQL = _ALL_WITH_FULFILLMENTS + """
+, f AS (SELECT store_id, order_id, min(created_at) AS fulfilled_at FROM fulfillments
+        WHERE order_id IS NOT NULL GROUP BY ALL),
+o AS (SELECT o.store_id, date_trunc('month', CAST(timezone(r.timezone, o.created_at) AS DATE))::DATE AS month,
+             epoch_us(f.fulfilled_at) - epoch_us(o.created_at) <= 48 * 3600000000 AS ok
+      FROM orders_synced o JOIN f USING (store_id, order_id) JOIN store_registry r USING (store_id)
+      WHERE o.created_at IS NOT NULL)
+SELECT store_id, month, count(*) AS fulfilled, count(*) FILTER (WHERE ok) AS within_48h,
+       count(*) FILTER (WHERE ok) / count(*) AS sla_share
+FROM o GROUP BY ALL"""
+
+ORDER_FUNNEL_DAILY_SQL = _ALL_WITH_FULFILLMENTS + """
+, o AS (
+  SELECT o.store_id, CAST(timezone(r.timezone, o.created_at) AS DATE) AS business_day,
+         EXISTS (SELECT 1 FROM paid_marks p WHERE p.store_id = o.store_id AND p.order_id = o.order_id)
+           OR EXISTS (SELECT 1 FROM payments_synced p WHERE p.store_id = o.store_id AND p.order_id = o.order_id
+                      AND p.status = 'captured') AS paid,
+         EXISTS (SELECT 1 FROM fulfillments f WHERE f.store_id = o.store_id AND f.order_id = o.order_id) AS fulfilled,
+         EXISTS (SELECT 1 FROM tracked t WHERE t.store_id = o.store_id AND t.order_id = o.order_id
+                 AND t.status = 'delivered') AS delivered,
+         o.cancelled_at IS NOT NULL AS cancelled
+  FROM orders_synced o JOIN store_registry r USING (store_id) WHERE o.created_at IS NOT NULL)
+SELECT store_id, business_day, count(*) AS created, count(*) FILTER (WHERE paid) AS paid,
+       count(*) FILTER (WHERE fulfilled) AS fulfilled, count(*) FILTER (WHERE delivered) AS delivered,
+       count(*) FILTER (WHERE cancelled) AS cancelled
+FROM o GROUP BY ALL"""
+
+PAID_NOT_SHIPPED_SQL = _ALL_WITH_FULFILLMENTS + """
+, cap AS (SELECT store_id, order_id, min(event_ts) AS first_cap FROM payments_synced WHERE status = 'captured'
+          GROUP BY ALL),
+o AS (SELECT o.store_id, o.order_id, least(p.paid_at, c.first_cap) AS paid_at
+      FROM orders_synced o LEFT JOIN paid_marks p USING (store_id, order_id) LEFT JOIN cap c USING (store_id, order_id)
+      WHERE o.cancelled_at IS NULL)
+SELECT store_id, order_id, (paid_at AT TIME ZONE 'UTC') AS paid_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(paid_at)) / 86400000000) AS INTEGER)
+         AS days_waiting
+FROM o
+WHERE paid_at IS NOT NULL AND paid_at <= TIMESTAMPTZ '2025-12-29 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM fulfillments f WHERE f.store_id = o.store_id AND f.order_id = o.order_id)
+  AND NOT EXISTS (SELECT 1 FROM tracked t WHERE t.store_id = o.store_id AND t.order_id = o.order_id)"""
+
+STORE_GO_LIVE_CHECK_SQL = _with(VERIFIED, SHOP, PAYMENT) + """
+, health AS (""" + INTEGRATION_WATCHDOG_SQL.replace("WITH cat AS", "WITH cat2 AS").replace("FROM cat c", "FROM cat2 c") + """),
+flags AS (
+  SELECT r.store_id,
+    EXISTS (SELECT 1 FROM webhook_secrets s WHERE s.store_id = r.store_id AND s.source = 'shop') AS shop_secret,
+    EXISTS (SELECT 1 FROM webhook_secrets s WHERE s.store_id = r.store_id AND s.source = 'payment') AS payment_secret,
+    EXISTS (SELECT 1 FROM shop_events e WHERE e.store_id = r.store_id AND e.reject_reason IS NULL) AS orders_flowing,
+    EXISTS (SELECT 1 FROM payment_events e WHERE e.store_id = r.store_id AND e.reject_reason IS NULL) AS payments_flowing,
+    EXISTS (SELECT 1 FROM ad_pulls a WHERE a.store_id = r.store_id) AS ad_spend_present,
+    EXISTS (SELECT 1 FROM velocity_feed v WHERE v.store_id = r.store_id) AS velocity_present,
+    EXISTS (SELECT 1 FROM itl_feed i WHERE i.store_id = r.store_id) AS itl_present,
+    coalesce((SELECT bool_and(h.all_healthy) FROM health h WHERE h.store_id = r.store_id), false) AS integrations_healthy,
+    EXISTS (SELECT 1 FROM integration_catalog c WHERE c.store_id = r.store_id AND c.pipeline = 'velocity') AS need_v,
+    EXISTS (SELECT 1 FROM integration_catalog c WHERE c.store_id = r.store_id AND c.pipeline = 'itl') AS need_i
+  FROM store_registry r)
+SELECT store_id, shop_secret, payment_secret, orders_flowing, payments_flowing, ad_spend_present, velocity_present,
+       itl_present, integrations_healthy,
+       shop_secret AND payment_secret AND orders_flowing AND payments_flowing AND ad_spend_present
+         AND integrations_healthy AND (NOT need_v OR velocity_present) AND (NOT need_i OR itl_present) AS ready
+FROM flags"""
+
+TRACKING_STATUS_STREAM_SQL = """
+WITH s AS (
+  SELECT store_id, shipping_partner, trim(awb) AS awb, scan_ts,
+         CASE WHEN s0 IN ('picked_up', 'in_transit', 'delivered', 'returned') THEN s0 ELSE 'unknown' END AS status
+  FROM (SELECT *, regexp_replace(lower(trim(status)), '[ -]+', '_', 'g') AS s0 FROM tracking_scans))
+SELECT store_id, shipping_partner, awb, status, (scan_ts AT TIME ZONE 'UTC') AS updated_at,
+       (min(scan_ts) FILTER (WHERE status = 'delivered') OVER k AT TIME ZONE 'UTC') AS delivered_at,
+       count(*) OVER k AS scans
+FROM s
+WINDOW k AS (PARTITION BY store_id, shipping_partner, awb)
+QUALIFY row_number() OVER (PARTITION BY store_id, shipping_partner, awb
+        ORDER BY status IN ('delivered', 'returned') DESC, scan_ts DESC,
+                 CASE status WHEN 'picked_up' THEN 1 WHEN 'in_transit' THEN 2 WHEN 'delivered' THEN 3
+                             WHEN 'returned' THEN 4 ELSE 0 END DESC) = 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
@@ -766,4 +858,9 @@ REFERENCE_SQL: dict[str, str] = {
     "return_rate_by_value_band": RETURN_RATE_BY_VALUE_BAND_SQL,
     "store_scoped_read": STORE_SCOPED_READ_SQL,
     "store_union": STORE_UNION_SQL,
+    "fulfillment_sla": FULFILLMENT_SLA_SQL,
+    "order_funnel_daily": ORDER_FUNNEL_DAILY_SQL,
+    "paid_not_shipped": PAID_NOT_SHIPPED_SQL,
+    "store_go_live_check": STORE_GO_LIVE_CHECK_SQL,
+    "tracking_status_stream": TRACKING_STATUS_STREAM_SQL,
 }

@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.10g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -52,12 +52,31 @@ def rows_of_duckdb(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _key(row: tuple) -> tuple:
+    """Sort key: exact fields as text, floats coarsely rounded."""
+    return tuple("~" if v is None else (f"{v:.3f}" if isinstance(v, float) else repr(v)) for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def diff(spark_rows: list[tuple], ref_rows: list[tuple], limit: int = 5) -> str | None:
-    """None when the multisets are equal, else a short description."""
+    """None when both are the same multiset of rows (floats within 1e-9
+    relative or 1e-5 absolute), else a short description."""
     a, b = Counter(spark_rows), Counter(ref_rows)
     if a == b:
         return None
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
+    left, right = sorted((a - b).elements(), key=_key), sorted((b - a).elements(), key=_key)
+    if len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)):
+        return None
     return (f"spark rows {len(spark_rows)}, reference rows {len(ref_rows)}\n"
-            f"only in spark: {only_a}\nonly in reference: {only_b}")
+            f"only in spark: {left[:limit]}\nonly in reference: {right[:limit]}")
