@@ -46,12 +46,20 @@ def daily_finance_summary(registry: DataFrame, orders: DataFrame, payments: Data
     ``orders_kept`` (never-cancelled orders created that day), the AOV
     denominator that coarser roll-ups need."""
     kept = F.col("cancelled_at").isNull()
+    zero = F.lit(0).cast("bigint")
+
+    def measures(ts, **vals):
+        return F.struct(ts.alias("_ts"), F.lit(None).cast("date").alias("_day"),
+                        *[(vals.get(m, zero)).cast("bigint").alias(m) for m in MEASURES])
+
+    # Each order yields its creation fact and, if cancelled, its cancellation
+    # fact in one pass, so the order fold is computed once.
+    order_facts = orders.select("store_id", F.inline(F.array(
+        measures(F.col("created_at"), orders_created=F.lit(1), orders_kept=kept.cast("int"),
+                 sales_minor=F.when(kept, F.col("total_minor")).otherwise(0)),
+        measures(F.col("cancelled_at"), orders_cancelled=F.lit(1)))))
     facts = (
-        _fact(orders, F.col("created_at"), None, orders_created=F.lit(1),
-              orders_kept=kept.cast("int"),
-              sales_minor=F.when(kept, F.col("total_minor")).otherwise(0))
-        .unionByName(_fact(orders.where(F.col("cancelled_at").isNotNull()), F.col("cancelled_at"),
-                           None, orders_cancelled=F.lit(1)))
+        order_facts
         .unionByName(_fact(payments.where(F.col("status") == "captured"), F.col("event_ts"), None,
                            captured_minor=F.col("amount_minor")))
         .unionByName(_fact(refunds, F.col("refunded_at"), None,

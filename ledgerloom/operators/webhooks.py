@@ -91,13 +91,13 @@ def rank_copies(verified: DataFrame) -> DataFrame:
     Among signed rows of one (store_id, source, delivery_id) the earliest
     ``received_at`` wins, then the smallest body (byte order of UTF-8, which
     is code point order).  Unsigned rows get a null rank: they never compete,
-    so a forgery reusing a real delivery id cannot displace it.
+    so a forgery reusing a real delivery id cannot displace it.  One window
+    over (delivery key, signature_ok) ranks both kinds in a single pass, so
+    the deliveries are scanned and hashed once.
     """
-    w = Window.partitionBy("store_id", "source", "delivery_id").orderBy("received_at", "body")
-    signed = verified.where("signature_ok").withColumn("copy_rank", F.row_number().over(w))
-    unsigned = verified.where(~F.col("signature_ok")).withColumn(
-        "copy_rank", F.lit(None).cast("int"))
-    return signed.unionByName(unsigned)
+    w = (Window.partitionBy("store_id", "source", "delivery_id", "signature_ok")
+         .orderBy("received_at", "body"))
+    return verified.withColumn("copy_rank", F.when(F.col("signature_ok"), F.row_number().over(w)))
 
 
 def dedupe_deliveries(verified: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import Tables, spread
 
 # Parameters of the standard reports, as UTC instants or dates.
 AS_OF = "2026-01-01T00:00:00Z"
@@ -35,7 +35,7 @@ class Ledger:
     # -- webhook intake ---------------------------------------------------
     @cached_property
     def verified(self) -> DataFrame:
-        return webhooks.verify_webhooks(self.t.webhook_deliveries, self.t.webhook_secrets)
+        return webhooks.verify_webhooks(spread(self.t.webhook_deliveries), self.t.webhook_secrets)
 
     @cached_property
     def deduped(self) -> DataFrame:

@@ -69,3 +69,18 @@ def union_stores(frames: Mapping[str, DataFrame]) -> DataFrame:
     cols = [f.name for f in first.schema.fields]
     tagged = [df.select(F.lit(sid).alias("store_id"), *cols) for sid, df in items]
     return reduce(lambda a, b: a.unionByName(b), tagged)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy per-row work.
+
+    A landed file with a single row group is read by a single task however
+    many cores there are.  When the scan has fewer partitions than the
+    session's default parallelism, rows are redistributed round-robin (no
+    key, so no skew); a large input already has at least that many splits
+    and is left untouched, as are streaming frames.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
