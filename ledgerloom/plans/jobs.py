@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import ads, health, orders, payments, reconcile, shipping, webhooks
 from ledgerloom.plans.ledger import AS_OF, NEW_AWB_SINCE, Ledger
 from ledgerloom.session import scratch_dir
-from ledgerloom.sources.snapshots import read_current, write_snapshot
+from ledgerloom.sources.snapshots import materialize, read_current, write_snapshot
 from ledgerloom.sources.tables import Tables
 
 BY_STORE = ("store_id",)
@@ -46,10 +46,12 @@ def _reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def shop_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Landed shop deliveries -> rejects, fulfillments and the orders table.
 
-    Returns the orders table as written (public columns).
+    The deliveries are verified, deduplicated and decoded once; the decoded
+    events are written to the shared checkpoint folder and every output
+    table is derived from that copy.  Returns the orders table as written
+    (public columns).
     """
-    lg = Ledger(spark, root)
-    shop = lg.shop_events
+    shop = materialize(Ledger(spark, root).shop_events, "shop-events")
     rejects = shop.where(F.col("reject_reason").isNotNull()).select(
         "store_id", "delivery_id", "topic", "received_at", "reject_reason")
     write_snapshot(rejects, f"{out}/shop_rejects", BY_STORE)
@@ -60,8 +62,7 @@ def shop_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def payment_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Landed payment deliveries -> rejects, refunds, settlements, paid marks, payments."""
-    lg = Ledger(spark, root)
-    ev = lg.payment_events
+    ev = materialize(Ledger(spark, root).payment_events, "payment-events")
     rejects = ev.where(F.col("reject_reason").isNotNull()).select(
         "store_id", "delivery_id", "topic", "received_at", "reject_reason")
     write_snapshot(rejects, f"{out}/payment_rejects", BY_STORE)

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
+from ledgerloom.sources.snapshots import materialize
 from ledgerloom.sources.tables import Tables, spread
 
 # Parameters of the standard reports, as UTC instants or dates.
@@ -27,10 +28,12 @@ RISK_HOLDOUT_FROM = "2025-11-01T00:00:00Z"
 class Ledger:
     """Lazy clean tables over the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, store_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, store_id: str | None = None,
+                 materialize_events: bool = False):
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root, store_id)
+        self.materialize_events = materialize_events
 
     # -- webhook intake ---------------------------------------------------
     @cached_property
@@ -43,11 +46,13 @@ class Ledger:
 
     @cached_property
     def shop_events(self) -> DataFrame:
-        return webhooks.decode_shop_webhooks(self.deduped)
+        ev = webhooks.decode_shop_webhooks(self.deduped)
+        return materialize(ev, "shop-events") if self.materialize_events else ev
 
     @cached_property
     def payment_events(self) -> DataFrame:
-        return webhooks.decode_payment_webhooks(self.deduped)
+        ev = webhooks.decode_payment_webhooks(self.deduped)
+        return materialize(ev, "payment-events") if self.materialize_events else ev
 
     # -- orders -----------------------------------------------------------
     @cached_property

@@ -6,7 +6,9 @@ each micro-batch:
 
     verify -> first copy -> decode -> fold -> write ``batch=N`` of each table
 
-Every table is stored as the folded rows of each micro-batch.  The folds are
+The decoded events of a micro-batch are persisted while its tables are
+written, so each batch is verified and decoded once.  Every table is stored
+as the folded rows of each micro-batch.  The folds are
 associative and idempotent, so the current table is the fold of all stored
 batches, and it equals the batch job over the whole input whatever the
 batching, the arrival order or a replay.  There is no watermark: a refund or
@@ -65,9 +67,17 @@ def _verified(batch: DataFrame, secrets: DataFrame) -> DataFrame:
     return webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets))
 
 
-def shop_tables(batch: DataFrame, secrets: DataFrame) -> dict[str, DataFrame]:
-    """Folded rows of one batch of deliveries for the shop tables."""
+def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None
+                ) -> dict[str, DataFrame]:
+    """Folded rows of one batch of deliveries for the shop tables.
+
+    With ``cache`` the decoded events are persisted for the batch (and
+    appended to the list so the caller can release them).
+    """
     shop = webhooks.decode_shop_webhooks(_verified(batch, secrets))
+    if cache is not None:
+        shop = shop.persist()
+        cache.append(shop)
     return {
         "shop_rejects": shop.where(F.col("reject_reason").isNotNull()).select(
             "store_id", "delivery_id", "topic", "received_at", "reject_reason"),
@@ -76,8 +86,12 @@ def shop_tables(batch: DataFrame, secrets: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def payment_tables(batch: DataFrame, secrets: DataFrame) -> dict[str, DataFrame]:
+def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None
+                   ) -> dict[str, DataFrame]:
     ev = webhooks.decode_payment_webhooks(_verified(batch, secrets))
+    if cache is not None:
+        ev = ev.persist()
+        cache.append(ev)
     paid = (webhooks.accepted(ev, "order.paid").groupBy("store_id", "order_id")
             .agg(F.min("event_ts").alias("paid_at")))
     return {
@@ -90,12 +104,13 @@ def payment_tables(batch: DataFrame, secrets: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def scan_tables(batch: DataFrame) -> dict[str, DataFrame]:
+def scan_tables(batch: DataFrame, cache: list | None = None) -> dict[str, DataFrame]:
     return {"scan_states": shipping.fold_scans(shipping.normalize_scans(batch))}
 
 
 def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, checkpoint_dir: str,
-           make_tables: Callable[[DataFrame], dict[str, DataFrame]], max_files_per_trigger: int | None,
+           make_tables: Callable[[DataFrame, list], dict[str, DataFrame]],
+           max_files_per_trigger: int | None,
            available_now: bool, processing_time: str | None) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -103,8 +118,13 @@ def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, check
     src = reader.parquet(landing_dir)
 
     def run_batch(df: DataFrame, batch_id: int) -> None:
-        for name, rows in make_tables(df).items():
-            write_batch(rows, f"{tables_dir}/{name}", batch_id)
+        cached: list[DataFrame] = []
+        try:
+            for name, rows in make_tables(df, cached).items():
+                write_batch(rows, f"{tables_dir}/{name}", batch_id)
+        finally:
+            for c in cached:
+                c.unpersist()
 
     w = src.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -119,7 +139,7 @@ def start_shop_ingest(spark: SparkSession, landing_dir: str, secrets: DataFrame,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep orders, fulfillments and shop rejects current as deliveries land."""
     return _start(spark, landing_dir, schemas.WEBHOOK_DELIVERIES, tables_dir, checkpoint_dir,
-                  lambda b: shop_tables(b, secrets), max_files_per_trigger, available_now,
+                  lambda b, c: shop_tables(b, secrets, c), max_files_per_trigger, available_now,
                   processing_time)
 
 
@@ -128,7 +148,7 @@ def start_payment_ingest(spark: SparkSession, landing_dir: str, secrets: DataFra
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep payments, refunds, settlements, paid marks and rejects current."""
     return _start(spark, landing_dir, schemas.WEBHOOK_DELIVERIES, tables_dir, checkpoint_dir,
-                  lambda b: payment_tables(b, secrets), max_files_per_trigger, available_now,
+                  lambda b, c: payment_tables(b, secrets, c), max_files_per_trigger, available_now,
                   processing_time)
 
 
