@@ -9,16 +9,16 @@ Scale notes
 * The secrets table has one row per store and source; it is size-checked and
   broadcast, so the signature check is a map-side join with no shuffle of the
   (large) deliveries.
-* First-copy choice shuffles signed rows once on the delivery key
-  (store_id, source, delivery_id) - a high-cardinality key, so a hot store is
-  spread over all partitions.
+* First-copy choice is one aggregation on the delivery key (store_id,
+  source, delivery_id): repeats collapse on the map side before the shuffle,
+  so neither a hot store nor a hot delivery id concentrates in one task.
 * Each body is parsed exactly once, into string leaves, and typed with
   ``try_cast`` so one bad row cannot fail a job under ANSI mode.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,25 +85,34 @@ def verify_webhooks(deliveries: DataFrame, secrets: DataFrame) -> DataFrame:
 # First-copy choice
 
 
-def rank_copies(verified: DataFrame) -> DataFrame:
-    """Add ``copy_rank``: 1 for the kept copy of each signed delivery.
+def first_copies(verified: DataFrame) -> DataFrame:
+    """One row per kept delivery; ``copies`` is the number of signed copies.
 
-    Among signed rows of one (store_id, source, delivery_id) the earliest
-    ``received_at`` wins, then the smallest body (byte order of UTF-8, which
-    is code point order).  Unsigned rows get a null rank: they never compete,
-    so a forgery reusing a real delivery id cannot displace it.  One window
-    over (delivery key, signature_ok) ranks both kinds in a single pass, so
-    the deliveries are scanned and hashed once.
+    Signed rows of one (store_id, source, delivery_id) collapse to the
+    earliest ``received_at``, then the smallest body (byte order of UTF-8,
+    which is code point order), then topic and signature.  Unsigned rows
+    never compete, so a forgery reusing a real delivery id cannot displace
+    it: each carries its own row id in the grouping key and passes through
+    alone (``copies`` 1).
+
+    This is one aggregation: partial aggregation collapses redeliveries on
+    the map side, so even a delivery id sent millions of times reaches the
+    shuffle as one row per map task, and unsigned rows spread by their row
+    id; no key concentrates in one task.
     """
-    w = (Window.partitionBy("store_id", "source", "delivery_id", "signature_ok")
-         .orderBy("received_at", "body"))
-    return verified.withColumn("copy_rank", F.when(F.col("signature_ok"), F.row_number().over(w)))
+    row_id = F.when(~F.col("signature_ok"), F.monotonically_increasing_id()).alias("_row")
+    first = F.min_by(F.struct("topic", "received_at", "body", "signature"),
+                     F.struct("received_at", "body", "topic", "signature"))
+    g = verified.groupBy("store_id", "source", "delivery_id", "signature_ok", row_id)
+    return g.agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
+        "store_id", "source", "delivery_id", "_f.topic", "_f.received_at", "_f.body", "_f.signature",
+        "signature_ok", "copies")
 
 
 def dedupe_deliveries(verified: DataFrame) -> DataFrame:
     """Keep the first signed copy of each delivery plus every unsigned row."""
-    kept = rank_copies(verified).where(F.col("copy_rank").isNull() | (F.col("copy_rank") == 1))
-    return kept.drop("copy_rank", "signature")
+    return first_copies(verified).select(
+        "store_id", "source", "delivery_id", "topic", "received_at", "body", "signature_ok")
 
 
 # --------------------------------------------------------------------------
@@ -148,13 +157,14 @@ PAYMENT_EVENT_COLUMNS = (
     "method", "capture_date", "reject_reason")
 
 
-def decode_shop_webhooks(deduped: DataFrame) -> DataFrame:
+def decode_shop_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed shop order and fulfillment events, one row per kept shop delivery.
 
     A required value that is absent, JSON null or not convertible to its
     type counts as missing.  Timestamps with offsets become UTC instants.
     Rejected rows keep only their identifying columns and the reason.
     """
+    extra = keep
     d = deduped.where(F.col("source") == "shop")
     d = d.withColumn("_j", F.from_json("body", SHOP_BODY, _JSON_OPTIONS))
     j = F.col("_j")
@@ -162,7 +172,7 @@ def decode_shop_webhooks(deduped: DataFrame) -> DataFrame:
     is_order = topic.isin(*SHOP_ORDER_TOPICS)
     is_ful = topic.isin(*SHOP_FULFILLMENT_TOPICS)
     typed = d.select(
-        "store_id", "delivery_id", "topic", "received_at", "signature_ok", "body", "_j",
+        "store_id", "delivery_id", "topic", "received_at", "signature_ok", "body", "_j", *keep,
         _ts_text(j["updated_at"]).alias("_event_ts"),
         _long(j["order_id"]).alias("_order_id"),
         _long(j["fulfillment_id"]).alias("_fulfillment_id"),
@@ -190,12 +200,13 @@ def decode_shop_webhooks(deduped: DataFrame) -> DataFrame:
         keep(j["status"], is_ful).alias("fulfillment_status"),
         keep(j["tracking_company"], is_ful).alias("tracking_company"),
         keep(j["tracking_number"], is_ful).alias("tracking_number"),
-        "reject_reason",
+        "reject_reason", *extra,
     )
 
 
-def decode_payment_webhooks(deduped: DataFrame) -> DataFrame:
+def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed payment gateway events, one row per kept payment delivery."""
+    extra = keep
     d = deduped.where(F.col("source") == "payment")
     d = d.withColumn("_j", F.from_json("body", PAYMENT_BODY, _JSON_OPTIONS))
     j = F.col("_j")
@@ -205,7 +216,7 @@ def decode_payment_webhooks(deduped: DataFrame) -> DataFrame:
     is_ref = topic == "refund.created"
     is_set = topic == "settlement.processed"
     typed = d.select(
-        "store_id", "delivery_id", "topic", "received_at", "signature_ok", "body", "_j",
+        "store_id", "delivery_id", "topic", "received_at", "signature_ok", "body", "_j", *keep,
         _epoch_seconds(j["created_at"]).alias("_event_ts"),
         F.when(is_pay, p["id"]).when(is_ref, r["payment_id"]).alias("_payment_id"),
         F.when(is_pay, _long(p["order_id"])).when(is_ref, _long(r["order_id"])).alias("_order_id"),
@@ -240,7 +251,7 @@ def decode_payment_webhooks(deduped: DataFrame) -> DataFrame:
         keep(F.when(is_pay, p["status"])).alias("status"),
         keep(F.when(is_pay, p["method"])).alias("method"),
         keep(F.col("_capture_date")).alias("capture_date"),
-        "reject_reason",
+        "reject_reason", *extra,
     )
 
 
@@ -255,26 +266,28 @@ def accepted(events: DataFrame, *topics: str) -> DataFrame:
 
 
 def delivery_outcomes(verified: DataFrame) -> DataFrame:
-    """One row per landed delivery with its ``outcome``.
+    """Outcomes of the landed deliveries as (store_id, source, outcome, rows).
 
     'duplicate' for signed copies that were not kept, otherwise the decode's
     reject reason or 'accepted'.  Rows of sources other than shop and payment
-    are 'unknown_topic' (or 'bad_signature' when unsigned).
+    are 'unknown_topic' (or 'bad_signature' when unsigned).  ``rows`` is the
+    number of landed rows each output row stands for.
     """
-    ranked = rank_copies(verified)
-    dup = ranked.where(F.col("copy_rank") > 1).select(
-        "store_id", "source", F.lit("duplicate").alias("outcome"))
-    kept = ranked.where(F.col("copy_rank").isNull() | (F.col("copy_rank") == 1)).drop("copy_rank")
-    shop = decode_shop_webhooks(kept).select(
-        "store_id", F.lit("shop").alias("source"), "reject_reason")
-    pay = decode_payment_webhooks(kept).select(
-        "store_id", F.lit("payment").alias("source"), "reject_reason")
+    fc = first_copies(verified)
+    kept = fc.withColumn("_w", F.lit(1).cast("bigint"))
+    dup = fc.where(F.col("signature_ok") & (F.col("copies") > 1)).select(
+        "store_id", "source", F.lit("duplicate").alias("outcome"), (F.col("copies") - 1).alias("rows"))
+    shop = decode_shop_webhooks(kept, ("_w",)).select(
+        "store_id", F.lit("shop").alias("source"), "reject_reason", "_w")
+    pay = decode_payment_webhooks(kept, ("_w",)).select(
+        "store_id", F.lit("payment").alias("source"), "reject_reason", "_w")
     other = kept.where(~F.col("source").isin("shop", "payment")).select(
         "store_id", "source",
-        F.when(~F.col("signature_ok"), "bad_signature").otherwise("unknown_topic")
-        .alias("reject_reason"))
+        F.when(~F.col("signature_ok"), "bad_signature").otherwise("unknown_topic").alias("reject_reason"),
+        "_w")
     decoded = shop.unionByName(pay).unionByName(other).select(
-        "store_id", "source", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
+        "store_id", "source", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
+        F.col("_w").alias("rows"))
     return decoded.unionByName(dup)
 
 
@@ -282,4 +295,4 @@ def reject_report(verified: DataFrame) -> DataFrame:
     """Counts of outcomes per store and source; they add up to the input rows."""
     return (delivery_outcomes(verified)
             .groupBy("store_id", "source", "outcome")
-            .agg(F.count(F.lit(1)).alias("rows")))
+            .agg(F.sum("rows").cast("bigint").alias("rows")))

@@ -178,12 +178,19 @@ def shipment_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments without an order id, or whose order is unknown in its store.
+
+    Shipments with a null order id never enter the join (null keys would all
+    hash to one partition); only keyed shipments are anti-joined with orders.
+    """
     lg = Ledger(spark, root)
-    known = lg.orders.select("store_id", "order_id", F.lit(True).alias("_known"))
-    j = lg.tracked_shipments.join(known, ["store_id", "order_id"], "left")
-    reason = F.when(F.col("order_id").isNull(), "no_order_id").when(F.col("_known").isNull(), "unknown_order")
-    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "store_id", "shipping_partner", "awb", "order_id", "status", "reason")
+    cols = ("store_id", "shipping_partner", "awb", "order_id", "status")
+    s = lg.tracked_shipments
+    no_id = s.where(F.col("order_id").isNull()).select(*cols, F.lit("no_order_id").alias("reason"))
+    unknown = (s.where(F.col("order_id").isNotNull())
+               .join(lg.orders.select("store_id", "order_id"), ["store_id", "order_id"], "left_anti")
+               .select(*cols, F.lit("unknown_order").alias("reason")))
+    return no_id.unionByName(unknown)
 
 
 def stuck_shipments(spark: SparkSession, root: str) -> DataFrame:
