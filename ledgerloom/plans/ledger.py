@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
 from ledgerloom.sources.snapshots import materialize
@@ -44,14 +45,18 @@ class Ledger:
     def deduped(self) -> DataFrame:
         return webhooks.dedupe_deliveries(self.verified)
 
+    def _deduped_source(self, source: str) -> DataFrame:
+        """First copies of one source; the source filter reaches the Parquet scan."""
+        return webhooks.dedupe_deliveries(self.verified.where(F.col("source") == source))
+
     @cached_property
     def shop_events(self) -> DataFrame:
-        ev = webhooks.decode_shop_webhooks(self.deduped)
+        ev = webhooks.decode_shop_webhooks(self._deduped_source("shop"))
         return materialize(ev, "shop-events") if self.materialize_events else ev
 
     @cached_property
     def payment_events(self) -> DataFrame:
-        ev = webhooks.decode_payment_webhooks(self.deduped)
+        ev = webhooks.decode_payment_webhooks(self._deduped_source("payment"))
         return materialize(ev, "payment-events") if self.materialize_events else ev
 
     # -- orders -----------------------------------------------------------
