@@ -12,12 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.time import MICROS_PER_HOUR, whole_days_between
 from ledgerloom.operators import (
     ads, finance, graph, health, latency, models, orders, payments, reconcile, shipping, webhooks,
 )
 from ledgerloom.plans.ledger import (
     AS_OF, FIRST_HOURLY_CHECK, PERIOD_START, RISK_HOLDOUT_FROM, Ledger,
 )
+from ledgerloom.operators.percentiles import exact_percentiles
 from ledgerloom.sources.snapshots import materialize
 from ledgerloom.sources.tables import Tables, read_store_table
 
@@ -194,7 +196,6 @@ def orphan_shipments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stuck_shipments(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerloom.functions.time import whole_days_between
     t = F.lit(AS_OF).cast("timestamp")
     s = Ledger(spark, root).tracked_shipments
     s = s.where(~F.col("status").isin("delivered", "returned")
@@ -204,8 +205,6 @@ def stuck_shipments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def courier_transit_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerloom.operators.percentiles import exact_percentiles
-    from ledgerloom.functions.time import MICROS_PER_HOUR
     s = Ledger(spark, root).tracked_shipments.where(
         (F.col("status") == "delivered") & F.col("shipped_at").isNotNull()
         & F.col("delivered_at").isNotNull())
@@ -366,7 +365,6 @@ def fulfillment_sla(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paid_not_shipped(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerloom.functions.time import whole_days_between
     lg = Ledger(spark, root)
     t = F.lit(AS_OF).cast("timestamp")
     first_cap = (lg.payments.where(F.col("status") == "captured")
