@@ -65,8 +65,8 @@ def daily_finance_summary(registry: DataFrame, orders: DataFrame, payments: Data
         .unionByName(_fact(refunds, F.col("refunded_at"), None,
                            refunded_minor=F.col("amount_minor")))
         .unionByName(_fact(ad_spend, None, F.col("spend_date"), ad_spend_minor=F.col("spend_minor")))
-        .unionByName(_fact(shipments.where(F.col("freight_minor").isNotNull()),
-                           F.col("shipped_at"), None, freight_minor=F.col("freight_minor")))
+        .unionByName(_fact(shipments, F.col("shipped_at"), None,
+                           freight_minor=F.coalesce(F.col("freight_minor"), F.lit(0))))
     ).where(F.col("_ts").isNotNull() | F.col("_day").isNotNull())
     tz = broadcast_if_small(registry.select("store_id", "timezone"))
     facts = facts.join(tz, "store_id").withColumn(

@@ -247,8 +247,8 @@ facts AS (
             WHERE status = 'captured' AND event_ts IS NOT NULL
   UNION ALL SELECT store_id, refunded_at, NULL, 0, 0, 0, 0, 0, amount_minor, 0, 0 FROM refunds
   UNION ALL SELECT store_id, NULL, spend_date, 0, 0, 0, 0, 0, 0, spend_minor, 0 FROM ad_spend
-  UNION ALL SELECT store_id, shipped_at, NULL, 0, 0, 0, 0, 0, 0, 0, freight_minor FROM tracked
-            WHERE freight_minor IS NOT NULL AND shipped_at IS NOT NULL),
+  UNION ALL SELECT store_id, shipped_at, NULL, 0, 0, 0, 0, 0, 0, 0, coalesce(freight_minor, 0) FROM tracked
+            WHERE shipped_at IS NOT NULL),
 daily AS (
   SELECT f.store_id, coalesce(f.d, CAST(timezone(r.timezone, f.ts) AS DATE)) AS business_day,
          CAST(sum(oc) AS BIGINT) AS orders_created, CAST(sum(ox) AS BIGINT) AS orders_cancelled,
