@@ -137,6 +137,18 @@ def _epoch_seconds(c: Column) -> Column:
     return F.timestamp_seconds(c.try_cast("decimal(20,6)"))
 
 
+def _emit(df: DataFrame, *cols) -> DataFrame:
+    """Project ``cols`` through one generated struct per row.
+
+    Filters on the decoded columns (such as "accepted events only") would
+    otherwise be pushed below the projection and re-parse every body once per
+    reference; a generator is a barrier to that pushdown, so each body is
+    parsed exactly once.
+    """
+    named = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return df.select(F.inline(F.array(F.struct(*named))))
+
+
 def _reason(signature_ok: Column, known_topic: Column, malformed: Column,
             missing: Column) -> Column:
     return (F.when(~signature_ok, "bad_signature")
@@ -187,7 +199,7 @@ def decode_shop_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> Data
     def keep(c: Column, when: Column = F.lit(True)) -> Column:
         return F.when(ok & when, c)
 
-    return typed.select(
+    return _emit(typed,
         "store_id", "delivery_id", "topic", "received_at",
         keep(F.col("_event_ts")).alias("event_ts"),
         keep(F.col("_order_id")).alias("order_id"),
@@ -200,8 +212,7 @@ def decode_shop_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> Data
         keep(j["status"], is_ful).alias("fulfillment_status"),
         keep(j["tracking_company"], is_ful).alias("tracking_company"),
         keep(j["tracking_number"], is_ful).alias("tracking_number"),
-        "reject_reason", *extra,
-    )
+        "reject_reason", *extra)
 
 
 def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -239,7 +250,7 @@ def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> D
     amount = (F.when(is_pay, _long(p["amount"])).when(is_ref, _long(r["amount"]))
               .when(is_set, _long(s["amount"])))
     fee = F.when(is_pay, _long(p["fee"])).when(is_set, _long(s["fees"]))
-    return typed.select(
+    return _emit(typed,
         "store_id", "delivery_id", "topic", "received_at",
         keep(F.col("_event_ts")).alias("event_ts"),
         keep(F.col("_payment_id")).alias("payment_id"),
@@ -251,8 +262,7 @@ def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> D
         keep(F.when(is_pay, p["status"])).alias("status"),
         keep(F.when(is_pay, p["method"])).alias("method"),
         keep(F.col("_capture_date")).alias("capture_date"),
-        "reject_reason", *extra,
-    )
+        "reject_reason", *extra)
 
 
 def accepted(events: DataFrame, *topics: str) -> DataFrame:
