@@ -60,3 +60,36 @@ def test_monthly_rollup_levels_add_up(spark, data_dir):
     per_month = roll.where("level = 'store_month'").agg(F.sum("sales_minor")).first()[0]
     assert total["sales_minor"] == per_store == per_month
     assert total["store_id"] is None and total["month"] is None
+
+
+def test_one_new_delivery_changes_only_its_store(spark, data_dir):
+    import json
+
+    from builders import sign
+    from ledgerloom.sources.tables import Tables
+
+    root = f"{data_dir}/sf0.001"
+    base = Tables(spark, root)
+    store, secret = base.webhook_secrets.where("source = 'shop'").orderBy("store_id").first()[0::2]
+    # A made-up order for the test, signed with the store's secret from the sample tables.
+    body = json.dumps({"order_id": 999999999, "platform_order_id": None,
+                       "created_at": "2025-09-15T10:00:00+00:00", "updated_at": "2025-09-15T10:00:00+00:00",
+                       "cancelled_at": None, "total_minor": 12345, "currency": "INR"})
+    extra = spark.createDataFrame(
+        [(store, "shop", "extra-1", "orders/create", ts("2025-09-15T10:00:05+00:00"), body, sign(secret, body))],
+        schemas.WEBHOOK_DELIVERIES)
+
+    class WithExtra(Tables):
+        def __getattr__(self, table):
+            df = super().__getattr__(table)
+            return df.unionByName(extra) if table == "webhook_deliveries" else df
+
+    before = {(r["store_id"], r["business_day"]): r for r in Ledger(spark, root).daily.collect()}
+    lg = Ledger(spark, root)
+    lg.t = WithExtra(spark, root)
+    after = {(r["store_id"], r["business_day"]): r for r in lg.daily.collect()}
+    changed = {k for k in set(before) | set(after) if before.get(k) != after.get(k)}
+    assert changed and all(k[0] == store for k in changed)
+    delta = sum(r["sales_minor"] for k, r in after.items() if k[0] == store) - sum(
+        r["sales_minor"] for k, r in before.items() if k[0] == store)
+    assert delta == 12345
