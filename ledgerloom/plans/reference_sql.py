@@ -798,6 +798,29 @@ QUALIFY row_number() OVER (PARTITION BY store_id, shipping_partner, awb
                  CASE status WHEN 'picked_up' THEN 1 WHEN 'in_transit' THEN 2 WHEN 'delivered' THEN 3
                              WHEN 'returned' THEN 4 ELSE 0 END DESC) = 1"""
 
+
+COURIER_COST_PER_ORDER_SQL = _FEEDS + """
+, s AS (SELECT t.*, date_trunc('month', CAST(timezone(r.timezone, t.shipped_at) AS DATE))::DATE AS month
+        FROM tracked t JOIN store_registry r USING (store_id) WHERE t.shipped_at IS NOT NULL)
+SELECT store_id, shipping_partner, month, count(*) AS shipments,
+       count(*) FILTER (WHERE status = 'delivered') AS delivered,
+       CAST(coalesce(sum(freight_minor), 0) AS BIGINT) AS freight_minor,
+       CASE WHEN count(*) FILTER (WHERE status = 'delivered') = 0 THEN NULL
+            ELSE coalesce(sum(freight_minor), 0) / count(*) FILTER (WHERE status = 'delivered') END
+         AS freight_per_delivered
+FROM s GROUP BY ALL"""
+
+SETTLEMENT_AGING_SQL = _with(VERIFIED, PAYMENT, ORDERS, PAYMENTS) + """
+, c AS (SELECT store_id, CAST(timezone('UTC', event_ts) AS DATE) AS capture_date,
+               CAST(sum(amount_minor) AS BIGINT) AS captured_minor
+        FROM payments_synced WHERE status = 'captured' GROUP BY ALL),
+u AS (SELECT c.*, DATE '2026-01-01' - c.capture_date AS age FROM c
+      WHERE NOT EXISTS (SELECT 1 FROM settlements s WHERE s.store_id = c.store_id AND s.capture_date = c.capture_date))
+SELECT store_id,
+       CASE WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7' WHEN age <= 30 THEN '8-30' ELSE '31+' END AS age_bucket,
+       count(*) AS days, CAST(sum(captured_minor) AS BIGINT) AS captured_minor
+FROM u WHERE age >= 0 GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
@@ -863,4 +886,6 @@ REFERENCE_SQL: dict[str, str] = {
     "paid_not_shipped": PAID_NOT_SHIPPED_SQL,
     "store_go_live_check": STORE_GO_LIVE_CHECK_SQL,
     "tracking_status_stream": TRACKING_STATUS_STREAM_SQL,
+    "courier_cost_per_order": COURIER_COST_PER_ORDER_SQL,
+    "settlement_aging": SETTLEMENT_AGING_SQL,
 }

@@ -380,3 +380,42 @@ def paid_not_shipped(spark: SparkSession, root: str) -> DataFrame:
     o = o.join(shipped, ["store_id", "order_id"], "left_anti")
     return o.select("store_id", "order_id", "paid_at",
                     whole_days_between(F.col("paid_at"), t).alias("days_waiting"))
+
+
+# -- added reports ----------------------------------------------------------------
+
+def courier_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Freight per delivered shipment, per store, courier and month of shipping.
+
+    Shipments are those of the tracking sync with a ship time; the month is
+    the first day of the store-zone business day of ``shipped_at``.
+    """
+    lg = Ledger(spark, root)
+    s = finance.with_business_day(lg.tracked_shipments.where(F.col("shipped_at").isNotNull()),
+                                  lg.t.store_registry, "shipped_at")
+    g = s.groupBy("store_id", "shipping_partner", F.trunc("business_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if(F.col("status") == "delivered").alias("delivered"),
+        F.coalesce(F.sum("freight_minor"), F.lit(0)).cast("bigint").alias("freight_minor"))
+    return g.withColumn("freight_per_delivered", F.try_divide(F.col("freight_minor").cast("double"),
+                                                              F.col("delivered").cast("double")))
+
+
+# Age buckets of unsettled capture days, in days since capture: label, lowest, highest.
+AGING_BUCKETS = (("0-2", 0, 2), ("3-7", 3, 7), ("8-30", 8, 30), ("31+", 31, None))
+
+
+def settlement_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Captured money of days with no settlement yet, by age as of the report instant.
+
+    Unsettled days come from the settlement reconciliation; the age is the
+    UTC date of the report instant minus the capture date.
+    """
+    lg = Ledger(spark, root)
+    rec = reconcile.reconcile_settlements(lg.payments, lg.settlements).where(F.col("status") == "unsettled")
+    age = F.datediff(F.to_date(F.lit(AS_OF).cast("timestamp")), F.col("capture_date"))
+    bucket = F.lit(None).cast("string")
+    for label, lo, hi in reversed(AGING_BUCKETS):
+        cond = age >= lo if hi is None else age.between(lo, hi)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    return (rec.where(age >= 0).groupBy("store_id", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("captured_minor").cast("bigint").alias("captured_minor")))

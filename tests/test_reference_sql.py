@@ -70,6 +70,8 @@ REPORTS = {
     "order_funnel_daily": reports.order_funnel_daily,
     "paid_not_shipped": reports.paid_not_shipped,
     "store_go_live_check": reports.store_go_live_check,
+    "courier_cost_per_order": reports.courier_cost_per_order,
+    "settlement_aging": reports.settlement_aging,
 }
 
 SETS = ("sf0.001", "odd")
