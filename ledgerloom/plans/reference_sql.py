@@ -821,6 +821,17 @@ SELECT store_id,
        count(*) AS days, CAST(sum(captured_minor) AS BIGINT) AS captured_minor
 FROM u WHERE age >= 0 GROUP BY ALL"""
 
+
+REFUND_LATENCY_SQL = _with(VERIFIED, PAYMENT, ORDERS, PAYMENTS) + """
+, r AS (
+  SELECT f.store_id, date_trunc('month', CAST(timezone(g.timezone, f.refunded_at) AS DATE))::DATE AS month,
+         (epoch_us(f.refunded_at) - epoch_us(p.event_ts)) / 3600000000.0 AS h
+  FROM refunds f JOIN payments_synced p ON p.store_id = f.store_id AND p.payment_id = f.payment_id
+  JOIN store_registry g ON g.store_id = f.store_id
+  WHERE p.status = 'captured')
+SELECT store_id, month, count(*) AS refunds, quantile_cont(h, 0.5) AS median_hours, quantile_cont(h, 0.9) AS p90_hours
+FROM r GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
@@ -888,4 +899,5 @@ REFERENCE_SQL: dict[str, str] = {
     "tracking_status_stream": TRACKING_STATUS_STREAM_SQL,
     "courier_cost_per_order": COURIER_COST_PER_ORDER_SQL,
     "settlement_aging": SETTLEMENT_AGING_SQL,
+    "refund_latency": REFUND_LATENCY_SQL,
 }

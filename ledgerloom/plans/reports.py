@@ -419,3 +419,27 @@ def settlement_aging(spark: SparkSession, root: str) -> DataFrame:
         bucket = F.when(cond, F.lit(label)).otherwise(bucket)
     return (rec.where(age >= 0).groupBy("store_id", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("days"), F.sum("captured_minor").cast("bigint").alias("captured_minor")))
+
+
+def refund_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from capture to refund, per store and month of the refund.
+
+    Refunds are joined to their captured payment (one row per refund id and
+    per payment id, so nothing multiplies); the month is that of the refund's
+    store-zone business day.  Median and 90th percentile are exact, by linear
+    interpolation, from the distributed percentile operator (groups are
+    stores times months, a bounded number).
+    """
+    lg = Ledger(spark, root)
+    cap = lg.payments.where(F.col("status") == "captured").select(
+        "store_id", "payment_id", F.col("event_ts").alias("captured_at"))
+    r = finance.with_business_day(lg.refunds.join(cap, ["store_id", "payment_id"]),
+                                  lg.t.store_registry, "refunded_at")
+    r = materialize(r.select("store_id", F.trunc("business_day", "month").alias("month"),
+                             (F.unix_micros("refunded_at") - F.unix_micros("captured_at")).alias("_us")),
+                    "refund-latency")
+    counts = r.groupBy("store_id", "month").agg(F.count(F.lit(1)).alias("refunds"))
+    pct = exact_percentiles(r, ["store_id", "month"], "_us", [0.5, 0.9], ["median_hours", "p90_hours"],
+                            scale=MICROS_PER_HOUR, bounded_groups=True, materialized=True)
+    return counts.join(pct, ["store_id", "month"]).select(
+        "store_id", "month", "refunds", "median_hours", "p90_hours")

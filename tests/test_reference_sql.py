@@ -72,6 +72,7 @@ REPORTS = {
     "store_go_live_check": reports.store_go_live_check,
     "courier_cost_per_order": reports.courier_cost_per_order,
     "settlement_aging": reports.settlement_aging,
+    "refund_latency": reports.refund_latency,
 }
 
 SETS = ("sf0.001", "odd")
