@@ -1,4 +1,4 @@
-"""Integration pipeline health: watchdog snapshot, outages and uptime.
+"""Integration pipeline health: watchdog snapshot, outages, uptime and a daily timeline.
 
 The catalog lists the pipelines each store is expected to run and their
 cadence.  Runs are the integration run log; runs of pipelines outside the
@@ -92,3 +92,40 @@ def uptime_share(runs: DataFrame, catalog: DataFrame, first_check: str, last_che
     return cat.join(healthy, list(PIPELINE_KEY), "left").select(
         *PIPELINE_KEY, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("healthy_checkpoints"),
         (F.coalesce(F.col("n"), F.lit(0)) / total.cast("double")).alias("uptime_share"))
+
+
+def health_timeline(runs: DataFrame, catalog: DataFrame, period_start: str, as_of: str) -> DataFrame:
+    """Per store and UTC day: pipelines healthy, stale, failing and missing at the day's end.
+
+    Each catalog pipeline is judged by the watchdog rule at every midnight
+    after ``period_start`` up to ``as_of``.  This is an as-of join: checkpoint
+    rows and run states are interleaved in one window per pipeline ordered by
+    time (a run at the checkpoint itself counts), and the last state is
+    carried forward, so work grows with runs plus days, never runs times days.
+    """
+    cat = _catalog(catalog)
+    t0, t1 = F.lit(period_start).cast("timestamp"), F.lit(as_of).cast("timestamp")
+    checks = cat.select(*PIPELINE_KEY, "cadence_s", F.explode(F.sequence(
+        F.to_date(t0) + F.expr("INTERVAL 1 DAY"), F.to_date(t1), F.expr("INTERVAL 1 DAY"))).alias("_d"))
+    checks = checks.select(*PIPELINE_KEY, "cadence_s", F.col("_d").cast("timestamp").alias("ts"),
+                           F.lit(1).alias("_kind"), F.lit(None).cast("boolean").alias("ok"),
+                           F.lit(None).cast("timestamp").alias("run_ts"))
+    states = (runs.where(F.col("ok").isNotNull())
+              .join(cat.select(*PIPELINE_KEY), list(PIPELINE_KEY), "left_semi")
+              .groupBy(*PIPELINE_KEY, "run_ts").agg(F.max_by("ok", "run_id").alias("ok"))
+              .select(*PIPELINE_KEY, F.lit(None).cast("bigint").alias("cadence_s"),
+                      F.col("run_ts").alias("ts"), F.lit(0).alias("_kind"), "ok", "run_ts"))
+    w = (Window.partitionBy(*PIPELINE_KEY).orderBy("ts", "_kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    both = checks.unionByName(states).select(
+        *PIPELINE_KEY, "cadence_s", "ts", "_kind",
+        F.last("ok", ignorenulls=True).over(w).alias("last_ok"),
+        F.last("run_ts", ignorenulls=True).over(w).alias("last_ts"))
+    judged = both.where(F.col("_kind") == 1)
+    age_s = (F.unix_micros("ts") - F.unix_micros("last_ts")) / F.lit(MICROS_PER_SECOND)
+    status = (F.when(F.col("last_ts").isNull(), "missing").when(~F.col("last_ok"), "failing")
+              .when(age_s > 2 * F.col("cadence_s"), "stale").otherwise("healthy"))
+    judged = judged.withColumn("status", status)
+    day = (F.to_date("ts") - F.expr("INTERVAL 1 DAY")).alias("day")
+    return judged.groupBy("store_id", day).agg(
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("healthy", "stale", "failing", "missing")])

@@ -832,6 +832,29 @@ REFUND_LATENCY_SQL = _with(VERIFIED, PAYMENT, ORDERS, PAYMENTS) + """
 SELECT store_id, month, count(*) AS refunds, quantile_cont(h, 0.5) AS median_hours, quantile_cont(h, 0.9) AS p90_hours
 FROM r GROUP BY ALL"""
 
+
+STORE_HEALTH_TIMELINE_SQL = """
+WITH cat AS (SELECT DISTINCT store_id, pipeline, cadence_s FROM integration_catalog),
+days AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-07-02 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00',
+                                       INTERVAL 1 DAY)) AS h),
+runs AS (SELECT DISTINCT store_id, pipeline, run_id, run_ts, ok FROM integration_runs WHERE ok IS NOT NULL),
+checks AS (
+  SELECT c.store_id, c.pipeline, c.cadence_s, days.h,
+         (SELECT r.ok FROM runs r WHERE r.store_id = c.store_id AND r.pipeline = c.pipeline AND r.run_ts <= days.h
+          ORDER BY r.run_ts DESC, r.run_id DESC LIMIT 1) AS last_ok,
+         (SELECT max(r.run_ts) FROM runs r WHERE r.store_id = c.store_id AND r.pipeline = c.pipeline
+          AND r.run_ts <= days.h) AS last_ts
+  FROM cat c, days),
+judged AS (
+  SELECT store_id, CAST(timezone('UTC', h) AS DATE) - 1 AS day,
+         CASE WHEN last_ts IS NULL THEN 'missing' WHEN NOT last_ok THEN 'failing'
+              WHEN epoch_us(h) - epoch_us(last_ts) > 2 * cadence_s * 1000000 THEN 'stale' ELSE 'healthy' END AS status
+  FROM checks)
+SELECT store_id, day, count(*) FILTER (WHERE status = 'healthy') AS healthy,
+       count(*) FILTER (WHERE status = 'stale') AS stale, count(*) FILTER (WHERE status = 'failing') AS failing,
+       count(*) FILTER (WHERE status = 'missing') AS missing
+FROM judged GROUP BY ALL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
@@ -900,4 +923,5 @@ REFERENCE_SQL: dict[str, str] = {
     "courier_cost_per_order": COURIER_COST_PER_ORDER_SQL,
     "settlement_aging": SETTLEMENT_AGING_SQL,
     "refund_latency": REFUND_LATENCY_SQL,
+    "store_health_timeline": STORE_HEALTH_TIMELINE_SQL,
 }

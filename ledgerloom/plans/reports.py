@@ -443,3 +443,9 @@ def refund_latency(spark: SparkSession, root: str) -> DataFrame:
                             scale=MICROS_PER_HOUR, bounded_groups=True, materialized=True)
     return counts.join(pct, ["store_id", "month"]).select(
         "store_id", "month", "refunds", "median_hours", "p90_hours")
+
+
+def store_health_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count of healthy, stale, failing and missing pipelines per store."""
+    t = Tables(spark, root)
+    return health.health_timeline(t.integration_runs, t.integration_catalog, PERIOD_START, AS_OF)

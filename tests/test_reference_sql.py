@@ -73,6 +73,7 @@ REPORTS = {
     "courier_cost_per_order": reports.courier_cost_per_order,
     "settlement_aging": reports.settlement_aging,
     "refund_latency": reports.refund_latency,
+    "store_health_timeline": reports.store_health_timeline,
 }
 
 SETS = ("sf0.001", "odd")
