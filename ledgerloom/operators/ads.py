@@ -72,3 +72,31 @@ def campaign_trend(ad_spend: DataFrame, days: int = 7) -> DataFrame:
     return ad_spend.select(
         "store_id", "campaign_id", "spend_date", "spend_minor",
         (F.sum("spend_minor").over(w) / F.lit(float(days))).alias("trailing_7d_avg"))
+
+
+# Month-to-date spend above this multiple of the expected spend counts as overspend.
+OVERSPEND_RATIO = 1.25
+
+
+def campaign_pacing(ad_spend: DataFrame, overspend_ratio: float = OVERSPEND_RATIO) -> DataFrame:
+    """Month-to-date spend of each campaign against the pace of its previous month.
+
+    baseline_daily_minor is the previous calendar month's total spend over
+    that month's number of days; expected spend by a date is the baseline
+    times the day of the month.  The month-to-date sum is a window over one
+    campaign's days of one month; the previous month joins on an equality
+    key, so no range join is needed.
+    """
+    month = F.trunc("spend_date", "month")
+    d = ad_spend.select("store_id", "campaign_id", "spend_date", "spend_minor", month.alias("month"))
+    w = (Window.partitionBy("store_id", "campaign_id", "month").orderBy("spend_date")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    d = d.withColumn("mtd_spend_minor", F.sum("spend_minor").over(w).cast("bigint"))
+    prev = (d.groupBy("store_id", "campaign_id", "month").agg(F.sum("spend_minor").alias("_total"))
+            .select("store_id", "campaign_id", F.add_months("month", 1).alias("month"),
+                    (F.col("_total") / F.dayofmonth(F.last_day("month"))).alias("baseline_daily_minor")))
+    j = d.join(prev, ["store_id", "campaign_id", "month"], "left")
+    expected = F.col("baseline_daily_minor") * F.dayofmonth("spend_date")
+    pace = F.try_divide(F.col("mtd_spend_minor").cast("double"), expected)
+    return j.select("store_id", "campaign_id", "spend_date", "mtd_spend_minor", "baseline_daily_minor",
+                    pace.alias("pace"), F.coalesce(pace > F.lit(overspend_ratio), F.lit(False)).alias("overspend"))

@@ -855,6 +855,23 @@ SELECT store_id, day, count(*) FILTER (WHERE status = 'healthy') AS healthy,
        count(*) FILTER (WHERE status = 'missing') AS missing
 FROM judged GROUP BY ALL"""
 
+
+CAMPAIGN_PACING_SQL = _with(ADS) + """
+, d AS (SELECT store_id, campaign_id, spend_date, spend_minor, date_trunc('month', spend_date)::DATE AS month,
+               CAST(sum(spend_minor) OVER (PARTITION BY store_id, campaign_id, date_trunc('month', spend_date)
+                    ORDER BY spend_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS mtd_spend_minor
+        FROM ad_spend),
+p AS (SELECT store_id, campaign_id, (month + INTERVAL 1 MONTH)::DATE AS month,
+             sum(spend_minor) / day(last_day(month)) AS baseline_daily_minor
+      FROM d GROUP BY store_id, campaign_id, month),
+j AS (SELECT d.*, p.baseline_daily_minor,
+             CASE WHEN p.baseline_daily_minor IS NULL OR p.baseline_daily_minor * day(d.spend_date) = 0 THEN NULL
+                  ELSE d.mtd_spend_minor / (p.baseline_daily_minor * day(d.spend_date)) END AS pace
+      FROM d LEFT JOIN p USING (store_id, campaign_id, month))
+SELECT store_id, campaign_id, spend_date, mtd_spend_minor, baseline_daily_minor, pace,
+       coalesce(pace > 1.25, false) AS overspend
+FROM j"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
@@ -924,4 +941,5 @@ REFERENCE_SQL: dict[str, str] = {
     "settlement_aging": SETTLEMENT_AGING_SQL,
     "refund_latency": REFUND_LATENCY_SQL,
     "store_health_timeline": STORE_HEALTH_TIMELINE_SQL,
+    "campaign_pacing": CAMPAIGN_PACING_SQL,
 }

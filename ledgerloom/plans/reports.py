@@ -449,3 +449,8 @@ def store_health_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Daily count of healthy, stale, failing and missing pipelines per store."""
     t = Tables(spark, root)
     return health.health_timeline(t.integration_runs, t.integration_catalog, PERIOD_START, AS_OF)
+
+
+def campaign_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign-day's month-to-date spend against the previous month's pace."""
+    return ads.campaign_pacing(Ledger(spark, root).ad_spend)

@@ -74,6 +74,7 @@ REPORTS = {
     "settlement_aging": reports.settlement_aging,
     "refund_latency": reports.refund_latency,
     "store_health_timeline": reports.store_health_timeline,
+    "campaign_pacing": reports.campaign_pacing,
 }
 
 SETS = ("sf0.001", "odd")
