@@ -200,3 +200,15 @@ def compact(spark: SparkSession, tables_dir: str, name: str) -> str | None:
     path = f"{tables_dir}/{name}/{SNAPSHOT}={last:09d}"
     read_table(spark, tables_dir, name).write.mode("overwrite").parquet(path)
     return path
+
+
+def stream_orders(spark: SparkSession, landing_dir: str, secrets: DataFrame, root: str, checkpoint: str,
+                  **options) -> StreamingQuery:
+    """Keep the orders and fulfillments tables under ``root`` current as deliveries land."""
+    return start_shop_ingest(spark, landing_dir, secrets, root, checkpoint, **options)
+
+
+def stream_payments(spark: SparkSession, landing_dir: str, secrets: DataFrame, root: str, checkpoint: str,
+                    **options) -> StreamingQuery:
+    """Keep payments, refunds, settlements and paid marks under ``root`` current."""
+    return start_payment_ingest(spark, landing_dir, secrets, root, checkpoint, **options)
