@@ -111,3 +111,21 @@ def test_live_sales_never_exceeds_exact_and_misses_only_late_events(spark, data_
         assert n <= exact[k][0] and s <= exact[k][1]
     for k, n in on_time.items():
         assert got.get(k, (0, 0))[0] >= n
+
+
+def test_named_stream_entry_points(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    d = read_store_table(spark, root, "webhook_deliveries")
+    secrets = read_store_table(spark, root, "webhook_secrets")
+    landing = str(tmp_path / "landing")
+    files = _land(spark, d, "received_at", 2, str(tmp_path / "staging"), landing)
+    _move(files, landing, 0)
+    tables = str(tmp_path / "tables")
+    ingest.stream_orders(spark, landing, secrets, tables, str(tmp_path / "ck_o")).awaitTermination()
+    got = ingest.read_table(spark, tables, "orders").select(*orders.ORDER_COLUMNS)
+    want = Ledger(spark, root).webhook_orders.select(*orders.ORDER_COLUMNS)
+    assert diff(rows_of_spark(got), rows_of_spark(want)) is None
+    out = str(tmp_path / "windows")
+    live.stream_live_sales(spark, landing, secrets, out, str(tmp_path / "ck_l")).awaitTermination()
+    windows = live.read_windows(spark, out, live.live_sales(spark, landing, secrets))
+    assert windows.count() > 0
