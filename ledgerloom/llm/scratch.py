@@ -1,0 +1,32 @@
+"""Intermediate tables of the corpus jobs, in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.session import scratch_dir
+
+
+class Scratch:
+    """Tables that one job writes and reads again. Writing cuts the lineage, and the files outlive
+    any executor. `drop` removes a table that this object wrote and that nothing reads any more."""
+
+    def __init__(self, name: str) -> None:
+        self.name = name
+        self._paths: dict[int, str] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write `df` and return a frame that reads the files."""
+        spark = df.sparkSession
+        path = scratch_dir(spark, self.name)
+        df.write.parquet(path)
+        written = spark.read.schema(df.schema).parquet(path)
+        self._paths[id(written)] = path
+        return written
+
+    def drop(self, written: DataFrame) -> None:
+        path = self._paths.pop(id(written), None)
+        if path:
+            spark = written.sparkSession
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
