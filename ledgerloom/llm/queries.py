@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import (decontaminate, html_text, language, license_scan, personal_data, piece_codec, quality_model,
+from ledgerloom.llm import (decontaminate, html_text, language, license_scan, near_duplicates, personal_data, piece_codec, quality_model,
                             quality_rules, secret_scan)
 
 
@@ -79,3 +79,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     found = piece_codec.encode_documents(table(spark, root, "documents"), piece_codec.PieceCodec.load(piece_codec.model_path()))
     return found.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "exact")
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document is in."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))
