@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links to itself only name a node; nulls are left out. Every round writes its links to the shared
     checkpoint folder, so a lost executor costs that round at most.
     """
-    links = links.where("a is not null and b is not null")
+    links = materialize(links.where("a is not null and b is not null").select("a", "b"), "links")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
