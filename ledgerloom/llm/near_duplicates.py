@@ -35,7 +35,7 @@ COMMON = 300
 #: Common shingles that are broadcast at most; beyond it the least common ones keep their place.
 MAX_COMMON = 2_000_000
 #: Documents of one shingle that are compared by sketch; more are taken as one cluster.
-MAX_MET = 300
+MAX_MET = 2000
 #: Documents of a region that is joined in one task.
 MAX_REGION = 4000
 #: Pivots that cut a larger region, on average.
@@ -106,7 +106,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles of very many documents, sorted."""
     def body(ids, words, texts):
         found, times = np.unique(_shingles(words)[0], return_counts=True)
-        return found[times > 2].view(np.int64), times[times > 2]
+        return found[times > 1].view(np.int64), times[times > 1]
 
     counts = _map(docs, body, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") > COMMON)
     rows = counts.orderBy(F.desc("times"), "shingle").limit(MAX_COMMON).toPandas()
