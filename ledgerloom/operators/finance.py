@@ -72,7 +72,7 @@ def daily_finance_summary(registry: DataFrame, orders: DataFrame, payments: Data
     facts = facts.join(tz, "store_id").withColumn(
         "business_day", F.coalesce(F.col("_day"), business_day(F.col("_ts"), F.col("timezone"))))
     daily = facts.groupBy("store_id", "business_day").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
     return add_ratios(daily)
 
 
@@ -165,10 +165,11 @@ def order_heatmap(orders: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def value_histogram(orders: DataFrame, width: int = 50_000) -> DataFrame:
-    o = orders.where(F.col("cancelled_at").isNull() & F.col("total_minor").isNotNull())
+    """Kept orders by value; orders without a total have a bucket of their own, with a null start."""
+    o = orders.where(F.col("cancelled_at").isNull())
     bucket = (F.floor(F.col("total_minor") / F.lit(width)) * F.lit(width)).cast("bigint")
     return o.groupBy("store_id", bucket.alias("bucket_start_minor")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_minor").cast("bigint").alias("sales_minor"))
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("total_minor"), F.lit(0)).cast("bigint").alias("sales_minor"))
 
 
 def cancellation_refund_rates(orders: DataFrame, payments: DataFrame, refunds: DataFrame,

@@ -57,7 +57,7 @@ PAYMENT_BODY = T.StructType(_strings("event", "created_at") + [
         "id", "amount", "fees", "capture_date", "utr")), True),
     T.StructField(_CORRUPT, _S, True),
 ])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 # --------------------------------------------------------------------------

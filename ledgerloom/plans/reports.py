@@ -261,7 +261,7 @@ def store_go_live_check(spark: SparkSession, root: str) -> DataFrame:
     flags = [
         flag(sec.where(F.col("source") == "shop"), "shop_secret"),
         flag(sec.where(F.col("source") == "payment"), "payment_secret"),
-        flag(webhooks.accepted(lg.shop_events), "orders_flowing"),
+        flag(webhooks.accepted(lg.shop_events).where(F.col("topic").isin(*webhooks.SHOP_ORDER_TOPICS)), "orders_flowing"),
         flag(webhooks.accepted(lg.payment_events), "payments_flowing"),
         flag(t.ad_pulls, "ad_spend_present"),
         flag(t.velocity_feed, "velocity_present"),
