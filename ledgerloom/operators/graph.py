@@ -1,11 +1,7 @@
-"""Connected components of orders linked through shared platform order ids.
+"""Orders linked through shared platform order ids, as connected components.
 
-The graph is bipartite (orders on one side, platform ids on the other) and
-split by store.  Labels propagate by alternating minimum steps, each a join
-plus an aggregation with map-side combine, until no order label changes.
-Order labels are written to the shared checkpoint folder every round,
-so lineage never grows with the number of rounds and a lost executor only
-costs the current round.
+Every order that names a platform id is linked to the smallest order that names it, and only
+linked orders take part in the search for components.
 """
 
 from __future__ import annotations
@@ -13,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root
-from ledgerloom.sources.snapshots import materialize
-
-# Guard against a non-converging loop caused by a bug; a real component
-# converges in at most (number of its orders) rounds.  Exceeding it raises
-# instead of returning partial labels.
-MAX_ROUNDS = 10_000
+from ledgerloom.operators.components import connected_components
 
 
 def order_identity_clusters(orders: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -28,33 +18,21 @@ def order_identity_clusters(orders: DataFrame, id_map: DataFrame) -> DataFrame:
     cluster_id is the smallest order_id of the component; unlinked orders
     form clusters of one.  Map rows of unknown orders are ignored.
     """
-    spark = orders.sparkSession
-    checkpoint_root(spark)  # lineage is cut in the shared folder; fail early if unset
     nodes = orders.select("store_id", "order_id").distinct()
     own = orders.where(F.col("platform_order_id").isNotNull()).select(
         "store_id", "order_id", F.col("platform_order_id").alias("pid"))
-    mapped = id_map.select("store_id", "order_id", F.col("platform_order_id").alias("pid")).join(
+    mapped = id_map.where(F.col("platform_order_id").isNotNull()).select(
+        "store_id", "order_id", F.col("platform_order_id").alias("pid")).join(
         nodes, ["store_id", "order_id"], "left_semi")
-    edges = materialize(own.unionByName(mapped).distinct(), "cluster-edges")
-
-    labels = materialize(nodes.withColumn("label", F.col("order_id")), "cluster-labels")
-    for _ in range(MAX_ROUNDS):
-        pid_label = (edges.join(labels, ["store_id", "order_id"])
-                     .groupBy("store_id", "pid").agg(F.min("label").alias("label")))
-        via = (edges.join(pid_label, ["store_id", "pid"])
-               .groupBy("store_id", "order_id").agg(F.min("label").alias("_via")))
-        new = materialize(labels.join(via, ["store_id", "order_id"], "left")
-                          .select("store_id", "order_id",
-                                  F.least("label", F.coalesce("_via", "label")).alias("label"),
-                                  F.coalesce(F.col("_via") < F.col("label"), F.lit(False))
-                                  .alias("_changed")), "cluster-labels")
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-
-    sizes = labels.groupBy("store_id", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["store_id", "label"]).select(
-        "store_id", "order_id", F.col("label").alias("cluster_id"), "cluster_size")
+    named = own.unionByName(mapped).distinct()
+    first = named.groupBy("store_id", "pid").agg(F.min("order_id").alias("first"))
+    links = named.join(first, ["store_id", "pid"]).where("order_id <> first").select(
+        F.struct("store_id", "order_id").alias("a"),
+        F.struct("store_id", F.col("first").alias("order_id")).alias("b"))
+    found = connected_components(links).select(
+        "node.store_id", "node.order_id", F.col("component.order_id").alias("cluster_id"))
+    labels = nodes.join(found, ["store_id", "order_id"], "left").withColumn(
+        "cluster_id", F.coalesce("cluster_id", "order_id"))
+    sizes = labels.groupBy("store_id", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, ["store_id", "cluster_id"]).select(
+        "store_id", "order_id", "cluster_id", "cluster_size")

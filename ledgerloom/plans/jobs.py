@@ -1,8 +1,8 @@
 """Jobs that write the clean tables.
 
 Each job reads landed tables from ``root`` and writes under ``out`` (a folder
-every executor can reach).  Upserts read the table's latest snapshot, fold it
-together with the new input, and write the next snapshot, so
+every executor can reach).  Upserts fold the table's current rows, streamed ones
+included, together with the new input and write the next snapshot, so
 
 * the folder being read is never overwritten,
 * rerunning a job with the same input writes an identical snapshot (the
@@ -22,18 +22,17 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import ads, health, orders, payments, reconcile, shipping, webhooks
 from ledgerloom.plans.ledger import AS_OF, NEW_AWB_SINCE, Ledger
 from ledgerloom.session import scratch_dir
-from ledgerloom.sources.snapshots import materialize, read_current, write_snapshot
+from ledgerloom.sources.snapshots import materialize, next_batch, stored_rows, write_snapshot
 from ledgerloom.sources.tables import Tables
 
 BY_STORE = ("store_id",)
 
 
-def _upsert(spark: SparkSession, table_dir: str, incoming: DataFrame, fold, partition_by=BY_STORE
-            ) -> DataFrame:
-    current = read_current(spark, table_dir)
-    rows = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+def _upsert(spark: SparkSession, table_dir: str, incoming: DataFrame, fold) -> DataFrame:
+    kept, below = stored_rows(spark, table_dir)
+    rows = incoming if kept is None else kept.select(*incoming.columns).unionByName(incoming)
     folded = fold(rows)
-    return _reread(spark, folded, write_snapshot(folded, table_dir, partition_by))
+    return _reread(spark, folded, write_snapshot(folded, table_dir, BY_STORE, below))
 
 
 def _reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -51,10 +50,11 @@ def shop_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     table is derived from that copy.  Returns the orders table as written
     (public columns).
     """
+    below = next_batch(spark, f"{out}/shop_rejects")
     shop = materialize(Ledger(spark, root).shop_events, "shop-events")
     rejects = shop.where(F.col("reject_reason").isNotNull()).select(
         "store_id", "delivery_id", "topic", "received_at", "reject_reason")
-    write_snapshot(rejects, f"{out}/shop_rejects", BY_STORE)
+    write_snapshot(rejects, f"{out}/shop_rejects", BY_STORE, below)
     _upsert(spark, f"{out}/fulfillments", orders.fulfillment_versions(shop), orders.fold_fulfillments)
     got = _upsert(spark, f"{out}/orders", orders.order_versions_from_events(shop), orders.fold_orders)
     return got.select(*orders.ORDER_COLUMNS)
@@ -62,10 +62,11 @@ def shop_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def payment_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Landed payment deliveries -> rejects, refunds, settlements, paid marks, payments."""
+    below = next_batch(spark, f"{out}/payment_rejects")
     ev = materialize(Ledger(spark, root).payment_events, "payment-events")
     rejects = ev.where(F.col("reject_reason").isNotNull()).select(
         "store_id", "delivery_id", "topic", "received_at", "reject_reason")
-    write_snapshot(rejects, f"{out}/payment_rejects", BY_STORE)
+    write_snapshot(rejects, f"{out}/payment_rejects", BY_STORE, below)
     _upsert(spark, f"{out}/refunds", payments.refund_versions(ev), payments.fold_refunds)
     _upsert(spark, f"{out}/settlements", payments.settlement_versions(ev), payments.fold_settlements)
     paid = (webhooks.accepted(ev, "order.paid").groupBy("store_id", "order_id")
@@ -92,7 +93,7 @@ def payment_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def order_id_backfill(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write orders with filled platform ids; returns (key, id, status)."""
-    current = read_current(spark, f"{out}/orders")
+    current = orders.fold_orders(stored_rows(spark, f"{out}/orders")[0])
     filled = orders.backfill_order_ids(current, Tables(spark, root).order_id_map)
     return _reread(spark, filled, write_snapshot(filled, f"{out}/orders_backfilled", BY_STORE))
 
@@ -121,7 +122,7 @@ def shipment_sync(spark: SparkSession, root: str, out: str, couriers=("velocity"
 
 def tracking_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Apply tracking scans to the current shipments table; writes a tracked copy."""
-    current = read_current(spark, f"{out}/shipments")
+    current, _ = stored_rows(spark, f"{out}/shipments")
     tracked = shipping.sync_tracking(current, Tables(spark, root).tracking_scans)
     return _reread(spark, tracked, write_snapshot(tracked, f"{out}/shipments_tracked", BY_STORE))
 

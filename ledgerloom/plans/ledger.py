@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
-from ledgerloom.sources.snapshots import materialize
+from ledgerloom.sources.snapshots import stored_rows
 from ledgerloom.sources.tables import Tables, spread
+from ledgerloom.streaming.ingest import read_table
 
 # Parameters of the standard reports, as UTC instants or dates.
 AS_OF = "2026-01-01T00:00:00Z"
@@ -24,17 +25,36 @@ PERIOD_START = "2025-07-01T00:00:00Z"
 FIRST_HOURLY_CHECK = "2025-07-01T01:00:00Z"
 NEW_AWB_SINCE = "2025-12-31T00:00:00Z"
 RISK_HOLDOUT_FROM = "2025-11-01T00:00:00Z"
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Etc/UCT", "UCT", "Universal", "Zulu")
 
 
 class Ledger:
-    """Lazy clean tables over the landed tables under ``root``."""
+    """Lazy clean tables over the landed tables under ``root``.
+
+    With ``tables``, the folder that jobs and streams write to, orders, payments, refunds, ad spend
+    and tracked shipments are read from there and the landed deliveries are not.
+    """
 
     def __init__(self, spark: SparkSession, root: str, store_id: str | None = None,
-                 materialize_events: bool = False):
+                 tables: str | None = None):
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        if zone not in UTC_NAMES:
+            raise ValueError(f"business days need spark.sql.session.timeZone=UTC, not {zone}")
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root, store_id)
-        self.materialize_events = materialize_events
+        self.store_id = store_id
+        self.tables = tables
+
+    def _maintained(self, name: str) -> DataFrame:
+        """Current rows of a table that jobs or streams keep."""
+        if name in ("ad_spend", "shipments_tracked"):
+            rows, _ = stored_rows(self.spark, f"{self.tables}/{name}")
+            if rows is None:
+                raise FileNotFoundError(f"{self.tables}/{name} has no committed rows")
+        else:
+            rows = read_table(self.spark, self.tables, name)
+        return rows if self.store_id is None else rows.where(F.col("store_id") == self.store_id)
 
     # -- webhook intake ---------------------------------------------------
     @cached_property
@@ -51,13 +71,11 @@ class Ledger:
 
     @cached_property
     def shop_events(self) -> DataFrame:
-        ev = webhooks.decode_shop_webhooks(self._deduped_source("shop"))
-        return materialize(ev, "shop-events") if self.materialize_events else ev
+        return webhooks.decode_shop_webhooks(self._deduped_source("shop"))
 
     @cached_property
     def payment_events(self) -> DataFrame:
-        ev = webhooks.decode_payment_webhooks(self._deduped_source("payment"))
-        return materialize(ev, "payment-events") if self.materialize_events else ev
+        return webhooks.decode_payment_webhooks(self._deduped_source("payment"))
 
     # -- orders -----------------------------------------------------------
     @cached_property
@@ -68,6 +86,8 @@ class Ledger:
     @cached_property
     def orders(self) -> DataFrame:
         """Orders after merging pulls (webhook versions plus pulled snapshots)."""
+        if self.tables:
+            return self._maintained("orders")
         return orders.sync_orders(orders.order_versions_from_events(self.shop_events),
                                   self.t.order_pulls)
 
@@ -86,11 +106,15 @@ class Ledger:
 
     @cached_property
     def payments(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("payments")
         return payments.sync_payments(payments.payment_versions_from_events(self.payment_events),
                                       self.t.payment_pulls)
 
     @cached_property
     def refunds(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("refunds")
         return payments.refunds_log(self.payment_events)
 
     @cached_property
@@ -104,6 +128,8 @@ class Ledger:
     # -- ads --------------------------------------------------------------
     @cached_property
     def ad_spend(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("ad_spend")
         return ads.sync_ad_spend(self.t.ad_pulls)
 
     # -- shipping ---------------------------------------------------------
@@ -121,6 +147,8 @@ class Ledger:
 
     @cached_property
     def tracked_shipments(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("shipments_tracked")
         return shipping.sync_tracking(self.shipments, self.t.tracking_scans)
 
     # -- finance ----------------------------------------------------------

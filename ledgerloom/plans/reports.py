@@ -306,9 +306,11 @@ def approx_daily_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
 
 # -- finance --------------------------------------------------------------------
 
-def daily_finance_dashboard(spark: SparkSession, root: str, store_id: str | None = None) -> DataFrame:
-    """Flagship daily summary; with ``store_id`` every input scan is limited to that store."""
-    return Ledger(spark, root, store_id).daily.select(*finance.DASHBOARD_COLUMNS)
+def daily_finance_dashboard(spark: SparkSession, root: str, store_id: str | None = None,
+                            tables: str | None = None) -> DataFrame:
+    """Flagship daily summary; with ``store_id`` every input scan is limited to that store, and with
+    ``tables`` it starts from the tables that jobs and streams keep there."""
+    return Ledger(spark, root, store_id, tables).daily.select(*finance.DASHBOARD_COLUMNS)
 
 
 def finance_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,13 @@
 No transactional table format is assumed, so upserts never overwrite the
 folder they read.  A table is a folder of numbered children:
 
-* ``snapshot=000007/`` - a full copy written by a batch job;
-* ``batch=000000012/`` - the folded rows of one streaming micro-batch.
+* ``batch=000000012/`` - the folded rows of one streaming micro-batch;
+* ``snapshot=000007-000000013/`` - the seventh full copy, which holds every
+  batch numbered below 13.
+
+The current rows are those of the latest snapshot and of the batches it does not
+hold, so streams, syncs and compaction can all write the same table.  One
+stream and one sync may write a table at a time.
 
 A child counts only once Spark's job commit has written its ``_SUCCESS``
 marker, so a half-written child from a failed job is never read.  Writing a
@@ -38,30 +43,50 @@ def complete_children(spark: SparkSession, table_dir: str, kind: str) -> list[tu
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(kind + "="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append((int(name.split("=", 1)[1]), st.getPath().toString()))
+                out.append((int(name.split("=", 1)[1].split("-")[0]), st.getPath().toString()))
     return sorted(out)
 
 
-def write_snapshot(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as the next snapshot of the table and return its path."""
+def next_batch(spark: SparkSession, table_dir: str) -> int:
+    """The number after the last committed micro-batch; 0 if there is none."""
+    done = complete_children(spark, table_dir, BATCH)
+    return done[-1][0] + 1 if done else 0
+
+
+def write_snapshot(df: DataFrame, table_dir: str, order_by: tuple[str, ...] = (), below: int = 0) -> str:
+    """Write ``df`` as the next snapshot of the table and return its path.
+
+    It replaces the batches numbered under ``below``.  Rows are gathered by
+    ``order_by``, so a filter on it skips files and row groups; a large key
+    is split over several files.
+    """
     done = complete_children(df.sparkSession, table_dir, SNAPSHOT)
     n = done[-1][0] + 1 if done else 1
-    path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={n:06d}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={n:06d}-{below:09d}"
+    if order_by:
+        df = df.hint("rebalance", *order_by).sortWithinPartitions(*order_by)
+    df.write.mode("overwrite").parquet(path)
     return path
 
 
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None
-                 ) -> DataFrame | None:
-    """The latest committed snapshot, or None if the table has none."""
-    done = complete_children(spark, table_dir, SNAPSHOT)
-    if not done:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(done[-1][1])
+def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType | None = None,
+                before: int | None = None) -> tuple[DataFrame | None, int]:
+    """Rows of the latest snapshot and the batches after it, and the number below
+    which they hold every batch.  The caller folds them.  The frame is None if
+    nothing is committed.  With ``before``, only what batches under that number wrote.
+    """
+    paths, below = [], 0
+    for _, path in complete_children(spark, table_dir, SNAPSHOT):
+        held = int(path.rstrip("/").rsplit("-", 1)[1])
+        if before is None or held <= before:
+            paths, below = [path], held
+    newer = [(n, path) for n, path in complete_children(spark, table_dir, BATCH)
+             if n >= below and (before is None or n < before)]
+    paths += [path for _, path in newer]
+    if not paths:
+        return None, below
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths), newer[-1][0] + 1 if newer else below
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:

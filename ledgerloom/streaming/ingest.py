@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import schemas
+from ledgerloom.functions.sizing import broadcast_if_small
 from ledgerloom.operators import orders, payments, shipping, webhooks
-from ledgerloom.sources.snapshots import (
-    BATCH, SNAPSHOT, complete_children, write_batch,
-)
+from ledgerloom.sources.snapshots import stored_rows, write_batch, write_snapshot
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -63,32 +62,48 @@ FOLDS: dict[str, Fold] = {
 }
 
 
-def _verified(batch: DataFrame, secrets: DataFrame) -> DataFrame:
-    return webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets))
+DELIVERY_KEY = ["store_id", "delivery_id"]
 
 
-def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None
-                ) -> dict[str, DataFrame]:
+def _verified(batch: DataFrame, secrets: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """First copies of a batch, without signed deliveries that an earlier batch took."""
+    first = webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets))
+    if seen is None:
+        return first
+    again = seen.join(broadcast_if_small(batch.select(*DELIVERY_KEY).distinct()), DELIVERY_KEY, "left_semi")
+    return first.join(again.withColumn("signature_ok", F.lit(True)), [*DELIVERY_KEY, "signature_ok"],
+                      "left_anti").select(*first.columns)
+
+
+def _taken(events: DataFrame) -> DataFrame:
+    """Keys of the signed deliveries among decoded events."""
+    return events.where(F.coalesce(F.col("reject_reason") != "bad_signature", F.lit(True))).select(*DELIVERY_KEY)
+
+
+def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
+                seen: DataFrame | None = None) -> dict[str, DataFrame]:
     """Folded rows of one batch of deliveries for the shop tables.
 
     With ``cache`` the decoded events are persisted for the batch (and
-    appended to the list so the caller can release them).
+    appended to the list so the caller can release them).  ``seen`` has the
+    keys of deliveries that earlier batches took.
     """
-    shop = webhooks.decode_shop_webhooks(_verified(batch, secrets))
+    shop = webhooks.decode_shop_webhooks(_verified(batch, secrets, seen))
     if cache is not None:
         shop = shop.persist()
         cache.append(shop)
     return {
         "shop_rejects": shop.where(F.col("reject_reason").isNotNull()).select(
             "store_id", "delivery_id", "topic", "received_at", "reject_reason"),
+        "shop_deliveries": _taken(shop),
         "orders": orders.fold_orders(orders.order_versions_from_events(shop)),
         "fulfillments": orders.fold_fulfillments(orders.fulfillment_versions(shop)),
     }
 
 
-def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None
-                   ) -> dict[str, DataFrame]:
-    ev = webhooks.decode_payment_webhooks(_verified(batch, secrets))
+def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
+                   seen: DataFrame | None = None) -> dict[str, DataFrame]:
+    ev = webhooks.decode_payment_webhooks(_verified(batch, secrets, seen))
     if cache is not None:
         ev = ev.persist()
         cache.append(ev)
@@ -97,6 +112,7 @@ def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = No
     return {
         "payment_rejects": ev.where(F.col("reject_reason").isNotNull()).select(
             "store_id", "delivery_id", "topic", "received_at", "reject_reason"),
+        "payment_deliveries": _taken(ev),
         "payments": payments.fold_payments(payments.payment_versions_from_events(ev)),
         "refunds": payments.fold_refunds(payments.refund_versions(ev)),
         "settlements": payments.fold_settlements(payments.settlement_versions(ev)),
@@ -109,9 +125,9 @@ def scan_tables(batch: DataFrame, cache: list | None = None) -> dict[str, DataFr
 
 
 def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, checkpoint_dir: str,
-           make_tables: Callable[[DataFrame, list], dict[str, DataFrame]],
+           make_tables: Callable[[DataFrame, list, DataFrame | None], dict[str, DataFrame]],
            max_files_per_trigger: int | None,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
+           available_now: bool, processing_time: str | None, taken: str | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -119,8 +135,10 @@ def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, check
 
     def run_batch(df: DataFrame, batch_id: int) -> None:
         cached: list[DataFrame] = []
+        # A retried batch must not take its own deliveries for repeats.
+        seen = stored_rows(spark, f"{tables_dir}/{taken}", before=batch_id)[0] if taken else None
         try:
-            for name, rows in make_tables(df, cached).items():
+            for name, rows in make_tables(df, cached, seen).items():
                 write_batch(rows, f"{tables_dir}/{name}", batch_id)
         finally:
             for c in cached:
@@ -139,8 +157,8 @@ def start_shop_ingest(spark: SparkSession, landing_dir: str, secrets: DataFrame,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep orders, fulfillments and shop rejects current as deliveries land."""
     return _start(spark, landing_dir, schemas.WEBHOOK_DELIVERIES, tables_dir, checkpoint_dir,
-                  lambda b, c: shop_tables(b, secrets, c), max_files_per_trigger, available_now,
-                  processing_time)
+                  lambda b, c, seen: shop_tables(b, secrets, c, seen), max_files_per_trigger, available_now,
+                  processing_time, "shop_deliveries")
 
 
 def start_payment_ingest(spark: SparkSession, landing_dir: str, secrets: DataFrame, tables_dir: str,
@@ -148,8 +166,8 @@ def start_payment_ingest(spark: SparkSession, landing_dir: str, secrets: DataFra
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep payments, refunds, settlements, paid marks and rejects current."""
     return _start(spark, landing_dir, schemas.WEBHOOK_DELIVERIES, tables_dir, checkpoint_dir,
-                  lambda b, c: payment_tables(b, secrets, c), max_files_per_trigger, available_now,
-                  processing_time)
+                  lambda b, c, seen: payment_tables(b, secrets, c, seen), max_files_per_trigger, available_now,
+                  processing_time, "payment_deliveries")
 
 
 def start_tracking_stream(spark: SparkSession, landing_dir: str, tables_dir: str, checkpoint_dir: str,
@@ -157,14 +175,14 @@ def start_tracking_stream(spark: SparkSession, landing_dir: str, tables_dir: str
                           processing_time: str | None = None) -> StreamingQuery:
     """Keep each shipment's scan status current; late scans are never dropped."""
     return _start(spark, landing_dir, schemas.TRACKING_SCANS, tables_dir, checkpoint_dir,
-                  scan_tables, max_files_per_trigger, available_now, processing_time)
+                  lambda b, c, _: scan_tables(b, c), max_files_per_trigger, available_now, processing_time)
 
 
 def _table_schema(spark: SparkSession, name: str):
     """Schema of a stored table, derived from its plan over empty input."""
     empty_d = spark.createDataFrame([], schemas.WEBHOOK_DELIVERIES)
     empty_s = spark.createDataFrame([], schemas.WEBHOOK_SECRETS)
-    if name in ("orders", "fulfillments", "shop_rejects"):
+    if name in ("orders", "fulfillments", "shop_rejects", "shop_deliveries"):
         return shop_tables(empty_d, empty_s)[name].schema
     if name == "scan_states":
         return scan_tables(spark.createDataFrame([], schemas.TRACKING_SCANS))[name].schema
@@ -172,34 +190,28 @@ def _table_schema(spark: SparkSession, name: str):
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Current rows of a streamed table: latest compacted snapshot plus the
-    batches after it, folded (reject tables are plain appends)."""
+    """Current rows of a table that streams, syncs or both write: its latest snapshot
+    plus the batches after it, folded (rejects and delivery keys are plain appends)."""
+    return _current(spark, tables_dir, name)[0]
+
+
+def _current(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, int]:
     schema = _table_schema(spark, name)
-    table_dir = f"{tables_dir}/{name}"
-    snaps = complete_children(spark, table_dir, SNAPSHOT)
-    covered = snaps[-1][0] if snaps else -1
-    paths = [p for n, p in complete_children(spark, table_dir, BATCH) if n > covered]
-    if snaps:
-        paths.append(snaps[-1][1])
-    rows = (spark.read.schema(schema).parquet(*paths) if paths
-            else spark.createDataFrame([], schema))
+    rows, below = stored_rows(spark, f"{tables_dir}/{name}", schema)
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
     fold = FOLDS.get(name)
-    return fold(rows) if fold else rows
+    return (fold(rows) if fold else rows), below
 
 
-def compact(spark: SparkSession, tables_dir: str, name: str) -> str | None:
-    """Fold all committed batches of a table into ``snapshot=<last batch id>``.
+def compact(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Fold all committed batches of a table into its next snapshot.
 
     Readers then read the snapshot plus newer batches only.  Old batch
     folders are left in place for the operator to expire.
     """
-    batches = complete_children(spark, f"{tables_dir}/{name}", BATCH)
-    if not batches:
-        return None
-    last = batches[-1][0]
-    path = f"{tables_dir}/{name}/{SNAPSHOT}={last:09d}"
-    read_table(spark, tables_dir, name).write.mode("overwrite").parquet(path)
-    return path
+    rows, below = _current(spark, tables_dir, name)
+    return write_snapshot(rows, f"{tables_dir}/{name}", ("store_id",), below)
 
 
 def stream_orders(spark: SparkSession, landing_dir: str, secrets: DataFrame, root: str, checkpoint: str,
