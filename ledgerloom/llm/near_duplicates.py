@@ -34,8 +34,10 @@ NEAR = 75
 COMMON = 300
 #: Common shingles that are broadcast at most; beyond it the least common ones keep their place.
 MAX_COMMON = 2_000_000
-#: Documents of one shingle that are compared by sketch; more are taken as one cluster.
+#: Documents of one region that are compared by sketch; more are taken as one cluster.
 MAX_MET = 2000
+#: Regions up to this size are compared side by side, larger ones one by one.
+SMALL_MET = 8
 #: Documents of a region that is joined in one task.
 MAX_REGION = 4000
 #: Pivots that cut a larger region, on average.
@@ -120,7 +122,8 @@ def _prefix(n):
 
 
 def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, doc_id) for the first shingles of every document in the common order."""
+    """(shingle, doc_id) for the first shingles of every document in the common order. 48 bits of a hash name a
+    shingle: regions that coincide only cost a comparison, and every row is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def body(ids, words, texts):
@@ -132,7 +135,7 @@ def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
         n = np.bincount(owner, minlength=texts)
         place = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
         keep = place < _prefix(n)[owner]
-        return found[keep].view(np.int64), ids[owner[keep]].astype(np.int64)
+        return (found[keep] >> np.uint64(16)).view(np.int64), ids[owner[keep]].astype(np.int64)
 
     return _map(docs, body, "shingle long, doc_id long")
 
@@ -156,9 +159,35 @@ class _Forest:
             self.up[max(a, b)] = min(a, b)
 
 
+def _may_be_near(n: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sizes and sketches allow rows `a` and `b` to be near, pair by pair. `a` may be one row."""
+    near = 4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b])
+    at = np.flatnonzero(near)
+    differ = np.bitwise_count(sketch[a if len(a) == 1 else a[at]] ^ sketch[b[at]]).sum(axis=1, dtype=np.int64)
+    near[at] = (100 + NEAR) * differ <= (100 - NEAR) * (n[a] + n[b])[at]
+    return near
+
+
+def _tie_region(forest: _Forest, doc: np.ndarray, n: np.ndarray, sketch: np.ndarray) -> None:
+    """Join the trees of one region's documents that may be near. One document after another is compared with
+    those of other trees, until all that are left share one; a group that is known already costs no comparison."""
+    tree, left = np.array([forest.root(x) for x in doc.tolist()]), np.ones(len(doc), bool)
+    while True:
+        names, counts = np.unique(tree[left], return_counts=True)
+        if len(names) < 2:
+            break
+        pivot = np.flatnonzero(left & (tree == names[counts.argmin()]))[:1]
+        others = np.flatnonzero(tree != tree[pivot])
+        near = np.unique(tree[others[_may_be_near(n, sketch, pivot, others)]])
+        for other in near.tolist():
+            forest.join(int(tree[pivot[0]]), other)
+        tree[np.isin(tree, near) | (tree == tree[pivot])] = forest.root(int(tree[pivot[0]]))
+        left[pivot] = False
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that hold together documents of one region whose sketches may be near. Rows come sorted by
-    shingle; what all regions of a task say makes one forest, so no pairs are listed."""
+    region; what all regions of a task say makes one forest, so no pairs are listed."""
     forest, held = _Forest(), None
     for batch in batches:
         if not batch.num_rows:
@@ -167,26 +196,25 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint64).reshape(batch.num_rows, -1)]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows)]
-        shingle, doc, n, sketch = rows
-        start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-        region = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(shingle))))
+        name, doc, n, sketch = rows
+        start = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+        region = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(name))))
         size = np.bincount(region)[region]
         for many in np.flatnonzero((size > MAX_MET) & (np.arange(len(doc)) != start[region])):
             forest.join(int(doc[many]), int(doc[start[region[many]]]))
-        few = np.flatnonzero(size <= MAX_MET)
+        few = np.flatnonzero(size <= SMALL_MET)
         for apart in range(1, int(size[few].max(initial=1))):
             few = few[few + apart < len(doc)]
             few = few[region[few] == region[few + apart]]
-            a, b = few, few + apart
-            near = 4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b])
-            a, b = a[near], b[near]
-            for k in range(0, len(a), 50_000):
-                x, y = a[k : k + 50_000], b[k : k + 50_000]
-                differ = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
-                close = np.flatnonzero((100 + NEAR) * differ <= (100 - NEAR) * (n[x] + n[y]))
-                pairs = np.unique(np.stack([doc[x[close]], doc[y[close]]]), axis=1) if len(close) else np.zeros((2, 0), int)
-                for p, q in pairs.T.tolist():
+            for k in range(0, len(few), 50_000):
+                a = few[k : k + 50_000]
+                a = a[_may_be_near(n, sketch, a, a + apart)]
+                for p, q in zip(doc[a].tolist(), doc[a + apart].tolist()):
                     forest.join(p, q)
+        ends, sizes = np.append(start[1:], len(name)), np.diff(np.append(start, len(name)))
+        for k in np.flatnonzero((sizes > SMALL_MET) & (sizes <= MAX_MET)):
+            one = slice(start[k], ends[k])
+            _tie_region(forest, doc[one], n[one], sketch[one])
         # the last region may go on in the next batch; its first rows are enough to tie it together
         last = slice(start[-1], min(len(doc), start[-1] + MAX_MET + 1))
         held = [x[last] for x in rows]
@@ -197,11 +225,13 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _clusters(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component): documents that may be near others, in clusters no link leaves."""
-    regions = _regions(docs.where("doc_id is not null"), _common_shingles(docs))
-    shared = regions.withColumn("met", F.count("*").over(Window.partitionBy("shingle"))).where("met > 1").select("shingle", "doc_id")
-    often = shared.withColumn("times", F.count("*").over(Window.partitionBy("doc_id")))
+    regions, of_shingle = _regions(docs.where("doc_id is not null"), _common_shingles(docs)), Window.partitionBy("shingle")
+    shared = (regions.select("doc_id", F.count("*").over(of_shingle).alias("met"), F.bit_xor(F.xxhash64("doc_id")).over(of_shingle).alias("region"))
+              .where("met > 1"))
+    # Shingles of the same documents are one region, so a pair of copies meets once and not in every shingle.
+    often = shared.groupBy("doc_id").agg(F.count("*").alias("times"), F.collect_set("region").alias("regions"))
     likely = often.join(sets.select("doc_id", "n", "sketch"), "doc_id").where(F.col("times") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 10))
-    links = (likely.select("shingle", "doc_id", "n", "sketch").repartition("shingle").sortWithinPartitions("shingle", "doc_id")
+    links = (likely.select(F.explode("regions").alias("region"), "doc_id", "n", "sketch").repartition("region").sortWithinPartitions("region", "doc_id")
              .mapInArrow(_meetings, "a long, b long"))
     return connected_components(links)
 
@@ -242,25 +272,25 @@ def _sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 def _join_region(rows: pa.Table) -> pa.Table:
     """(a, b): each document of a region with the smallest one it is linked to, directly or through others.
 
-    One document after another is compared with all. It ends when all that are left belong together
-    already, so a group of near copies takes few steps.
+    One document after another is compared with those of other groups that its sketch can't rule out. It ends
+    when all that are left belong together already, so a group of near copies takes few steps.
     """
     ids, shingles, first, n = _sets(rows)
     group, left = np.arange(len(ids)), np.ones(len(ids), bool)
-    _, shingles = np.unique(shingles, return_inverse=True)
-    marked = np.zeros(int(shingles.max(initial=0)) + 1, dtype=np.int64)
-    while left.any():
+    sketch = _sketch(shingles, np.repeat(group, n), len(ids)).view(np.uint64)
+    while True:
         names, counts = np.unique(group[left], return_counts=True)
-        if len(names) == 1 and counts[0] < len(ids) or len(ids) == 1:
+        if len(names) < 2:
             break
-        pivot = np.flatnonzero(left & (group == names[counts.argmin()]))[0]
-        own = shingles[first[pivot] : first[pivot + 1]]
-        marked[own] = 1
-        both = np.diff(np.concatenate([[0], np.cumsum(marked[shingles])])[first])
-        marked[own] = 0
-        near = 100 * both >= NEAR * (n[pivot] + n - both)
-        near[pivot] = True
-        linked = np.unique(group[near])
+        pivot = np.flatnonzero(left & (group == names[counts.argmin()]))[:1]
+        others = np.flatnonzero(group != group[pivot])
+        own = shingles[first[pivot[0]] : first[pivot[0] + 1]]
+        linked = [group[pivot[0]]]
+        for other in others[_may_be_near(n, sketch, pivot, others)].tolist():
+            if group[other] not in linked:
+                both = len(np.intersect1d(own, shingles[first[other] : first[other + 1]], assume_unique=True))
+                if 100 * both >= NEAR * (len(own) + n[other] - both):
+                    linked.append(group[other])
         group[np.isin(group, linked)] = linked[0]
         left[pivot] = False
     least = np.full(len(ids), np.iinfo(np.int64).max)
