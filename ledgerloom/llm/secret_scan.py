@@ -34,9 +34,9 @@ KNOWN = {
 }
 #: Kind of a find that only the randomness tests make.
 RANDOM = "random"
-_KEY = "A-Za-z0-9+/_=-"
-#: Long runs of key characters with a digit and a letter.
-CANDIDATE = rf"(?<![{_KEY}])(?=[{_KEY}]*[0-9])(?=[{_KEY}]*[A-Za-z])[{_KEY}]{{20,}}"
+_KEY = "A-Za-z0-9+/_-"
+#: Long runs of key characters with a digit and a letter, and their padding. Any other "=" parts a name from its value.
+CANDIDATE = rf"(?<![{_KEY}])(?=[{_KEY}]*[0-9])(?=[{_KEY}]*[A-Za-z])[{_KEY}]{{20,}}(?:=+(?![={_KEY}]))?"
 
 #: Encodings from narrow to wide: what a string must match, its symbols in order, and the chance that
 #: two symbols of an ordinary string are equal (letters of text, or padded and counted-up hex).

@@ -60,6 +60,16 @@ def test_secrets_by_format_and_by_randomness(frame):
     assert masked[1] is None and masked[3] == 'é [secret]" x' and masked[4] == "key [secret] end" and masked[5] == rows[4][1]
 
 
+def test_secrets_assigned_to_names(frame):
+    # Credentials made up for this test.
+    key, padded = "Zk3vQ9xT7mB2nL5wR8yH1cJ4dF6gS0aP", "q8Zt/3LmXv+W7cRk2NdYp5HsJb9GfUe4Ta6="
+    rows = [(1, f"export CLOUD_ACCESS_KEY={key}\nMODE=fast"), (2, f"https://example.com/?page_size_of_results_2={key}&sig={padded}"),
+            (3, "some_long_variable_name_number_22=another_long_variable_name_23")]
+    found = {r.row.doc_id: [rows[r.row.doc_id - 1][1][s.start : s.end] for s in r.spans]
+             for r in secret_scan.find_secrets(frame(rows, "doc_id long, text string"), ["doc_id"]).collect()}
+    assert found == {1: [key], 2: [key, padded], 3: []}
+
+
 def test_personal_data_keeps_certain_spans(frame):
     # Addresses and numbers made up for this test.
     rows = [(1, None), (2, ""), (3, "é a@b@c.d +1 (017) 555-7713, 1.2.3.4, 300.1.1.1, 4111 1111 1111 1111")]
