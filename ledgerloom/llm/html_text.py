@@ -2,9 +2,9 @@
 
 The standard library's parser streams through a page once. Each block of text becomes a line with its
 ratio of characters to tags. Gaussian smoothing lets short lines between long ones share their
-neighbours' ratio, and a threshold between the two clusters of ratios selects the content. The page
-element that holds most of the selected text is the article, and all its lines belong to it, short ones
-included. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never count.
+neighbours' ratio, and a threshold between the two clusters of ratios selects the content. The smallest
+page element that holds all of the selected text and a headline is the article, and all its lines belong to it,
+short ones included. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never count.
 """
 
 from __future__ import annotations
@@ -29,19 +29,23 @@ _NOISE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|sponsored|promo|promotion|banner|cookie|cookies|consent|gdpr|notice|alert|popup|modal|"
     r"newsletter|subscribe|signup|login|menu|nav|navbar|navigation|breadcrumb|breadcrumbs|sidebar|aside|widget|related|recommended|share|sharing|social|"
     r"header|masthead|footer|copyright|comment|comments|disqus|replies|respond|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Parts of class names that tell what an element has, not what it is.
+_HAS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
+#: Class names of a sidebar, or of a page layout with one.
+_SIDED = re.compile(r"(?<!\S)\S*(?:(?:left|right)[_-]sidebar|sidebar[_-](?:left|right))(?![^\s_-])\S*", re.I)
 
 #: Spread of the smoothing, in lines.
 SPREAD = 1.5
 
 
 class _Lines(HTMLParser):
-    """Lines of text with their number of tags and the container they stand in."""
+    """Lines of text with their number of tags, the container they stand in, and whether they are a headline."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parents = [-1]
-        self.kinds = [""]
+        self.sided = [False]
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._text: list[str] = []
         self._tags = 0
@@ -49,7 +53,7 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._open[-1][1]))
+            self.lines.append((text, self._tags, self._open[-1][1], self._within("h1")))
             self._tags = 0
         self._text = []
 
@@ -65,11 +69,13 @@ class _Lines(HTMLParser):
             self._open.pop()
         _, inside, skipped = self._open[-1]
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marks = "" if tag in ("body", "html", "article", "main") else _HAS.sub("", marks)
+        sided = tag in _CONTAINERS and bool(_SIDED.search(marks))
         skipped = skipped or tag in _SKIPPED or (tag == "header" and not self._within("article")) or bool(
-            marks and tag not in ("body", "html", "article", "main") and _NOISE.search(marks))
+            _NOISE.search(_SIDED.sub("", marks) if sided else marks))
         if tag in _CONTAINERS:
             self.parents.append(inside)
-            self.kinds.append(tag)
+            self.sided.append(sided)
             inside = len(self.parents) - 1
         self._open.append((tag, inside, skipped))
 
@@ -94,6 +100,40 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        if any(self.sided):
+            self._drop_sidebars()
+
+    def held(self, lines: list[tuple[str, int, int, bool]]) -> Counter[int]:
+        """Characters of `lines` in each container."""
+        out: Counter[int] = Counter()
+        for text, _, box, _ in lines:
+            while box >= 0:
+                out[box] += len(text)
+                box = self.parents[box]
+        return out
+
+    def smallest(self, lines: list[tuple[str, int, int, bool]]) -> list[bool]:
+        """For each container, whether it is or lies in the smallest one that holds all of `lines`."""
+        held = self.held(lines)
+        # the innermost box is the last one opened
+        chosen = max(b for b, n in held.items() if n == held[0])
+        inside = [chosen == 0]
+        for box in range(1, len(self.parents)):
+            inside.append(box == chosen or inside[self.parents[box]])
+        return inside
+
+    def _drop_sidebars(self) -> None:
+        """Drop sidebars. What holds over half of the text is no sidebar but the layout around one."""
+        held, lines, tags = self.held(self.lines), self.lines, 0
+        dropped = [False] * len(self.parents)
+        for box in range(1, len(dropped)):
+            dropped[box] = dropped[self.parents[box]] or (self.sided[box] and 2 * held[box] <= held[0])
+        self.lines = []
+        for text, own, box, headline in lines:
+            tags += own
+            if not dropped[box]:
+                self.lines.append((text, tags, box, headline))
+                tags = 0
 
 
 def _threshold(ratios: np.ndarray) -> float:
@@ -120,25 +160,18 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines])
     reach = int(3 * SPREAD)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
     smooth = np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
     content = np.flatnonzero(smooth >= _threshold(smooth))
-    held: Counter[int] = Counter()
-    for k in content:
-        text, _, box = lines[k]
-        while box >= 0:
-            held[box] += len(text)
-            box = parser.parents[box]
-    total = sum(len(lines[k][0]) for k in content)
-    marked = [b for b, n in held.items() if parser.kinds[b] in ("article", "main") and 2 * n > total]
-    # the innermost box is the last one opened
-    article = max(marked or [b for b, n in held.items() if 10 * n >= 9 * total])
-    inside = [True] * len(parser.parents)
-    for box in range(len(inside)):
-        inside[box] = box == article or (box > 0 and parser.parents[box] >= 0 and inside[parser.parents[box]])
-    return "\n\n".join(text for text, _, box in lines if inside[box])
+    inside = parser.smallest([lines[k] for k in content])
+    headlines = [k for k, line in enumerate(lines) if line[3]]
+    if headlines and not any(inside[lines[k][2]] for k in headlines):
+        # the article's own headline is the last one above it
+        nearest = max((k for k in headlines if k < content[0]), default=headlines[0])
+        inside = parser.smallest([lines[k] for k in (nearest, *content)])
+    return "\n\n".join(text for text, _, box, _ in lines if inside[box])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -106,6 +106,15 @@ def test_page_text_leaves_out_boilerplate():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_page_text_keeps_the_whole_article():
+    parts = [f"Paragraph {k} " + "of some length, with words. " * 9 for k in range(12)]
+    inner, whole = "".join(f"<p>{x}</p>" for x in parts), "\n\n".join(x.strip() for x in ["Headline", "Lead.", *parts, "The end."])
+    for article in (f"<h1>Headline</h1><p>Lead.</p><div>{inner}</div><p>The end.</p>", f"<h1>Headline</h1><p>Lead.</p><article>{inner}</article><p>The end.</p>"):
+        for layout in ("post", "content has-sidebar", "right-sidebar"):
+            page = f"<body><nav>Home</nav><div class='{layout}'>{article}<div class='right-sidebar'><p>{parts[0]}</p></div></div><footer>c</footer></body>"
+            assert html_text.main_text(page) == whole
+
+
 def test_licenses_differ_by_telling_words():
     match = license_scan.Templates().match
     assert match("Licensed under the Apache License, Version 2.0.")[0] == "Apache-2.0"
