@@ -9,7 +9,7 @@ go on. The list becomes one ordered CASE expression, so scoring a corpus is a sc
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log2
+from math import inf, log2, nextafter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ WINDOW = 8
 
 #: Labelled documents that rules are learned from, at most; those with the smallest id hashes.
 MAX_LABELLED = 20_000
-#: Thresholds tried for each statistic.
-CUTS = 32
+#: Shares of the good and of the poor documents between which thresholds are tried: evenly spread, and close to both
+#: ends, so that rare kinds of poor documents can be parted from good ones.
+SHARES = sorted({k / 32 for k in range(33)} | {x for k in range(6, 12) for x in (2.0**-k, 1 - 2.0**-k)})
 MAX_RULES, MAX_CONDITIONS = 12, 3
 #: Share of poor documents among those that a rule covers, on rows it was not grown on.
 MIN_PRECISION = 0.95
@@ -144,12 +145,15 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     scratch = Scratch("quality-rules")
     rows = scratch.keep(stats.select("s", "poor", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held"),
                                      *(m.alias(f"m{i}") for i, m in enumerate(_measures(F.col("s")).values()))))
-    cuts = rows.select(*(F.percentile_approx(f"m{i}", [k / CUTS for k in range(CUTS)], 1000) for i in range(len(names)))).first()
-    cuts = [sorted(set(c or [])) for c in cuts]
-    cuts = [[(a + b) / 2 for a, b in zip(c, c[1:])] for c in cuts]
-    binned = rows.select("s", "poor", "held", F.array(*(
-        sum(((F.col(f"m{i}") > c).cast("int") for c in cuts[i]), F.lit(0)) for i in range(len(names)))).alias("bins"))
-    binned = scratch.keep(binned.where(~base_failed(F.col("s"))).coalesce(4))
+    rows = rows.where(~base_failed(F.col("s")))
+    found = {r["poor"]: r for r in rows.groupBy("poor").agg(*(
+        F.percentile_approx(f"m{i}", SHARES, MAX_LABELLED).alias(f"m{i}") for i in range(len(names)))).collect()}
+    if len(found) < 2:
+        return []
+    cuts = [_cuts(found[False][f"m{i}"], found[True][f"m{i}"]) for i in range(len(names))]
+    passed = lambda value, edges: F.size(F.filter(F.array(*map(F.lit, edges)), lambda c: value > c))
+    binned = scratch.keep(rows.select("s", "poor", "held", F.array(*(
+        passed(F.col(f"m{i}"), edges) for i, edges in enumerate(cuts))).alias("bins")).coalesce(4))
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         rule = _grow(binned, names, cuts)
@@ -160,16 +164,25 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     return rules
 
 
+def _cuts(good: list[float], poor: list[float]) -> list[float]:
+    """Thresholds between the values found, and right outside those of all good documents."""
+    values = sorted({*good, *poor})
+    return sorted({(a + b) / 2 for a, b in zip(values, values[1:])} | {nextafter(good[0], -inf), good[-1]})
+
+
 def _grow(rows: DataFrame, names: list[str], cuts: list[list[float]]) -> Rule | None:
-    """The next rule, grown on two thirds of the rows and pruned on the rest."""
+    """The next rule, grown on two thirds of the rows and pruned on the rest. If that one is not precise enough,
+    the single condition that is and covers most."""
     conditions: list[Condition] = []
     held: list[tuple[int, int]] = []
+    precise = lambda p, n: p >= MIN_COVERED and p >= MIN_PRECISION * (p + n)
+    single: tuple[int, Condition] | None = None
     while len(conditions) < MAX_CONDITIONS:
         cells = (rows.select("poor", "held", F.posexplode("bins").alias("measure", "bin"))
                  .groupBy("measure", "bin", "poor", "held").count().collect())
         counts = {(r["measure"], r["bin"], r["poor"], r["held"]): r["count"] for r in cells}
         total = lambda i, lo, hi, poor, part: sum(counts.get((i, b, poor, part), 0) for b in range(lo, hi))
-        bins = CUTS + 1
+        bins = len(cuts[0]) + 1
         poor, good = total(0, 0, bins, True, False), total(0, 0, bins, False, False)
         if not poor or not good:
             break
@@ -181,6 +194,9 @@ def _grow(rows: DataFrame, names: list[str], cuts: list[list[float]]) -> Rule |
                     gain = p * (log2(p / (p + n)) - log2(poor / (poor + good))) if p else 0
                     if gain > 1e-9 and (best is None or gain > best[0]):
                         best = gain, i, above, cut, lo, hi
+                    if not conditions and precise(p, n) and (single is None or p > single[0]) and precise(
+                            total(i, lo, hi, True, True), total(i, lo, hi, False, True)):
+                        single = p, Condition(names[i], above, cut)
         if best is None:
             break
         _, i, above, cut, lo, hi = best
@@ -191,8 +207,9 @@ def _grow(rows: DataFrame, names: list[str], cuts: list[list[float]]) -> Rule |
     if not worth:
         return None
     size = max(worth)[2]
-    p, n = held[size - 1]
-    return Rule(tuple(conditions[:size])) if p >= MIN_COVERED and p >= MIN_PRECISION * (p + n) else None
+    if precise(*held[size - 1]):
+        return Rule(tuple(conditions[:size]))
+    return single and Rule((single[1],))
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:

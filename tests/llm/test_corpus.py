@@ -92,6 +92,14 @@ def test_rules_learn_a_threshold(frame):
     assert {r.doc_id for r in quality_rules.filter_documents(docs, rules).collect()} == {i for i in range(120) if i % 3}
 
 
+def test_rules_learn_rare_kinds(frame):
+    kinds = {0: LONG.replace(" ", " #"), 1: LONG + "\nsame line" * 3}
+    rows = [(i, f"{kinds.get(i % 60, LONG)} {i}") for i in range(2400)]
+    docs = frame(rows, "doc_id long, text string")
+    rules = quality_rules.learn_rules(docs, frame([(i, int(i % 60 > 1)) for i in range(2400)], "doc_id long, quality int"))
+    assert {r.doc_id for r in quality_rules.filter_documents(docs, rules).collect()} == {i for i in range(2400) if i % 60 > 1}
+
+
 def test_language_of_short_and_odd_texts(frame):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog were there", "en"), ("der hund und die katze waren dort", "de")] * 30)]
     filters = language.learn_filters(frame(rows, "doc_id long, text string, lang string"))
