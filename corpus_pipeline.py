@@ -11,6 +11,7 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.sizing import broadcast_if_small
 from ledgerloom.llm import decontaminate, near_duplicates, piece_codec, quality_rules, secret_scan
@@ -23,11 +24,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, and all that are in none.
-    Rows without id stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    repeated = Scratch("repeated").keep(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(repeated), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates, with the smallest id in it, and all rows that are in none.
+    Each row counts by itself, whether or not its id repeats or is null."""
+    scratch = Scratch("repeated")
+    # keys rise with the ids, so that the smallest key of a group has its smallest id
+    rows = scratch.keep(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
+                        .withColumn("row_key", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    repeated = scratch.keep(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key")))
+    return rows.join(broadcast_if_small(repeated), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ledgerloom.llm import (decontaminate, html_text, language, license_scan, near_duplicates, personal_data, piece_codec,
                             quality_model, quality_rules, secret_scan)
 
@@ -37,6 +38,13 @@ def test_cut_regions_lose_no_link(frame):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_one_row_of_each_group_stays(spark, frame):
+    other = " ".join(reversed(LONG.split()))
+    rows = [(7, LONG), (7, LONG), (3, LONG), (7, other), (None, other), (8, None), (8, None)]
+    kept = corpus_pipeline.drop_repeated(spark, frame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, LONG), (7, other), (8, None), (8, None)]))
+
+
 def test_passages_of_items_are_found_and_cut(frame, docs):
     item = " ".join(LONG.split()[10:25])
     benchmark = frame([(1, item), (2, "one"), (3, None), (4, "")], "item_id long, text string")
