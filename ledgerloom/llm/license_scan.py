@@ -3,7 +3,8 @@
 A block of text that mentions licensing is compressed alone and once with each license template as a raw
 dictionary. The more of a block a template explains, the smaller it gets, so the size reductions rank the
 templates. The best ones are then compared word by word: a winner must lack none of the words that tell
-licenses apart (versions, "nc", "not") and hardly any other.
+licenses apart (versions, "nc", "not") and hardly any other. Its words are then cut out and the rest of the
+block is matched again, as a block can hold several notices.
 """
 
 from __future__ import annotations
@@ -19,19 +20,19 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.llm.license_texts import TEMPLATES
 
-CUE = r"(?i)licen[sc]e|copyright|permission|warrant|redistribut"
+CUE = r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain|\bcc0\b"
 #: Sentences or lines without a cue that may stand within a block.
 GAP = 3
-#: Least share of a block's compressed size that a template must save to be compared.
+#: Least share that a template must save to be compared, of its own compressed size or the block's if that is smaller.
 LEAST_REDUCTION = 0.2
 #: Share of a template's words that may be missing or different.
 DIFFERENT = 0.1
 
 _CUE = re.compile(CUE)
-#: Words that continue a block that has begun.
-_GOES_ON = re.compile(CUE + r"|software|liab|cop(?:y|ies)\b|damages|law\b")
+#: Words that continue a block that has begun, and versions cut off by the point of "v."
+_GOES_ON = re.compile(CUE + r"|software|liab|cop(?:y|ies)\b|damages|law\b|^ ?[0-9]+\.[0-9]+(?![0-9.]*[0-9])")
 _SENTENCE = re.compile(r"[^\n.;:!?]*(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*(?:[.;:!?]+|\n|$)")
-_WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.I | re.A)
 _TELLING = re.compile(r"[0-9.]+|nc|nd|sa|by|not|lesser|affero|general|noncommercial|sharealike|noderivatives|mit|apache|gnu|mozilla|bsd")
 
 NOTICES = "array<struct<license:string,start:int,end:int,reduction:double,missing:int,added:int>>"
@@ -61,6 +62,7 @@ class Templates:
         self.names = [name for name, _ in templates]
         self.words = [_WORD.findall(text.lower()) for _, text in templates]
         self.plain = self._compressor(None)
+        self.sizes = [len(self.plain.compress(" ".join(text.lower().split()).encode())) for _, text in templates]
         self.known = [self._compressor(" ".join(text.lower().split())) for _, text in templates]
 
     @staticmethod
@@ -68,33 +70,53 @@ class Templates:
         data = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if text else None
         return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False)
 
-    def match(self, block: str) -> tuple[str, float, int, int] | None:
-        """License, size reduction, and words missing and added, of the best template that is confirmed."""
-        text = " ".join(block.lower().split())
-        data, found = text.encode(), _WORD.findall(text)
+    def match(self, block: str) -> tuple[str, float, int, int, int, int] | None:
+        """License, size reduction, words missing and added, and start and end in `block` of the best template that is confirmed."""
+        data, places = " ".join(block.lower().split()).encode(), list(_WORD.finditer(block))
         alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, k) for k, c in enumerate(self.known)), key=lambda x: (-x[0], x[1]))
+        words = SequenceMatcher(None, [], [m[0].lower() for m in places], autojunk=False)
         best = None
-        for reduction, k in ranked:
-            if reduction < LEAST_REDUCTION:
-                break
-            missing, added = self._differences(self.words[k], found)
+        for k, known in enumerate(self.known):
+            saved = alone - len(known.compress(data))
+            if saved < LEAST_REDUCTION * min(alone, self.sizes[k]):
+                continue
+            missing, added, first, last = self._differences(self.words[k], words)
             if not any(map(_TELLING.fullmatch, missing + added)) and len(missing) + len(added) <= DIFFERENT * len(self.words[k]):
-                better = len(self.words[k]) - len(missing), reduction
+                better = len(self.words[k]) - len(missing), saved / alone
                 if best is None or better > best[0]:
-                    best = better, (self.names[k], reduction, len(missing), len(added))
+                    best = better, (self.names[k], saved / alone, len(missing), len(added), places[first].start(), places[last].end())
         return best and best[1]
 
+    def notices(self, text: str, start: int, end: int) -> list[dict]:
+        """All notices in a block of `text`. A single one takes the whole block as its place, several take their own words."""
+        out, parts = [], [(start, end)]
+        while parts:
+            a, b = parts.pop()
+            found = self.match(text[a:b])
+            if found:
+                name, reduction, missing, added, first, last = found
+                out.append({"license": name, "start": a + first, "end": a + last, "reduction": reduction, "missing": missing, "added": added})
+                parts += [(a, a + first), (a + last, b)]
+        if len(out) == 1:
+            out[0] |= {"start": start, "end": end}
+        return sorted(out, key=lambda x: x["start"])
+
     @staticmethod
-    def _differences(template: list[str], found: list[str]) -> tuple[list[str], list[str]]:
-        """Words of the template that the block lacks, and words that it has between the template's."""
-        same = [m for m in SequenceMatcher(None, template, found, autojunk=False).get_matching_blocks() if m.size]
+    def _differences(template: list[str], words: SequenceMatcher) -> tuple[list[str], list[str], int, int]:
+        """Words of the template that the block lacks, words that it has between the template's, and the first and last place of those."""
+        words.set_seq1(template)
+        same = [m for m in words.get_matching_blocks() if m.size]
         if not same:
-            return template, []
+            return template, [], 0, 0
         kept = {k for m in same for k in range(m.a, m.a + m.size)}
         held = {k for m in same for k in range(m.b, m.b + m.size)}
+        first, last = min(held), max(held)
         return ([w for k, w in enumerate(template) if k not in kept],
-                [w for k, w in enumerate(found[: max(held) + 1]) if k > min(held) and k not in held])
+                [words.b[k] for k in range(first, last) if k not in held], first, last)
+
+
+def _notices(templates: Templates, text: str) -> list[dict]:
+    return [x for a, b in blocks(text) for x in templates.notices(text, a, b)]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -109,14 +131,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
 
-        def notices(text: str) -> list[dict]:
-            found = ((a, b, templates.match(text[a:b])) for a, b in blocks(text))
-            return [{"license": m[0], "start": a, "end": b, "reduction": m[1], "missing": m[2], "added": m[3]} for a, b, m in found if m]
-
         for batch in batches:
             likely = pc.match_substring_regex(batch.column(1), CUE).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([notices(batch.column(1)[i].as_py()) if x else [] for i, x in enumerate(likely)], kind)],
+                [batch.column(0), pa.array([_notices(templates, batch.column(1)[i].as_py()) if x else [] for i, x in enumerate(likely)], kind)],
                 names=["doc_id", "notices"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, notices {NOTICES}")

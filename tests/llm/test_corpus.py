@@ -137,6 +137,15 @@ def test_licenses_differ_by_telling_words():
     assert match("Licensed under the Apache License, Version 1.1.") is None and match("A driving licence is needed.") is None
 
 
+def test_every_license_of_a_text_is_found(frame):
+    talk = "The software comes with documents that tell how copyright works for students. Ask the office for permission to print more copies of them. "
+    texts = ["Code is released under the MIT License. Docs are licensed under CC BY 4.0.", talk * 3 + "Licensed under the MIT License. " + talk * 3,
+             *(text for name, text in license_scan.TEMPLATES if name.startswith(("BSD", "CC0", "Unl", "EPL")))]
+    found = license_scan.find_licenses(frame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[n["license"] for n in r.notices] for r in found] == [["MIT", "CC-BY-4.0"], ["MIT"], *(
+        [name] for name, _ in license_scan.TEMPLATES if name.startswith(("BSD", "CC0", "Unl", "EPL")))]
+
+
 def test_quality_scores_follow_labels(frame):
     rows = [(i, LONG + (" ### $$$" * 30 if i % 2 else ""), None, "s", i) for i in range(80)]
     docs = frame(rows, "doc_id long, text string, lang string, source string, n_chars long")
