@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter for each language, stored bit-sliced.
 
-A slot of the table is a bitmask with one bit for each language. The slots of an n-gram, joined by AND,
+A slot of the table is a bitmask with one bit for each language, in as many 64-bit words as that takes. The slots of an n-gram, joined by AND,
 name every language whose filter contains it, so one lookup serves all languages. A text's language is
 the one whose filter holds most of its n-grams, after each filter's false positives are taken out.
 """
@@ -63,26 +63,29 @@ class Filters:
     @classmethod
     def build(cls, grams: list[tuple[str, int]], languages: list[str], usual: str) -> Filters:
         size = 1 << max(10, int(np.ceil(np.log2(max(len(grams), 1) * SLOTS_PER_GRAM))))
-        out = cls(languages, languages.index(usual), np.zeros(size, dtype=np.uint64))
+        out = cls(languages, languages.index(usual), np.zeros((-(-len(languages) // 64), size), dtype=np.uint64))
+        members: dict[str, list[int]] = {name: [] for name in languages}
+        for name, gram in grams:
+            members[name].append(gram)
         for bit, name in enumerate(languages):
-            own = np.array([g for n, g in grams if n == name], dtype=np.int64).view(np.uint64)
+            own = np.array(members[name], dtype=np.int64).view(np.uint64)
             for slots in out._slots(own):
-                out.table[slots] |= np.uint64(1 << bit)
+                out.table[bit // 64, slots] |= np.uint64(1 << bit % 64)
         return out
 
     def _slots(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         for k in range(LOOKUPS):
-            yield (grams >> np.uint64(20 * k)) & np.uint64(len(self.table) - 1)
+            yield (grams >> np.uint64(20 * k)) & np.uint64(self.table.shape[1] - 1)
 
     def false_positives(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram it never saw."""
-        return np.array([float(np.mean((self.table >> np.uint64(b)) & np.uint64(1))) ** LOOKUPS for b in range(len(self.languages))])
+        return np.array([float(np.mean((self.table[b // 64] >> np.uint64(b % 64)) & np.uint64(1))) ** LOOKUPS for b in range(len(self.languages))])
 
     def lookup(self, grams: np.ndarray) -> np.ndarray:
-        """The languages of each n-gram, as bitmasks."""
-        out = np.full(len(grams), np.uint64(2**64 - 1))
+        """The languages of each n-gram, as bitmasks: a row for every 64 languages."""
+        out = np.full((len(self.table), len(grams)), np.uint64(2**64 - 1))
         for slots in self._slots(grams):
-            out &= self.table[slots]
+            out &= self.table[:, slots]
         return out
 
     def decide(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +94,7 @@ class Filters:
         masks, texts = self.lookup(grams), len(bounds) - 1
         total = np.bincount(text, minlength=texts)
         wrong = self.false_positives()
-        found = np.array([np.bincount(text, (masks >> np.uint64(b)) & np.uint64(1), minlength=texts) for b in range(len(self.languages))])
+        found = np.array([np.bincount(text, (masks[b // 64] >> np.uint64(b % 64)) & np.uint64(1), minlength=texts) for b in range(len(self.languages))])
         found = np.maximum((found - total * wrong[:, None]) / (1 - wrong[:, None]), 0)
         best, evidence = found.argmax(axis=0), found.sum(axis=0)
         best[evidence == 0] = self.usual
@@ -101,11 +104,10 @@ class Filters:
 def learn_filters(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Filters | None:
     """Filters from `labelled` (doc_id, text, lang); None if no row has a text and a language.
 
-    About `texts_per_language` texts of each language are read, chosen by id hash; at most 64 languages
-    fit, the most frequent ones.
+    About `texts_per_language` texts of each language are read, chosen by id hash.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()}
+    known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not known:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in known.items() for x in (lang, min(1.0, texts_per_language / n))))

@@ -115,6 +115,14 @@ def test_language_of_short_and_odd_texts(frame):
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_more_languages_than_bits_of_a_word(frame):
+    texts = {f"l{a}{b}": " ".join(f"{a}{b}{c}{b}{a}" for c in "klmnop") for a in "abcdefghi" for b in "qrstuvwxy"}
+    docs = frame([(i, text, lang) for i, (lang, text) in enumerate(list(texts.items()) * 3)], "doc_id long, text string, lang string")
+    filters = language.learn_filters(docs)
+    found = language.identify(docs.select("doc_id", "text"), filters).join(docs, "doc_id").collect()
+    assert len(found) == 243 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_page_text_leaves_out_boilerplate():
     page = ("<nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>T&eacute;st</h1><p>A paragraph\n of some "
             "length, with words.</p><p>Short.</p></article><div id='comments'><p>Nice article, I liked reading it.</p></div><footer>c</footer>")
