@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (decontaminate, html_text, language, license_scan, near_duplicates, personal_data, piece_codec, quality_model,
-                            quality_rules, secret_scan)
+                            quality_rules, secret_scan, sharding)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document is in."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document and its place there. Shards have equal row counts and keep copies together."""
+    found = sharding.document_shards(table(spark, root, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
