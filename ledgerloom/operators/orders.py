@@ -23,7 +23,8 @@ WEBHOOK_RANK, PULL_RANK = 0, 1
 
 ORDER_COLUMNS = ("store_id", "order_id", "platform_order_id", "created_at", "updated_at",
                  "cancelled_at", "total_minor", "currency")
-ORDER_VERSION_COLUMNS = ORDER_COLUMNS + ("source_rank", "version_id")
+#: ``by_webhook`` tells whether any webhook built the row; pulls alone leave it false.
+ORDER_VERSION_COLUMNS = ORDER_COLUMNS + ("source_rank", "version_id", "by_webhook")
 
 
 def order_versions_from_events(shop_events: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def order_versions_from_events(shop_events: DataFrame) -> DataFrame:
     return ev.select(
         "store_id", "order_id", "platform_order_id", "created_at",
         F.col("event_ts").alias("updated_at"), "cancelled_at", "total_minor", "currency",
-        F.lit(WEBHOOK_RANK).alias("source_rank"), F.col("delivery_id").alias("version_id"))
+        F.lit(WEBHOOK_RANK).alias("source_rank"), F.col("delivery_id").alias("version_id"),
+        F.lit(True).alias("by_webhook"))
 
 
 def order_versions_from_pulls(pulls: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def order_versions_from_pulls(pulls: DataFrame) -> DataFrame:
     return pulls.select(
         "store_id", "order_id", "platform_order_id", "created_at", "updated_at",
         "cancelled_at", "total_minor", "currency",
-        F.lit(PULL_RANK).alias("source_rank"), F.col("pull_id").alias("version_id"))
+        F.lit(PULL_RANK).alias("source_rank"), F.col("pull_id").alias("version_id"),
+        F.lit(False).alias("by_webhook"))
 
 
 def fold_orders(versions: DataFrame) -> DataFrame:
@@ -56,13 +59,14 @@ def fold_orders(versions: DataFrame) -> DataFrame:
     return (versions.groupBy("store_id", "order_id")
             .agg(win.alias("w"), F.min("created_at").alias("created_at"),
                  F.min("cancelled_at").alias("cancelled_at"),
-                 F.max("platform_order_id").alias("platform_order_id"))
+                 F.max("platform_order_id").alias("platform_order_id"),
+                 F.bool_or("by_webhook").alias("by_webhook"))
             .select("store_id", "order_id", "platform_order_id", "created_at",
                     F.col("w.updated_at").alias("updated_at"), "cancelled_at",
                     F.col("w.total_minor").alias("total_minor"),
                     F.col("w.currency").alias("currency"),
                     F.col("w.source_rank").alias("source_rank"),
-                    F.col("w.version_id").alias("version_id")))
+                    F.col("w.version_id").alias("version_id"), "by_webhook"))
 
 
 def current_orders(shop_events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerloom.operators.webhooks import PAYMENT_ATTEMPT_TOPICS, accepted
 
 PAYMENT_COLUMNS = ("store_id", "payment_id", "order_id", "status", "amount_minor",
                    "fee_minor", "method", "event_ts")
-PAYMENT_VERSION_COLUMNS = PAYMENT_COLUMNS + ("source_rank", "version_id")
+PAYMENT_VERSION_COLUMNS = PAYMENT_COLUMNS + ("source_rank", "version_id", "by_webhook")
 
 
 def payment_versions_from_events(payment_events: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def payment_versions_from_events(payment_events: DataFrame) -> DataFrame:
     return ev.select("store_id", "payment_id", "order_id", status.alias("status"),
                      "amount_minor", "fee_minor", "method", "event_ts",
                      F.lit(WEBHOOK_RANK).alias("source_rank"),
-                     F.col("delivery_id").alias("version_id"))
+                     F.col("delivery_id").alias("version_id"), F.lit(True).alias("by_webhook"))
 
 
 def payment_versions_from_pulls(pulls: DataFrame) -> DataFrame:
@@ -34,17 +34,17 @@ def payment_versions_from_pulls(pulls: DataFrame) -> DataFrame:
             .select("store_id", "payment_id", "order_id", "status", "amount_minor",
                     "fee_minor", "method", F.col("created_at").alias("event_ts"),
                     F.lit(PULL_RANK).alias("source_rank"),
-                    F.col("pull_id").alias("version_id")))
+                    F.col("pull_id").alias("version_id"), F.lit(False).alias("by_webhook")))
 
 
 def fold_payments(versions: DataFrame) -> DataFrame:
     """One row per (store_id, payment_id) under the capture-beats-failure rule."""
     key = F.struct((F.col("status") == "captured").alias("c"), "event_ts", "source_rank",
                    "version_id")
-    win = F.max_by(F.struct(*[c for c in PAYMENT_VERSION_COLUMNS[2:]]), key)
-    return (versions.groupBy("store_id", "payment_id").agg(win.alias("w"))
-            .select("store_id", "payment_id",
-                    *[F.col(f"w.{c}").alias(c) for c in PAYMENT_VERSION_COLUMNS[2:]]))
+    chosen = PAYMENT_VERSION_COLUMNS[2:-1]
+    return (versions.groupBy("store_id", "payment_id")
+            .agg(F.max_by(F.struct(*chosen), key).alias("w"), F.bool_or("by_webhook").alias("by_webhook"))
+            .select("store_id", "payment_id", *[F.col(f"w.{c}").alias(c) for c in chosen], "by_webhook"))
 
 
 def current_payments(payment_events: DataFrame) -> DataFrame:

@@ -107,6 +107,43 @@ def sync_tracking(shipments: DataFrame, scans: DataFrame) -> DataFrame:
         "delivered_at", "freight_minor", "shipped_at")
 
 
+#: What the couriers' extracts and the scans say about a shipment, side by side. Either may come first.
+TRACKED_COLUMNS = SHIPMENT_KEY + ("order_id", "status", "updated_at", "freight_minor", "shipped_at",
+                                  "scan_status", "scan_ts", "delivered_at")
+TRACKING_COLUMNS = SHIPMENT_KEY + ("order_id", "status", "updated_at", "delivered_at", "freight_minor", "shipped_at")
+
+
+def tracking_states(feed_rows: DataFrame, scans: DataFrame) -> DataFrame:
+    """Normalized feed rows (or synced shipments) and raw scans as rows of one table; see ``fold_tracking``."""
+    scanned = normalize_scans(scans).select(
+        *SHIPMENT_KEY, F.col("status").alias("scan_status"), "scan_ts",
+        F.when(F.col("status") == "delivered", F.col("scan_ts")).alias("delivered_at"))
+    return feed_rows.select(*SHIPMENT_KEY, "order_id", "status", "updated_at", "freight_minor", "shipped_at").unionByName(
+        scanned, allowMissingColumns=True).select(*TRACKED_COLUMNS)
+
+
+def fold_tracking(states: DataFrame) -> DataFrame:
+    """One row per AWB from any mix of states or folded rows."""
+    fed = F.when(F.col("status").isNotNull(), _win_key(F.col("status"), F.col("updated_at"), F.col("freight_minor")))
+    scanned = F.when(F.col("scan_status").isNotNull(), _win_key(F.col("scan_status"), F.col("scan_ts")))
+    return (states.groupBy(*SHIPMENT_KEY)
+            .agg(F.max_by(F.struct("status", "updated_at", "freight_minor"), fed).alias("f"),
+                 F.max_by(F.struct("scan_status", "scan_ts"), scanned).alias("s"), F.max("order_id").alias("order_id"),
+                 F.min("shipped_at").alias("shipped_at"), F.min("delivered_at").alias("delivered_at"))
+            .select(*SHIPMENT_KEY, "order_id", "f.status", "f.updated_at", "f.freight_minor", "shipped_at",
+                    "s.scan_status", "s.scan_ts", "delivered_at"))
+
+
+def tracked(folded: DataFrame) -> DataFrame:
+    """The shipments of folded states. Scans without a shipment wait until it appears."""
+    scan_wins = F.coalesce(_win_key(F.col("scan_status"), F.col("scan_ts")) > _win_key(F.col("status"), F.col("updated_at")), F.lit(False))
+    scan_wins = F.col("scan_status").isNotNull() & scan_wins
+    return folded.where(F.col("status").isNotNull()).select(
+        *SHIPMENT_KEY, "order_id", F.when(scan_wins, F.col("scan_status")).otherwise(F.col("status")).alias("status"),
+        F.when(scan_wins, F.col("scan_ts")).otherwise(F.col("updated_at")).alias("updated_at"),
+        "delivered_at", "freight_minor", "shipped_at")
+
+
 def shipping_metrics(shipments: DataFrame) -> DataFrame:
     """Per store and courier, plus a store subtotal row with a null courier."""
     delivered = F.col("status") == "delivered"

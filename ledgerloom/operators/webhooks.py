@@ -35,7 +35,7 @@ PAYMENT_TOPICS = PAYMENT_ENTITY_TOPICS + ("refund.created", "settlement.processe
 REJECT_REASONS = ("bad_signature", "unknown_topic", "malformed_json", "missing_key")
 
 _S = T.StringType()
-_CORRUPT = "_corrupt"
+_END = "_end"
 
 
 def _strings(*names: str) -> list[T.StructField]:
@@ -47,7 +47,7 @@ def _strings(*names: str) -> list[T.StructField]:
 SHOP_BODY = T.StructType(_strings(
     "order_id", "platform_order_id", "created_at", "updated_at", "cancelled_at",
     "total_minor", "currency", "fulfillment_id", "status", "tracking_company",
-    "tracking_number", _CORRUPT))
+    "tracking_number", _END))
 PAYMENT_BODY = T.StructType(_strings("event", "created_at") + [
     T.StructField("payment", T.StructType(_strings(
         "id", "order_id", "amount", "fee", "currency", "status", "method")), True),
@@ -55,9 +55,9 @@ PAYMENT_BODY = T.StructType(_strings("event", "created_at") + [
         "id", "payment_id", "order_id", "amount", "currency")), True),
     T.StructField("settlement", T.StructType(_strings(
         "id", "amount", "fees", "capture_date", "utr")), True),
-    T.StructField(_CORRUPT, _S, True),
+    T.StructField(_END, _S, True),
 ])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # --------------------------------------------------------------------------
@@ -119,10 +119,17 @@ def dedupe_deliveries(verified: DataFrame) -> DataFrame:
 # Decoding
 
 
+def _parse(body: Column, schema: T.StructType) -> Column:
+    """The body as the first element of an array, before an end mark. Text after the object would make more
+    elements or hide the mark, so only a complete object gives exactly these two."""
+    size = F.length(body).cast("string")
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":"'), size, F.lit('"}]')), T.ArrayType(schema), _JSON_OPTIONS)
+
+
 def _malformed(body: Column, parsed: Column) -> Column:
     """True unless the body is one complete JSON object."""
-    return (parsed.isNull() | parsed[_CORRUPT].isNotNull()
-            | ~body.rlike(r"^\s*\{") | ~body.rlike(r"\}\s*$"))
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[_END] == F.length(body).cast("string"))
+    return ~F.coalesce(whole, F.lit(False))
 
 
 def _ts_text(c: Column) -> Column:
@@ -178,8 +185,8 @@ def decode_shop_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> Data
     """
     extra = keep
     d = deduped.where(F.col("source") == "shop")
-    d = d.withColumn("_j", F.from_json("body", SHOP_BODY, _JSON_OPTIONS))
-    j = F.col("_j")
+    d = d.withColumn("_j", _parse(F.col("body"), SHOP_BODY))
+    j = F.get("_j", F.lit(0))
     topic = F.col("topic")
     is_order = topic.isin(*SHOP_ORDER_TOPICS)
     is_ful = topic.isin(*SHOP_FULFILLMENT_TOPICS)
@@ -192,7 +199,7 @@ def decode_shop_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> Data
     missing = (F.col("_order_id").isNull() | F.col("_event_ts").isNull()
                | (is_ful & F.col("_fulfillment_id").isNull()))
     reason = _reason(F.col("signature_ok"), topic.isin(*SHOP_TOPICS),
-                     _malformed(F.col("body"), j), missing)
+                     _malformed(F.col("body"), F.col("_j")), missing)
     typed = typed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 
@@ -219,8 +226,8 @@ def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> D
     """Typed payment gateway events, one row per kept payment delivery."""
     extra = keep
     d = deduped.where(F.col("source") == "payment")
-    d = d.withColumn("_j", F.from_json("body", PAYMENT_BODY, _JSON_OPTIONS))
-    j = F.col("_j")
+    d = d.withColumn("_j", _parse(F.col("body"), PAYMENT_BODY))
+    j = F.get("_j", F.lit(0))
     p, r, s = j["payment"], j["refund"], j["settlement"]
     topic = F.col("topic")
     is_pay = topic.isin(*PAYMENT_ENTITY_TOPICS)
@@ -240,7 +247,7 @@ def decode_payment_webhooks(deduped: DataFrame, keep: tuple[str, ...] = ()) -> D
                | (is_ref & F.col("_refund_id").isNull())
                | (is_set & (F.col("_settlement_id").isNull() | F.col("_capture_date").isNull())))
     reason = _reason(F.col("signature_ok"), topic.isin(*PAYMENT_TOPICS),
-                     _malformed(F.col("body"), j), missing)
+                     _malformed(F.col("body"), F.col("_j")), missing)
     typed = typed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 

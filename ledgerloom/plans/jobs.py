@@ -1,17 +1,12 @@
 """Jobs that write the clean tables.
 
-Each job reads landed tables from ``root`` and writes under ``out`` (a folder
-every executor can reach).  Upserts fold the table's current rows, streamed ones
-included, together with the new input and write the next snapshot, so
-
-* the folder being read is never overwritten,
-* rerunning a job with the same input writes an identical snapshot (the
-  folds are idempotent), and
-* a failed run leaves no committed snapshot behind.
-
-Written tables keep their version columns (``source_rank``, ``version_id``,
-``is_new``...) so later upserts can fold them again; readers select the
-public columns.
+Each job reads landed tables from ``root`` and adds to the tables under ``out`` (a folder every executor can
+reach).  Tables take versions and fold them when they are read, so
+
+* a small input writes a small file; batches are merged now and then,
+* nothing that is being read is overwritten,
+* rerunning a job with the same input changes no current row, and
+* a failed run leaves nothing that readers see.
 """
 
 from __future__ import annotations
@@ -22,22 +17,24 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import ads, health, orders, payments, reconcile, shipping, webhooks
 from ledgerloom.plans.ledger import AS_OF, NEW_AWB_SINCE, Ledger
 from ledgerloom.session import scratch_dir
-from ledgerloom.sources.snapshots import materialize, next_batch, stored_rows, write_snapshot
+from ledgerloom.sources.kept import read_table, stored, upsert
+from ledgerloom.sources.snapshots import StoredTable, materialize
 from ledgerloom.sources.tables import Tables
 
-BY_STORE = ("store_id",)
+REJECT_COLUMNS = ("store_id", "delivery_id", "topic", "received_at", "reject_reason")
 
 
-def _upsert(spark: SparkSession, table_dir: str, incoming: DataFrame, fold) -> DataFrame:
-    kept, below = stored_rows(spark, table_dir)
-    rows = incoming if kept is None else kept.select(*incoming.columns).unionByName(incoming)
-    folded = fold(rows)
-    return _reread(spark, folded, write_snapshot(folded, table_dir, BY_STORE, below))
+def _upsert(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Add rows to a kept table and return its current rows."""
+    upsert(rows, out, name)
+    return read_table(rows.sparkSession, out, name)
 
 
-def _reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Read a written snapshot back with the exact schema it was written with."""
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+def _write(rows: DataFrame, out: str, name: str, partition: str = "store_id") -> DataFrame:
+    """Make ``rows`` the whole content of a report table and read it back."""
+    table = StoredTable(rows.sparkSession, f"{out}/{name}", rows.schema, partition)
+    table.replace(rows)
+    return table.rows()
 
 
 # -- webhook ingest -------------------------------------------------------------
@@ -50,57 +47,40 @@ def shop_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     table is derived from that copy.  Returns the orders table as written
     (public columns).
     """
-    below = next_batch(spark, f"{out}/shop_rejects")
     shop = materialize(Ledger(spark, root).shop_events, "shop-events")
-    rejects = shop.where(F.col("reject_reason").isNotNull()).select(
-        "store_id", "delivery_id", "topic", "received_at", "reject_reason")
-    write_snapshot(rejects, f"{out}/shop_rejects", BY_STORE, below)
-    _upsert(spark, f"{out}/fulfillments", orders.fulfillment_versions(shop), orders.fold_fulfillments)
-    got = _upsert(spark, f"{out}/orders", orders.order_versions_from_events(shop), orders.fold_orders)
-    return got.select(*orders.ORDER_COLUMNS)
+    stored(spark, out, "shop_rejects").replace(shop.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS))
+    upsert(orders.fulfillment_versions(shop), out, "fulfillments")
+    return _upsert(orders.order_versions_from_events(shop), out, "orders").select(*orders.ORDER_COLUMNS)
 
 
 def payment_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Landed payment deliveries -> rejects, refunds, settlements, paid marks, payments."""
-    below = next_batch(spark, f"{out}/payment_rejects")
     ev = materialize(Ledger(spark, root).payment_events, "payment-events")
-    rejects = ev.where(F.col("reject_reason").isNotNull()).select(
-        "store_id", "delivery_id", "topic", "received_at", "reject_reason")
-    write_snapshot(rejects, f"{out}/payment_rejects", BY_STORE, below)
-    _upsert(spark, f"{out}/refunds", payments.refund_versions(ev), payments.fold_refunds)
-    _upsert(spark, f"{out}/settlements", payments.settlement_versions(ev), payments.fold_settlements)
-    paid = (webhooks.accepted(ev, "order.paid").groupBy("store_id", "order_id")
-            .agg(F.min("event_ts").alias("paid_at")))
-    _upsert(spark, f"{out}/paid_marks", paid,
-            lambda r: r.groupBy("store_id", "order_id").agg(F.min("paid_at").alias("paid_at")))
-    got = _upsert(spark, f"{out}/payments", payments.payment_versions_from_events(ev),
-                  payments.fold_payments)
-    return got.select(*payments.PAYMENT_COLUMNS)
+    stored(spark, out, "payment_rejects").replace(ev.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS))
+    upsert(payments.refund_versions(ev), out, "refunds")
+    upsert(payments.settlement_versions(ev), out, "settlements")
+    upsert(webhooks.accepted(ev, "order.paid").select("store_id", "order_id", F.col("event_ts").alias("paid_at")), out, "paid_marks")
+    return _upsert(payments.payment_versions_from_events(ev), out, "payments").select(*payments.PAYMENT_COLUMNS)
 
 
 # -- pulls ----------------------------------------------------------------------
 
 def order_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Upsert pulled order snapshots into the orders table under ``out``."""
-    pulled = orders.order_versions_from_pulls(Tables(spark, root).order_pulls)
-    return _upsert(spark, f"{out}/orders", pulled, orders.fold_orders)
+    return _upsert(orders.order_versions_from_pulls(Tables(spark, root).order_pulls), out, "orders")
 
 
 def payment_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
-    pulled = payments.payment_versions_from_pulls(Tables(spark, root).payment_pulls)
-    return _upsert(spark, f"{out}/payments", pulled, payments.fold_payments)
+    return _upsert(payments.payment_versions_from_pulls(Tables(spark, root).payment_pulls), out, "payments")
 
 
 def order_id_backfill(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write orders with filled platform ids; returns (key, id, status)."""
-    current = orders.fold_orders(stored_rows(spark, f"{out}/orders")[0])
-    filled = orders.backfill_order_ids(current, Tables(spark, root).order_id_map)
-    return _reread(spark, filled, write_snapshot(filled, f"{out}/orders_backfilled", BY_STORE))
+    return _write(orders.backfill_order_ids(read_table(spark, out, "orders"), Tables(spark, root).order_id_map), out, "orders_backfilled")
 
 
 def ad_spend_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
-    return _upsert(spark, f"{out}/ad_spend", Tables(spark, root).ad_pulls.select(*ads.AD_SPEND_COLUMNS),
-                   ads.sync_ad_spend)
+    return _upsert(Tables(spark, root).ad_pulls.select(*ads.AD_SPEND_COLUMNS), out, "ad_spend")
 
 
 def shipment_sync(spark: SparkSession, root: str, out: str, couriers=("velocity", "itl"),
@@ -116,15 +96,13 @@ def shipment_sync(spark: SparkSession, root: str, out: str, couriers=("velocity"
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.withColumn("is_new", F.col("updated_at") >= F.lit(new_since).cast("timestamp"))
-    return _upsert(spark, f"{out}/shipments", rows.select(*shipping.FEED_COLUMNS, "is_new"),
-                   lambda r: shipping.sync_shipments(r, new_since))
+    return _upsert(rows.select(*shipping.FEED_COLUMNS, "is_new"), out, "shipments")
 
 
 def tracking_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Apply tracking scans to the current shipments table; writes a tracked copy."""
-    current, _ = stored_rows(spark, f"{out}/shipments")
-    tracked = shipping.sync_tracking(current, Tables(spark, root).tracking_scans)
-    return _reread(spark, tracked, write_snapshot(tracked, f"{out}/shipments_tracked", BY_STORE))
+    """Add the current shipments and the tracking scans to the table of tracked shipments."""
+    states = shipping.tracking_states(read_table(spark, out, "shipments"), Tables(spark, root).tracking_scans)
+    return shipping.tracked(_upsert(states, out, "shipments_tracked"))
 
 
 # -- reconciliation and health ----------------------------------------------------
@@ -132,14 +110,14 @@ def tracking_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
 def order_payment_reconciliation(spark: SparkSession, root: str, out: str) -> DataFrame:
     lg = Ledger(spark, root)
     rec = reconcile.reconcile_orders(lg.orders, lg.payments_with_refunds)
-    return _reread(spark, rec, write_snapshot(rec, f"{out}/order_reconciliation", BY_STORE))
+    return _write(rec, out, "order_reconciliation")
 
 
 def integration_watchdog(spark: SparkSession, root: str, out: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, root)
     snap = health.pipeline_health(t.integration_runs, t.integration_catalog, as_of)
     snap = snap.withColumn("as_of", F.lit(as_of).cast("timestamp"))
-    return _reread(spark, snap, write_snapshot(snap, f"{out}/pipeline_health")).drop("as_of")
+    return _write(snap, out, "pipeline_health").drop("as_of")
 
 
 # -- (spark, root) entry points that write into a fresh folder --------------------
@@ -196,9 +174,7 @@ def itl_shipment_sync(spark: SparkSession, root: str) -> DataFrame:
 def tracking_sync_job(spark: SparkSession, root: str) -> DataFrame:
     out = _fresh(spark, "tracking")
     shipment_sync(spark, root, out)
-    return tracking_sync(spark, root, out).select(
-        "store_id", "shipping_partner", "awb", "order_id", "status", "updated_at", "delivered_at",
-        "freight_minor", "shipped_at")
+    return tracking_sync(spark, root, out).select(*shipping.TRACKING_COLUMNS)
 
 
 def order_payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

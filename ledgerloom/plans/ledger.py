@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
-from ledgerloom.sources.snapshots import stored_rows
+from ledgerloom.sources.kept import read_table, stored
 from ledgerloom.sources.tables import Tables, spread
-from ledgerloom.streaming.ingest import read_table
 
 # Parameters of the standard reports, as UTC instants or dates.
 AS_OF = "2026-01-01T00:00:00Z"
@@ -48,12 +47,9 @@ class Ledger:
 
     def _maintained(self, name: str) -> DataFrame:
         """Current rows of a table that jobs or streams keep."""
-        if name in ("ad_spend", "shipments_tracked"):
-            rows, _ = stored_rows(self.spark, f"{self.tables}/{name}")
-            if rows is None:
-                raise FileNotFoundError(f"{self.tables}/{name} has no committed rows")
-        else:
-            rows = read_table(self.spark, self.tables, name)
+        if not stored(self.spark, self.tables, name).exists():
+            raise FileNotFoundError(f"{self.tables}/{name} has no committed rows")
+        rows = read_table(self.spark, self.tables, name)
         return rows if self.store_id is None else rows.where(F.col("store_id") == self.store_id)
 
     # -- webhook intake ---------------------------------------------------
@@ -93,6 +89,8 @@ class Ledger:
 
     @cached_property
     def fulfillments(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("fulfillments")
         return orders.current_fulfillments(self.shop_events)
 
     @cached_property
@@ -123,6 +121,8 @@ class Ledger:
 
     @cached_property
     def settlements(self) -> DataFrame:
+        if self.tables:
+            return self._maintained("settlements")
         return payments.current_settlements(self.payment_events)
 
     # -- ads --------------------------------------------------------------
@@ -148,7 +148,7 @@ class Ledger:
     @cached_property
     def tracked_shipments(self) -> DataFrame:
         if self.tables:
-            return self._maintained("shipments_tracked")
+            return shipping.tracked(self._maintained("shipments_tracked"))
         return shipping.sync_tracking(self.shipments, self.t.tracking_scans)
 
     # -- finance ----------------------------------------------------------

@@ -1,107 +1,121 @@
 """Versioned Parquet tables without a table format.
 
-No transactional table format is assumed, so upserts never overwrite the
-folder they read.  A table is a folder of numbered children:
-
-* ``batch=000000012/`` - the folded rows of one streaming micro-batch;
-* ``snapshot=000007-000000013/`` - the seventh full copy, which holds every
-  batch numbered below 13.
-
-The current rows are those of the latest snapshot and of the batches it does not
-hold, so streams, syncs and compaction can all write the same table.  One
-stream and one sync may write a table at a time.
-
-A child counts only once Spark's job commit has written its ``_SUCCESS``
-marker, so a half-written child from a failed job is never read.  Writing a
-batch child again with the same id overwrites it, which makes a retried
-micro-batch leave the table unchanged.  Folder listing goes through the
-Hadoop file system of the path, so the same code works on HDFS, object stores
-and local disks.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-SNAPSHOT, BATCH = "snapshot", "batch"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def complete_children(spark: SparkSession, table_dir: str, kind: str) -> list[tuple[int, str]]:
-    """(number, path) of the committed ``kind=N`` children, ascending."""
-    fs, p, jvm = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(kind + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append((int(name.split("=", 1)[1].split("-")[0]), st.getPath().toString()))
-    return sorted(out)
+A table is a folder of committed children, and nothing in it is ever overwritten while it is read:
 
+* ``batch=<writer>/`` - rows that one run or micro-batch added. A writer that tries again replaces only its own folder;
+* ``snapshot=000007-<id>/`` - the seventh merged copy, partitioned, with a list of the batches it holds.
 
-def next_batch(spark: SparkSession, table_dir: str) -> int:
-    """The number after the last committed micro-batch; 0 if there is none."""
-    done = complete_children(spark, table_dir, BATCH)
-    return done[-1][0] + 1 if done else 0
+The stored rows are those of the latest snapshot and of all batches it does not hold. They are versions:
+the table's fold, which is idempotent and free of order, makes the current rows of them. Writers need no
+common numbering, so streams with any checkpoint, syncs and merges can write the same table at the same time.
 
+A child counts only once Spark's job commit has written its ``_SUCCESS`` marker. Folders are listed through the
+Hadoop file system of the path, so the same code works on HDFS, object stores and local disks.
+"""
 
-def write_snapshot(df: DataFrame, table_dir: str, order_by: tuple[str, ...] = (), below: int = 0) -> str:
-    """Write ``df`` as the next snapshot of the table and return its path.
-
-    It replaces the batches numbered under ``below``.  Rows are gathered by
-    ``order_by``, so a filter on it skips files and row groups; a large key
-    is split over several files.
-    """
-    done = complete_children(df.sparkSession, table_dir, SNAPSHOT)
-    n = done[-1][0] + 1 if done else 1
-    path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={n:06d}-{below:09d}"
-    if order_by:
-        df = df.hint("rebalance", *order_by).sortWithinPartitions(*order_by)
-    df.write.mode("overwrite").parquet(path)
-    return path
+from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 
-def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType | None = None,
-                before: int | None = None) -> tuple[DataFrame | None, int]:
-    """Rows of the latest snapshot and the batches after it, and the number below
-    which they hold every batch.  The caller folds them.  The frame is None if
-    nothing is committed.  With ``before``, only what batches under that number wrote.
-    """
-    paths, below = [], 0
-    for _, path in complete_children(spark, table_dir, SNAPSHOT):
-        held = int(path.rstrip("/").rsplit("-", 1)[1])
-        if before is None or held <= before:
-            paths, below = [path], held
-    newer = [(n, path) for n, path in complete_children(spark, table_dir, BATCH)
-             if n >= below and (before is None or n < before)]
-    paths += [path for _, path in newer]
-    if not paths:
-        return None, below
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*paths), newer[-1][0] + 1 if newer else below
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
-    """Write one micro-batch's folded rows; a retry with the same id overwrites."""
-    path = f"{table_dir.rstrip('/')}/{BATCH}={batch_id:09d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Union of all committed micro-batch children (empty frame if none)."""
-    paths = [p for _, p in complete_children(spark, table_dir, BATCH)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+from ledgerloom.session import scratch_dir
+
+#: Batches that a table gathers before they are merged into a snapshot.
+MERGE_AFTER = 24
+
+
+class StoredTable:
+    """One table: its folder, the schema of its stored rows, and the column its snapshots are partitioned by."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str, partition: str = "store_id") -> None:
+        self.spark, self.folder, self.partition = spark, folder.rstrip("/"), partition
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}" if name else self.folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _committed(self, kind: str) -> list[str]:
+        fs, path = self._path("")
+        names = [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(x for x in names if x.startswith(f"{kind}=") and fs.exists(self._path(f"{x}/_SUCCESS")[1]))
+
+    def _held(self, snapshot: str) -> set[str]:
+        fs, path = self._path(f"_held-{snapshot}")
+        stream = fs.open(path)
+        try:
+            return set(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split())
+        finally:
+            stream.close()
+
+    def _parts(self) -> tuple[str | None, list[str]]:
+        """The latest snapshot, and the batches it does not hold."""
+        batches, snapshots = self._committed("batch"), self._committed("snapshot")
+        if not snapshots:
+            return None, batches
+        held = self._held(snapshots[-1])
+        return snapshots[-1], [x for x in batches if x not in held]
+
+    def exists(self) -> bool:
+        return self._parts() != (None, [])
+
+    def rows(self, without: str | None = None) -> DataFrame:
+        """All stored rows, but for those that the writer ``without`` added since the last merge."""
+        return self._read(*self._parts(), without)
+
+    def batch(self, writer: str) -> DataFrame:
+        """The rows that one writer added."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch={writer}")
+
+    def _read(self, snapshot: str | None, batches: list[str], without: str | None = None) -> DataFrame:
+        reader, found = self.spark.read.schema(self.schema), []
+        if snapshot:
+            found.append(reader.parquet(f"{self.folder}/{snapshot}").select(*self.schema.names))
+        paths = [f"{self.folder}/{x}" for x in batches if x != f"batch={without}"]
+        if paths:
+            found.append(reader.parquet(*paths))
+        if not found:
+            return self.spark.createDataFrame([], self.schema)
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+    def append(self, rows: DataFrame, writer: str | None = None) -> None:
+        """Add rows. A writer that gives the same name again replaces what it added."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.folder}/batch={writer or uuid.uuid4().hex}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        self._snapshot(rows, self._committed("batch"))
+
+    def merge(self, fold: Callable[[DataFrame], DataFrame], without: str | None = None) -> None:
+        """Fold all stored rows into the next snapshot, but for those of the writer ``without``."""
+        snapshot, batches = self._parts()
+        batches = [x for x in batches if x != f"batch={without}"]
+        self._snapshot(fold(self._read(snapshot, batches)), [*(self._held(snapshot) if snapshot else ()), *batches])
+
+    def upsert(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], writer: str | None = None) -> None:
+        """Add folded rows. The first ones of a table are a snapshot, and so is what `MERGE_AFTER` batches add up to.
+        A named writer may try again, so its own batch stays apart until it writes the next one."""
+        snapshot, batches = self._parts()
+        if snapshot is None and not batches and writer is None:
+            self._snapshot(fold(rows), [])
+            return
+        if len(batches) >= MERGE_AFTER:
+            self.merge(fold, writer)
+        self.append(fold(rows), writer)
+
+    def _snapshot(self, rows: DataFrame, held: list[str]) -> None:
+        done = self._committed("snapshot")
+        number = int(done[-1].split("=")[1].split("-")[0]) + 1 if done else 1
+        name = f"snapshot={number:06d}-{uuid.uuid4().hex[:12]}"
+        fs, path = self._path(f"_held-{name}")
+        stream = fs.create(path)
+        stream.write(bytearray("\n".join(held).encode()))
+        stream.close()
+        # rebalance splits a large store over several files and gathers small ones
+        rows.select(*self.schema.names).hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(f"{self.folder}/{name}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -113,8 +127,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     checkpoint this computes the input once, and unlike a cache it survives
     the loss of the executors that computed it.
     """
-    from ledgerloom.session import scratch_dir
-
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)

@@ -1,21 +1,16 @@
 """Streaming intake of landed webhook deliveries and tracking scans.
 
-Deliveries land as Parquet files in a folder; a file stream source with an
-explicit schema reads them and ``foreachBatch`` runs the batch operators on
-each micro-batch:
-
-    verify -> first copy -> decode -> fold -> write ``batch=N`` of each table
-
-The decoded events of a micro-batch are persisted while its tables are
-written, so each batch is verified and decoded once.  Every table is stored
-as the folded rows of each micro-batch.  The folds are
-associative and idempotent, so the current table is the fold of all stored
-batches, and it equals the batch job over the whole input whatever the
-batching, the arrival order or a replay.  There is no watermark: a refund or
-cancellation days late still counts.  Restarts resume from the stream
-checkpoint; a retried batch overwrites its own ``batch=N`` folder, so it
-leaves the tables unchanged.  ``compact`` folds committed batches into a
-snapshot so readers do not have to list ever more folders.
+Deliveries land as Parquet files in a folder; a file stream source with an explicit schema reads them and
+``foreachBatch`` runs the batch operators on each micro-batch:
+
+    verify -> first copy -> decode -> fold -> add to each table
+
+Each batch is verified and decoded once.  The tables keep the folded rows of every batch, and their folds are
+associative and idempotent, so the current table equals the batch job over the whole input whatever the
+batching, the arrival order or a replay.  There is no watermark: a refund or cancellation days late still counts.
+
+A batch is named after the stream's own id and its number there.  A retried batch therefore replaces only what
+it wrote itself, and a stream that starts anew with another checkpoint never hides what an earlier one stored.
 """
 
 from __future__ import annotations
@@ -29,40 +24,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import schemas
 from ledgerloom.functions.sizing import broadcast_if_small
 from ledgerloom.operators import orders, payments, shipping, webhooks
-from ledgerloom.sources.snapshots import stored_rows, write_batch, write_snapshot
-
-Fold = Callable[[DataFrame], DataFrame]
-
-
-def _fold_paid(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store_id", "order_id").agg(F.min("paid_at").alias("paid_at"))
+from ledgerloom.sources.kept import merge, read_table, stored, upsert
 
-
-def _fold_scan_states(rows: DataFrame) -> DataFrame:
-    """Fold per-batch scan aggregates (winning scan, first delivery, count)."""
-    key = F.struct(F.col("status").isin("delivered", "returned").alias("t"),
-                   F.col("updated_at").alias("ts"),
-                   shipping.status_rank(F.col("status")).alias("r"))
-    return (rows.groupBy(*shipping.SHIPMENT_KEY)
-            .agg(F.max_by(F.struct("status", "updated_at"), key).alias("w"),
-                 F.min("delivered_at").alias("delivered_at"),
-                 F.sum("scans").cast("bigint").alias("scans"))
-            .select(*shipping.SHIPMENT_KEY, "w.status", "w.updated_at", "delivered_at", "scans"))
+DELIVERY_KEY = ["store_id", "delivery_id"]
+BUCKETS = 256
 
 
-# Table name -> fold that merges stored rows of that table.
-FOLDS: dict[str, Fold] = {
-    "orders": orders.fold_orders,
-    "fulfillments": orders.fold_fulfillments,
-    "payments": payments.fold_payments,
-    "refunds": payments.fold_refunds,
-    "settlements": payments.fold_settlements,
-    "paid_marks": _fold_paid,
-    "scan_states": _fold_scan_states,
-}
+def _bucket():
+    return F.pmod(F.xxhash64(*DELIVERY_KEY), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-DELIVERY_KEY = ["store_id", "delivery_id"]
+def taken_deliveries(batch: DataFrame, tables_dir: str, name: str, writer: str | None = None) -> DataFrame:
+    """Keys of deliveries that other batches took, from the buckets that this batch needs."""
+    needed = [r["bucket"] for r in batch.select(_bucket()).distinct().collect()]
+    return stored(batch.sparkSession, tables_dir, name).rows(without=writer).where(F.col("bucket").isin(needed)).select(*DELIVERY_KEY)
 
 
 def _verified(batch: DataFrame, secrets: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -70,14 +45,14 @@ def _verified(batch: DataFrame, secrets: DataFrame, seen: DataFrame | None) -> D
     first = webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets))
     if seen is None:
         return first
-    again = seen.join(broadcast_if_small(batch.select(*DELIVERY_KEY).distinct()), DELIVERY_KEY, "left_semi")
+    again = seen.join(broadcast_if_small(batch.select(*DELIVERY_KEY).distinct()), DELIVERY_KEY, "left_semi").distinct()
     return first.join(again.withColumn("signature_ok", F.lit(True)), [*DELIVERY_KEY, "signature_ok"],
                       "left_anti").select(*first.columns)
 
 
 def _taken(events: DataFrame) -> DataFrame:
     """Keys of the signed deliveries among decoded events."""
-    return events.where(F.coalesce(F.col("reject_reason") != "bad_signature", F.lit(True))).select(*DELIVERY_KEY)
+    return events.where(F.coalesce(F.col("reject_reason") != "bad_signature", F.lit(True))).select(*DELIVERY_KEY, _bucket())
 
 
 def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
@@ -86,7 +61,8 @@ def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
 
     With ``cache`` the decoded events are persisted for the batch (and
     appended to the list so the caller can release them).  ``seen`` has the
-    keys of deliveries that earlier batches took.
+    keys of deliveries that earlier batches took.  The batch's own keys come last: once they are stored, all
+    its tables are.
     """
     shop = webhooks.decode_shop_webhooks(_verified(batch, secrets, seen))
     if cache is not None:
@@ -95,9 +71,9 @@ def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
     return {
         "shop_rejects": shop.where(F.col("reject_reason").isNotNull()).select(
             "store_id", "delivery_id", "topic", "received_at", "reject_reason"),
-        "shop_deliveries": _taken(shop),
         "orders": orders.fold_orders(orders.order_versions_from_events(shop)),
         "fulfillments": orders.fold_fulfillments(orders.fulfillment_versions(shop)),
+        "shop_deliveries": _taken(shop),
     }
 
 
@@ -112,11 +88,11 @@ def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = No
     return {
         "payment_rejects": ev.where(F.col("reject_reason").isNotNull()).select(
             "store_id", "delivery_id", "topic", "received_at", "reject_reason"),
-        "payment_deliveries": _taken(ev),
         "payments": payments.fold_payments(payments.payment_versions_from_events(ev)),
         "refunds": payments.fold_refunds(payments.refund_versions(ev)),
         "settlements": payments.fold_settlements(payments.settlement_versions(ev)),
         "paid_marks": paid,
+        "payment_deliveries": _taken(ev),
     }
 
 
@@ -135,11 +111,13 @@ def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, check
 
     def run_batch(df: DataFrame, batch_id: int) -> None:
         cached: list[DataFrame] = []
+        stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        writer = f"{stream}-{batch_id:09d}"
         # A retried batch must not take its own deliveries for repeats.
-        seen = stored_rows(spark, f"{tables_dir}/{taken}", before=batch_id)[0] if taken else None
+        seen = taken_deliveries(df, tables_dir, taken, writer) if taken else None
         try:
             for name, rows in make_tables(df, cached, seen).items():
-                write_batch(rows, f"{tables_dir}/{name}", batch_id)
+                upsert(rows, tables_dir, name, writer)
         finally:
             for c in cached:
                 c.unpersist()
@@ -178,40 +156,9 @@ def start_tracking_stream(spark: SparkSession, landing_dir: str, tables_dir: str
                   lambda b, c, _: scan_tables(b, c), max_files_per_trigger, available_now, processing_time)
 
 
-def _table_schema(spark: SparkSession, name: str):
-    """Schema of a stored table, derived from its plan over empty input."""
-    empty_d = spark.createDataFrame([], schemas.WEBHOOK_DELIVERIES)
-    empty_s = spark.createDataFrame([], schemas.WEBHOOK_SECRETS)
-    if name in ("orders", "fulfillments", "shop_rejects", "shop_deliveries"):
-        return shop_tables(empty_d, empty_s)[name].schema
-    if name == "scan_states":
-        return scan_tables(spark.createDataFrame([], schemas.TRACKING_SCANS))[name].schema
-    return payment_tables(empty_d, empty_s)[name].schema
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Current rows of a table that streams, syncs or both write: its latest snapshot
-    plus the batches after it, folded (rejects and delivery keys are plain appends)."""
-    return _current(spark, tables_dir, name)[0]
-
-
-def _current(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, int]:
-    schema = _table_schema(spark, name)
-    rows, below = stored_rows(spark, f"{tables_dir}/{name}", schema)
-    if rows is None:
-        rows = spark.createDataFrame([], schema)
-    fold = FOLDS.get(name)
-    return (fold(rows) if fold else rows), below
-
-
-def compact(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Fold all committed batches of a table into its next snapshot.
-
-    Readers then read the snapshot plus newer batches only.  Old batch
-    folders are left in place for the operator to expire.
-    """
-    rows, below = _current(spark, tables_dir, name)
-    return write_snapshot(rows, f"{tables_dir}/{name}", ("store_id",), below)
+def compact(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Fold all batches of a table into its next snapshot, so that readers open fewer files."""
+    merge(spark, tables_dir, name)
 
 
 def stream_orders(spark: SparkSession, landing_dir: str, secrets: DataFrame, root: str, checkpoint: str,

@@ -2,7 +2,6 @@
 
 from compare import diff, rows_of_spark
 from ledgerloom.plans import jobs
-from ledgerloom.sources.snapshots import SNAPSHOT, complete_children
 
 
 def test_order_payment_and_ad_syncs_are_idempotent(spark, data_dir, tmp_path):
@@ -14,8 +13,9 @@ def test_order_payment_and_ad_syncs_are_idempotent(spark, data_dir, tmp_path):
         first = rows_of_spark(run(spark, root, out))
         second = rows_of_spark(run(spark, root, out))
         assert diff(second, first) is None, run.__name__
-    # every run wrote a new committed snapshot; none overwrote the one it read
-    assert [n for n, _ in complete_children(spark, f"{out}/orders", SNAPSHOT)] == [1, 2, 3]
+    # the first load is a snapshot, and every sync added one batch without rewriting it
+    names = sorted(x.name.split("=")[0] for x in (tmp_path / "tables/orders").iterdir() if x.name.startswith(("batch", "snapshot")))
+    assert names == ["batch", "batch", "snapshot"]
 
 
 def test_backfill_and_tracking_jobs_write_whole_tables(spark, data_dir, tmp_path):

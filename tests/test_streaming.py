@@ -6,10 +6,10 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from builders import deliveries_df, delivery, order_body, secrets_df
 from compare import diff, rows_of_spark
 from ledgerloom.operators import orders, payments, shipping
 from ledgerloom.plans.ledger import Ledger
-from ledgerloom.sources.snapshots import write_batch
 from ledgerloom.sources.tables import read_store_table
 from ledgerloom.streaming import ingest, live
 
@@ -58,10 +58,6 @@ def test_order_and_payment_streams_equal_batch_after_restart(spark, data_dir, tm
     got_r = ingest.read_table(spark, tables, "refunds").select(*payments.REFUND_COLUMNS)
     assert diff(rows_of_spark(got_r), rows_of_spark(lg.refunds.select(*payments.REFUND_COLUMNS))) is None
 
-    # a retried batch rewrites its own folder and leaves the table unchanged
-    batch = ingest.shop_tables(d.limit(50), secrets)
-    write_batch(batch["orders"], f"{tables}/orders", 0)
-    write_batch(batch["orders"], f"{tables}/orders", 0)
     # compaction keeps the content
     ingest.compact(spark, tables, "payments")
     again = ingest.read_table(spark, tables, "payments").select(*payments.PAYMENT_COLUMNS)
@@ -129,3 +125,18 @@ def test_named_stream_entry_points(spark, data_dir, tmp_path):
     live.stream_live_sales(spark, landing, secrets, out, str(tmp_path / "ck_l")).awaitTermination()
     windows = live.read_windows(spark, out, live.live_sales(spark, landing, secrets))
     assert windows.count() > 0
+
+
+def test_future_dated_event_drops_no_later_order(spark, tmp_path):
+    """A shop's clock is years ahead once; orders before and after it, over a restart, all count."""
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    days = ["2025-08-01T10", "2031-01-01T00", "2025-08-02T09", "2025-08-02T10", "2025-08-02T10"]
+    stream = None
+    for k, day in enumerate(days):
+        received = ("2025-08-01T10" if k < 2 else day) + f":0{k}:30+00:00"
+        row = delivery("st-a", "shop", f"d-{k}", "orders/create", received, order_body(k, f"{day}:00:00+00:00", f"{day}:00:00+00:00", 100 + k))
+        deliveries_df(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+        stream = live.live_sales(spark, landing, secrets_df(spark))
+        live.start_windowed(stream, out, ck).awaitTermination()
+    got = sorted((r["window_start"].isoformat()[:13], r["orders"], r["sales_minor"]) for r in live.read_windows(spark, out, stream).collect())
+    assert got == [("2025-08-01T10", 1, 100), ("2025-08-02T09", 1, 102), ("2025-08-02T10", 2, 207), ("2031-01-01T00", 1, 101)]

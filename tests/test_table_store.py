@@ -4,13 +4,15 @@ import sys
 
 import pytest
 
-from builders import deliveries_df, delivery, order_body, secrets_df
+from builders import deliveries_df, delivery, order_body, secrets_df, ts
 from compare import diff, rows_of_spark
 from ledgerloom import __main__ as cli
 from ledgerloom.operators import orders
 from ledgerloom.operators.graph import order_identity_clusters
 from ledgerloom.plans import jobs, reports
 from ledgerloom.plans.ledger import Ledger
+from ledgerloom.sources import snapshots
+from ledgerloom.sources.kept import upsert
 from ledgerloom.sources.tables import read_store_table
 from ledgerloom.streaming import ingest
 
@@ -49,11 +51,29 @@ def test_redelivery_in_a_later_batch_changes_nothing(spark, tmp_path):
 
 
 def test_numeric_store_ids_stay_text(spark, tmp_path):
-    rows = ingest.shop_tables(deliveries_df(spark, [_created("d-1", 1, store="0012")]),
-                              secrets_df(spark, [("0012", "shop", "made-up")]))["orders"]
-    out = jobs._upsert(spark, str(tmp_path / "orders"), rows, orders.fold_orders)
-    assert dict(out.dtypes)["store_id"] == "string"
-    assert dict(ingest.read_table(spark, str(tmp_path), "orders").dtypes)["store_id"] == "string"
+    upsert(spark.createDataFrame([("0012", 1, None)], "store_id string, order_id bigint, paid_at timestamp"), str(tmp_path), "paid_marks")
+    assert [r["store_id"] for r in ingest.read_table(spark, str(tmp_path), "paid_marks").collect()] == ["0012"]
+    assert list(tmp_path.glob("paid_marks/snapshot=*/store_id=0012"))
+
+
+def test_new_checkpoint_keeps_what_an_earlier_stream_stored(spark, tmp_path):
+    tables, landing = str(tmp_path / "tables"), str(tmp_path / "landing")
+    for k in (1, 2, 3):
+        _land(spark, [_created(f"d-{k}", k)], landing + str(k))
+        ingest.start_shop_ingest(spark, landing + str(k), secrets_df(spark), tables, str(tmp_path / f"ck{k}")).awaitTermination()
+        if k == 1:
+            ingest.compact(spark, tables, "orders")
+    assert sorted(r["order_id"] for r in ingest.read_table(spark, tables, "orders").collect()) == [1, 2, 3]
+
+
+def test_many_batches_are_merged_and_a_retry_replaces_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGE_AFTER", 3)
+    marks = lambda k, day: spark.createDataFrame([("st-a", k, ts(f"2025-08-{day:02d}T00:00:00+00:00"))], "store_id string, order_id bigint, paid_at timestamp")
+    for k in range(8):
+        upsert(marks(k, 9), str(tmp_path), "paid_marks", f"w-{k}")
+    upsert(marks(99, 9), str(tmp_path), "paid_marks", "w-7")
+    got = sorted(r["order_id"] for r in ingest.read_table(spark, str(tmp_path), "paid_marks").collect())
+    assert got == [0, 1, 2, 3, 4, 5, 6, 99] and len(list(tmp_path.glob("paid_marks/snapshot=*"))) >= 2
 
 
 def test_dashboard_from_maintained_tables(spark, data_dir, tmp_path):
