@@ -100,3 +100,23 @@ def campaign_pacing(ad_spend: DataFrame, overspend_ratio: float = OVERSPEND_RATI
     pace = F.try_divide(F.col("mtd_spend_minor").cast("double"), expected)
     return j.select("store_id", "campaign_id", "spend_date", "mtd_spend_minor", "baseline_daily_minor",
                     pace.alias("pace"), F.coalesce(pace > F.lit(overspend_ratio), F.lit(False)).alias("overspend"))
+
+
+def campaign_returns(ad_spend: DataFrame, result_pulls: DataFrame) -> DataFrame:
+    """Spend, credited purchases and their ratio per store, campaign and month.
+
+    A later pull of a day's results replaces the earlier ones, even when it is lower.
+    """
+    day = ["store_id", "campaign_id", "result_date"]
+    results = result_pulls.groupBy(*day).agg(
+        F.max_by(F.struct("purchases", "purchase_value_minor"), F.struct("pulled_at", "purchases", "purchase_value_minor")).alias("r"))
+    month = lambda c: F.trunc(c, "month").alias("month")
+    rows = ad_spend.select("store_id", "campaign_id", month("spend_date"), "spend_minor").unionByName(
+        results.select("store_id", "campaign_id", month("result_date"), "r.*"), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    sums = rows.groupBy("store_id", "campaign_id", "month").agg(*map(total, ("spend_minor", "purchases", "purchase_value_minor")))
+    names = ad_spend.groupBy("store_id", "campaign_id").agg(F.max_by("campaign_name", "spend_date").alias("campaign_name"))
+    ratio = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+    return sums.join(names, ["store_id", "campaign_id"], "left").select(
+        "store_id", "campaign_id", "month", "campaign_name", "spend_minor", "purchases", "purchase_value_minor",
+        ratio("purchase_value_minor", "spend_minor").alias("roas"), ratio("spend_minor", "purchases").alias("cost_per_purchase_minor"))

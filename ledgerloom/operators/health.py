@@ -129,3 +129,11 @@ def health_timeline(runs: DataFrame, catalog: DataFrame, period_start: str, as_o
     day = (F.to_date("ts") - F.expr("INTERVAL 1 DAY")).alias("day")
     return judged.groupBy("store_id", day).agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("healthy", "stale", "failing", "missing")])
+
+
+def missed_webhooks(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per store, kind of record and UTC day: how many records no webhook built, only a pull."""
+    rows = orders.select("store_id", F.lit("order").alias("record"), F.to_date("created_at").alias("day"), "by_webhook").unionByName(
+        payments.select("store_id", F.lit("payment").alias("record"), F.to_date("event_ts").alias("day"), "by_webhook"))
+    counts = rows.groupBy("store_id", "record", "day").agg(F.count("*").alias("records"), F.count_if(~F.col("by_webhook")).alias("missed"))
+    return counts.withColumn("missed_share", F.col("missed") / F.col("records"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import ads, health, orders, payments, reconcile, shipping, webhooks
+from ledgerloom.operators import ads, books, health, orders, payments, reconcile, shipping, webhooks
 from ledgerloom.plans.ledger import AS_OF, NEW_AWB_SINCE, Ledger
 from ledgerloom.session import scratch_dir
 from ledgerloom.sources.kept import read_table, stored, upsert
@@ -113,6 +113,12 @@ def order_payment_reconciliation(spark: SparkSession, root: str, out: str) -> Da
     return _write(rec, out, "order_reconciliation")
 
 
+def general_ledger(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the double-entry ledger. A document whose postings do not add up to 0 stops the write."""
+    lg = Ledger(spark, root)
+    return _write(books.general_ledger(lg.t.store_registry, lg.payments, lg.refunds, lg.settlements, lg.ad_spend, lg.tracked_shipments), out, "general_ledger")
+
+
 def integration_watchdog(spark: SparkSession, root: str, out: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, root)
     snap = health.pipeline_health(t.integration_runs, t.integration_catalog, as_of)
@@ -186,3 +192,7 @@ def order_payment_reconciliation_job(spark: SparkSession, root: str) -> DataFram
 def integration_watchdog_job(spark: SparkSession, root: str) -> DataFrame:
     return integration_watchdog(spark, root, _fresh(spark, "watchdog")).select(
         "store_id", "pipeline", "status", "last_run_ts", "last_success_ts", "all_healthy")
+
+
+def general_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    return general_ledger(spark, root, _fresh(spark, "ledger"))

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import ads, finance, orders, payments, shipping, webhooks
+from ledgerloom.operators import ads, finance, orders, payments, profit, shipping, webhooks
 from ledgerloom.sources.kept import read_table, stored
 from ledgerloom.sources.tables import Tables, spread
 
@@ -151,6 +151,19 @@ class Ledger:
             return shipping.tracked(self._maintained("shipments_tracked"))
         return shipping.sync_tracking(self.shipments, self.t.tracking_scans)
 
+    # -- profit -----------------------------------------------------------
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        return profit.dated_orders(self.orders, self.t.store_registry)
+
+    @cached_property
+    def costed_lines(self) -> DataFrame:
+        return profit.costed_lines(self.dated_orders, self.t.order_lines, self.t.product_costs)
+
+    @cached_property
+    def order_profit(self) -> DataFrame:
+        return profit.order_profit(self.dated_orders, self.costed_lines, self.refunds, self.payments, self.tracked_shipments)
+
     # -- finance ----------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:

@@ -873,6 +873,156 @@ SELECT store_id, campaign_id, spend_date, mtd_spend_minor, baseline_daily_minor,
 FROM j"""
 
 # Query name -> reference SQL.
+# -- profit ---------------------------------------------------------------------------
+
+PROFIT = """
+dated AS (
+  SELECT o.*, CAST(timezone(r.timezone, o.created_at) AS DATE) AS business_day
+  FROM orders_synced o LEFT JOIN store_registry r USING (store_id)),
+lines AS (
+  SELECT DISTINCT ON (store_id, line_id) * FROM order_lines ORDER BY store_id, line_id, pulled_at DESC),
+unit_costs AS (SELECT DISTINCT store_id, product_id, valid_from, unit_cost_minor FROM product_costs),
+costed AS (
+  SELECT l.*, d.business_day, d.cancelled_at IS NOT NULL AS cancelled,
+         (SELECT arg_max(c.unit_cost_minor, c.valid_from) FROM unit_costs c
+          WHERE c.store_id = l.store_id AND c.product_id = l.product_id AND c.valid_from <= d.business_day) AS unit_cost
+  FROM lines l JOIN dated d USING (store_id, order_id)),
+line_sums AS (
+  SELECT store_id, order_id, sum(quantity * unit_cost) AS cost, sum(amount_minor) FILTER (WHERE unit_cost IS NULL) AS uncosted
+  FROM costed GROUP BY ALL),
+refund_sums AS (SELECT store_id, order_id, sum(amount_minor) AS refunded FROM refunds GROUP BY ALL),
+fee_sums AS (SELECT store_id, order_id, sum(fee_minor) AS fees FROM payments_synced WHERE status = 'captured' GROUP BY ALL),
+freight_sums AS (SELECT store_id, order_id, sum(freight_minor) AS freight FROM tracked GROUP BY ALL),
+profit_parts AS (
+  SELECT d.store_id, d.order_id, d.business_day, d.cancelled_at IS NOT NULL AS cancelled,
+         CAST(CASE WHEN cancelled THEN 0 ELSE coalesce(d.total_minor, 0) END AS BIGINT) AS sales_minor,
+         CAST(CASE WHEN cancelled THEN 0 ELSE coalesce(r.refunded, 0) END AS BIGINT) AS refunded_minor,
+         CAST(CASE WHEN cancelled THEN 0 ELSE coalesce(l.cost, 0) END AS BIGINT) AS cost_minor,
+         CAST(CASE WHEN cancelled THEN 0 ELSE coalesce(l.uncosted, 0) END AS BIGINT) AS uncosted_minor,
+         CAST(coalesce(f.fees, 0) AS BIGINT) AS fee_minor, CAST(coalesce(s.freight, 0) AS BIGINT) AS freight_minor
+  FROM dated d LEFT JOIN line_sums l USING (store_id, order_id) LEFT JOIN refund_sums r USING (store_id, order_id)
+  LEFT JOIN fee_sums f USING (store_id, order_id) LEFT JOIN freight_sums s USING (store_id, order_id)),
+order_profits AS (
+  SELECT *, sales_minor - refunded_minor - cost_minor - fee_minor - freight_minor AS profit_minor FROM profit_parts)
+"""
+
+_PROFIT = _with(VERIFIED, SHOP, PAYMENT, ORDERS, PAYMENTS, SHIPPING, ADS, PROFIT)
+
+ORDER_PROFIT_SQL = _PROFIT + "SELECT * FROM order_profits"
+
+PRODUCT_MARGINS_SQL = _PROFIT + """
+, sold AS (
+  SELECT store_id, product_id, arg_max(struct_pack(t := title), struct_pack(a := pulled_at, b := line_id)).t AS title,
+         count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(amount_minor) AS BIGINT) AS sales_minor,
+         CAST(coalesce(sum(quantity * unit_cost), 0) AS BIGINT) AS cost_minor,
+         CAST(coalesce(sum(amount_minor) FILTER (WHERE unit_cost IS NULL), 0) AS BIGINT) AS uncosted_minor
+  FROM costed WHERE NOT cancelled AND quantity <> 0 GROUP BY store_id, product_id)
+SELECT *, sales_minor - uncosted_minor - cost_minor AS margin_minor,
+       CASE WHEN sales_minor <> uncosted_minor THEN (sales_minor - uncosted_minor - cost_minor) / (sales_minor - uncosted_minor) END AS margin
+FROM sold"""
+
+PROFIT_AND_LOSS_MONTHLY_SQL = _PROFIT + """
+, parts AS (
+  SELECT store_id, date_trunc('month', business_day)::DATE AS month, (NOT cancelled)::BIGINT AS orders, sales_minor, refunded_minor,
+         cost_minor, uncosted_minor, fee_minor, freight_minor, 0 AS ad_spend_minor FROM order_profits
+  UNION ALL SELECT store_id, date_trunc('month', spend_date)::DATE, 0, 0, 0, 0, 0, 0, 0, spend_minor FROM ad_spend),
+sums AS (SELECT store_id, month, CAST(sum(COLUMNS(* EXCLUDE (store_id, month))) AS BIGINT) FROM parts GROUP BY store_id, month),
+named AS (SELECT * FROM sums AS t(store_id, month, orders, sales_minor, refunded_minor, cost_minor, uncosted_minor, fee_minor, freight_minor, ad_spend_minor))
+SELECT *, sales_minor - refunded_minor - cost_minor - fee_minor - freight_minor - ad_spend_minor AS profit_minor,
+       CASE WHEN sales_minor <> refunded_minor THEN
+         (sales_minor - refunded_minor - cost_minor - fee_minor - freight_minor - ad_spend_minor) / (sales_minor - refunded_minor) END AS margin
+FROM named"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _PROFIT + """
+, items AS (
+  SELECT DISTINCT store_id, order_id, product_id FROM lines JOIN orders_synced o USING (store_id, order_id)
+  WHERE o.cancelled_at IS NULL AND quantity > 0 AND product_id IS NOT NULL),
+single AS (SELECT store_id, product_id, count(*) AS n FROM items GROUP BY ALL),
+pairs AS (
+  SELECT a.store_id, a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets_both
+  FROM items a JOIN items b ON a.store_id = b.store_id AND a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL),
+totals AS (SELECT store_id, count(DISTINCT order_id) AS n FROM items GROUP BY ALL)
+SELECT p.*, a.n AS baskets_a, b.n AS baskets_b, baskets_both * t.n / (a.n * b.n) AS lift
+FROM pairs p JOIN single a ON a.store_id = p.store_id AND a.product_id = p.product_a
+JOIN single b ON b.store_id = p.store_id AND b.product_id = p.product_b JOIN totals t ON t.store_id = p.store_id"""
+
+CAMPAIGN_RETURNS_SQL = _with(ADS) + """
+, results AS (
+  SELECT DISTINCT ON (store_id, campaign_id, result_date) * FROM ad_result_pulls
+  ORDER BY store_id, campaign_id, result_date, pulled_at DESC),
+names AS (SELECT store_id, campaign_id, arg_max(campaign_name, spend_date) AS campaign_name FROM ad_spend GROUP BY ALL),
+days AS (
+  SELECT store_id, campaign_id, date_trunc('month', spend_date)::DATE AS month, spend_minor, 0 AS p, 0 AS v FROM ad_spend
+  UNION ALL SELECT store_id, campaign_id, date_trunc('month', result_date)::DATE, 0, purchases, purchase_value_minor FROM results),
+months AS (
+  SELECT store_id, campaign_id, month, CAST(sum(spend_minor) AS BIGINT) AS spend_minor, CAST(sum(p) AS BIGINT) AS purchases,
+         CAST(sum(v) AS BIGINT) AS purchase_value_minor FROM days GROUP BY ALL)
+SELECT store_id, campaign_id, month, campaign_name, spend_minor, purchases, purchase_value_minor,
+       CASE WHEN spend_minor <> 0 THEN purchase_value_minor / spend_minor END AS roas,
+       CASE WHEN purchases <> 0 THEN spend_minor / purchases END AS cost_per_purchase_minor
+FROM months LEFT JOIN names USING (store_id, campaign_id)"""
+
+MISSED_WEBHOOKS_SQL = _with(VERIFIED, SHOP, PAYMENT, ORDERS, PAYMENTS) + """
+, records AS (
+  SELECT store_id, 'order' AS record, CAST(timezone('UTC', o.created_at) AS DATE) AS day, NOT EXISTS (
+    SELECT 1 FROM shop_events e WHERE e.store_id = o.store_id AND e.order_id = o.order_id AND e.reject_reason IS NULL
+      AND e.topic IN ('orders/create', 'orders/updated', 'orders/cancelled')) AS missed FROM orders_synced o
+  UNION ALL
+  SELECT store_id, 'payment', CAST(timezone('UTC', p.event_ts) AS DATE), NOT EXISTS (
+    SELECT 1 FROM payment_events e WHERE e.store_id = p.store_id AND e.payment_id = p.payment_id AND e.reject_reason IS NULL
+      AND e.topic IN ('payment.captured', 'payment.failed')) FROM payments_synced p)
+SELECT store_id, record, day, count(*) AS records, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_share
+FROM records GROUP BY ALL"""
+
+LEDGER = """
+documents AS (
+  SELECT store_id, 'capture' AS doc_type, payment_id AS doc_id, NULL::DATE AS d, event_ts AS ts, coalesce(amount_minor, 0) AS a, 0 AS f
+  FROM payments_synced WHERE status = 'captured'
+  UNION ALL SELECT store_id, 'refund', refund_id, NULL, refunded_at, coalesce(amount_minor, 0), 0 FROM refunds
+  UNION ALL SELECT store_id, 'settlement', settlement_id, NULL, settled_at, coalesce(amount_minor, 0), coalesce(fee_minor, 0) FROM settlements
+  UNION ALL SELECT store_id, 'ad_spend', campaign_id || '/' || spend_date, spend_date, NULL, spend_minor, 0 FROM ad_spend
+  UNION ALL SELECT store_id, 'freight', shipping_partner || '/' || awb, NULL, shipped_at, coalesce(freight_minor, 0), 0 FROM tracked),
+accounts(doc_type, account, ka, kf) AS (VALUES
+  ('capture', 'gateway', 1, 0), ('capture', 'sales', -1, 0), ('refund', 'refunds', 1, 0), ('refund', 'gateway', -1, 0),
+  ('settlement', 'bank', 1, 0), ('settlement', 'fees', 0, 1), ('settlement', 'gateway', -1, -1),
+  ('ad_spend', 'advertising', 1, 0), ('ad_spend', 'payables', -1, 0), ('freight', 'shipping', 1, 0), ('freight', 'payables', -1, 0)),
+ledger AS (
+  SELECT d.store_id, d.doc_type, d.doc_id, account, coalesce(d.d, CAST(timezone(r.timezone, d.ts) AS DATE)) AS posted_on, r.currency,
+         CAST(ka * a + kf * f AS BIGINT) AS amount_minor
+  FROM documents d JOIN accounts USING (doc_type) LEFT JOIN store_registry r USING (store_id))
+"""
+
+GENERAL_LEDGER_SQL = _with(VERIFIED, SHOP, PAYMENT, ORDERS, PAYMENTS, SHIPPING, ADS, LEDGER) + "SELECT * FROM ledger"
+
+_ARRIVAL = (("webhook_deliveries", "received_at"), ("order_pulls", "pulled_at"), ("payment_pulls", "pulled_at"), ("ad_pulls", "pulled_at"),
+            ("velocity_feed", "updated_at"), ("itl_feed", "updated_at"), ("tracking_scans", "scan_ts"))
+
+
+def _closed(month: str | None) -> str:
+    """Monthly sums of the daily summary over the input that came before the month's close, or over all input."""
+    close = f"(TIMESTAMP '{month}' + INTERVAL 1 MONTH + INTERVAL 4 DAY)" if month else "TIMESTAMP '9999-01-01'"
+    known = [f"{table} AS (SELECT * FROM main.{table} WHERE {at} AT TIME ZONE 'UTC' < {close})" for table, at in _ARRIVAL]
+    chain = _with(*known, VERIFIED, SHOP, PAYMENT, ORDERS, PAYMENTS, SHIPPING, ADS, DAILY)
+    wanted = f"WHERE date_trunc('month', business_day) = DATE '{month}'" if month else ""
+    return f"""({chain}
+      SELECT store_id, date_trunc('month', business_day)::DATE AS month, sum(sales_minor) AS sales, sum(captured_minor) AS captured,
+             sum(refunded_minor) AS refunded, sum(ad_spend_minor) AS ad_spend, sum(freight_minor) AS freight, sum(net_cash_minor) AS net_cash
+      FROM dash {wanted} GROUP BY ALL)"""
+
+
+#: Months around the landed half year.
+_MONTHS = ("2025-05-01", "2025-06-01", "2025-07-01", "2025-08-01", "2025-09-01", "2025-10-01", "2025-11-01", "2025-12-01", "2026-01-01")
+
+CLOSED_MONTH_RESTATEMENTS_SQL = f"""
+WITH closed AS ({" UNION ALL ".join(f"SELECT * FROM {_closed(m)}" for m in _MONTHS)}),
+now AS (SELECT * FROM {_closed(None)}),
+long_closed AS (UNPIVOT closed ON sales, captured, refunded, ad_spend, freight, net_cash INTO NAME measure VALUE v),
+long_now AS (UNPIVOT now ON sales, captured, refunded, ad_spend, freight, net_cash INTO NAME measure VALUE v)
+SELECT store_id, month, measure, CAST(coalesce(c.v, 0) AS BIGINT) AS closed_minor, CAST(coalesce(n.v, 0) AS BIGINT) AS current_minor,
+       CAST(coalesce(n.v, 0) - coalesce(c.v, 0) AS BIGINT) AS difference_minor
+FROM long_closed c FULL JOIN long_now n USING (store_id, month, measure)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "webhook_signature_check": WEBHOOK_SIGNATURE_CHECK_SQL,
     "delivery_dedupe": DELIVERY_DEDUPE_SQL,
@@ -942,4 +1092,12 @@ REFERENCE_SQL: dict[str, str] = {
     "refund_latency": REFUND_LATENCY_SQL,
     "store_health_timeline": STORE_HEALTH_TIMELINE_SQL,
     "campaign_pacing": CAMPAIGN_PACING_SQL,
+    "order_profit": ORDER_PROFIT_SQL,
+    "product_margins": PRODUCT_MARGINS_SQL,
+    "profit_and_loss_monthly": PROFIT_AND_LOSS_MONTHLY_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "campaign_returns": CAMPAIGN_RETURNS_SQL,
+    "missed_webhooks": MISSED_WEBHOOKS_SQL,
+    "general_ledger": GENERAL_LEDGER_SQL,
+    "closed_month_restatements": CLOSED_MONTH_RESTATEMENTS_SQL,
 }

@@ -20,13 +20,9 @@ from ledgerloom.operators import ads, orders, payments, shipping
 from ledgerloom.session import scratch_dir
 from ledgerloom.sources.kept import TABLES, read_table, stored, upsert
 from ledgerloom.sources.snapshots import StoredTable
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import ARRIVAL, Tables
 from ledgerloom.streaming import ingest
 
-#: When a row of each source arrived.
-ARRIVAL = {"webhook_deliveries": "received_at", "order_pulls": "pulled_at", "payment_pulls": "pulled_at", "ad_pulls": "pulled_at",
-           "velocity_feed": "updated_at", "itl_feed": "updated_at", "tracking_scans": "scan_ts"}
-
 #: Reported tables: where each is kept, its key and its public columns.
 REPORTED = {
     "orders": ("orders", orders.ORDER_COLUMNS[:2], orders.ORDER_COLUMNS),

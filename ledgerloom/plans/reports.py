@@ -8,20 +8,21 @@ tables live in ``plans.jobs``; the streaming ones in ``streaming``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import MICROS_PER_HOUR, whole_days_between
 from ledgerloom.operators import (
-    ads, finance, graph, health, latency, models, orders, payments, reconcile, shipping, webhooks,
+    ads, baskets, books, finance, graph, health, latency, models, orders, payments, profit, reconcile, shipping, webhooks,
 )
 from ledgerloom.plans.ledger import (
     AS_OF, FIRST_HOURLY_CHECK, PERIOD_START, RISK_HOLDOUT_FROM, Ledger,
 )
 from ledgerloom.operators.percentiles import exact_percentiles
 from ledgerloom.sources.snapshots import materialize
-from ledgerloom.sources.tables import Tables, read_store_table
+from ledgerloom.sources.tables import ARRIVAL, Tables, read_store_table
 
 SPEND_RANGE = (dt.date(2025, 10, 1), dt.date(2025, 12, 31))
 
@@ -456,3 +457,68 @@ def store_health_timeline(spark: SparkSession, root: str) -> DataFrame:
 def campaign_pacing(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign-day's month-to-date spend against the previous month's pace."""
     return ads.campaign_pacing(Ledger(spark, root).ad_spend)
+
+
+# -- profit -----------------------------------------------------------------------
+
+def order_profit(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """What each order earned after refunds, cost of goods, gateway fees and freight."""
+    return Ledger(spark, root, tables=tables).order_profit.select(*profit.ORDER_PROFIT_COLUMNS)
+
+
+def product_margins(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Units, sales, cost of goods and margin per store and product."""
+    return profit.product_margins(Ledger(spark, root, tables=tables).costed_lines)
+
+
+def profit_and_loss_monthly(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Monthly profit and loss per store, after ad spend."""
+    lg = Ledger(spark, root, tables=tables)
+    return profit.monthly_profit(lg.order_profit, lg.ad_spend)
+
+
+def products_bought_together(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Pairs of products in the same orders, with their lift, for bundles and recommendations."""
+    lg = Ledger(spark, root, tables=tables)
+    kept = lg.orders.where("cancelled_at is null").select("store_id", "order_id")
+    items = profit.current_lines(lg.t.order_lines).where("quantity > 0 and product_id is not null").join(kept, ["store_id", "order_id"], "left_semi")
+    return baskets.bought_together(materialize(items.select("store_id", "order_id", "product_id").distinct(), "basket-items"))
+
+
+def campaign_returns(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Return on ad spend per campaign and month, from the purchases that the ad platform credits to it."""
+    lg = Ledger(spark, root, tables=tables)
+    return ads.campaign_returns(lg.ad_spend, lg.t.ad_result_pulls)
+
+
+def missed_webhooks(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Share of orders and payments that only pulls reported, to spot a broken webhook subscription."""
+    lg = Ledger(spark, root, tables=tables)
+    return health.missed_webhooks(lg.orders, lg.payments)
+
+
+# -- month ends ---------------------------------------------------------------------
+
+RESTATED = {"sales_minor": "sales", "captured_minor": "captured", "refunded_minor": "refunded", "ad_spend_minor": "ad_spend",
+            "freight_minor": "freight", "net_cash_minor": "net_cash"}
+
+
+def closed_month_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How input that came after a month was closed changed its figures. Every source is read once for all months."""
+    lg = Ledger(spark, root)
+    t = lg.t
+    arrivals = reduce(DataFrame.union, (getattr(t, source).select(F.col(at).alias("at")) for source, at in ARRIVAL.items()))
+    span = arrivals.agg(F.min("at").alias("first"), F.max("at").alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], "store_id string, month date, measure string, closed_minor bigint, current_minor bigint, difference_minor bigint")
+    closes = books.closes_between(span["first"].astimezone(dt.timezone.utc), span["last"].astimezone(dt.timezone.utc))
+    at = lambda rows, arrived: books.as_of_closes(rows, arrived, closes)
+    shop, paid = at(lg.shop_events, "received_at"), at(lg.payment_events, "received_at")
+    feeds = shipping.tracking_states(at(lg.velocity_rows.unionByName(lg.itl_rows), "updated_at"), at(t.tracking_scans, "scan_ts"))
+    stores = books.as_of_closes(t.store_registry.withColumn("always", F.lit(span["first"])), "always", closes)
+    daily = finance.daily_finance_summary(
+        stores, orders.sync_orders(orders.order_versions_from_events(shop), at(t.order_pulls, "pulled_at")),
+        payments.sync_payments(payments.payment_versions_from_events(paid), at(t.payment_pulls, "pulled_at")), payments.refunds_log(paid),
+        ads.sync_ad_spend(at(t.ad_pulls, "pulled_at")), shipping.tracked(shipping.fold_tracking(feeds)))
+    monthly = daily.groupBy("store_id", F.trunc("business_day", "month").alias("month")).agg(*(F.sum(c).alias(c) for c in RESTATED))
+    return books.restatements(monthly, closes, RESTATED)

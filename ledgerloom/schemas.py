@@ -59,6 +59,15 @@ INTEGRATION_RUNS = _struct(
     ("store_id", S), ("run_id", L), ("pipeline", S), ("run_ts", TS), ("ok", B),
     ("rows_written", L), ("message", S),
 )
+ORDER_LINES = _struct(
+    ("store_id", S), ("order_id", L), ("line_id", L), ("product_id", L), ("title", S), ("quantity", L),
+    ("amount_minor", L), ("pulled_at", TS),
+)
+PRODUCT_COSTS = _struct(("store_id", S), ("product_id", L), ("valid_from", D), ("unit_cost_minor", L))
+AD_RESULT_PULLS = _struct(
+    ("store_id", S), ("campaign_id", L), ("result_date", D), ("purchases", L), ("purchase_value_minor", L),
+    ("pulled_at", TS),
+)
 
 TABLES: dict[str, T.StructType] = {
     "store_registry": STORE_REGISTRY,
@@ -73,6 +82,9 @@ TABLES: dict[str, T.StructType] = {
     "itl_feed": ITL_FEED,
     "tracking_scans": TRACKING_SCANS,
     "integration_runs": INTEGRATION_RUNS,
+    "order_lines": ORDER_LINES,
+    "product_costs": PRODUCT_COSTS,
+    "ad_result_pulls": AD_RESULT_PULLS,
 }
 
 # Dimension tables of bounded size: one row per store (times a handful of

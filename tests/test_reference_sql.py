@@ -75,6 +75,14 @@ REPORTS = {
     "refund_latency": reports.refund_latency,
     "store_health_timeline": reports.store_health_timeline,
     "campaign_pacing": reports.campaign_pacing,
+    "order_profit": reports.order_profit,
+    "product_margins": reports.product_margins,
+    "profit_and_loss_monthly": reports.profit_and_loss_monthly,
+    "products_bought_together": reports.products_bought_together,
+    "campaign_returns": reports.campaign_returns,
+    "missed_webhooks": reports.missed_webhooks,
+    "general_ledger": jobs.general_ledger_job,
+    "closed_month_restatements": reports.closed_month_restatements,
 }
 
 SETS = ("sf0.001", "odd")
