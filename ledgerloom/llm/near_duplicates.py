@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import Scratch
@@ -39,11 +39,12 @@ MAX_MET = 2000
 #: Regions up to this size are compared side by side, larger ones one by one.
 SMALL_MET = 8
 #: Documents of a region that is joined in one task.
-MAX_REGION = 4000
+MAX_REGION = 2000
 #: Pivots that cut a larger region, on average.
 PIVOTS = 16
 SKETCH_BITS = 2048
 _FILTER_BITS = 25
+_COLUMNS = 2048
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -121,23 +122,64 @@ def _prefix(n):
     return n // 4 + 1 + n // 10
 
 
-def _regions(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, doc_id) for the first shingles of every document in the common order. 48 bits of a hash name a
-    shingle: regions that coincide only cost a comparison, and every row is shuffled."""
+def _calls(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """The first shingles of every document in the common order, dealt over `parts` by their hash.
+
+    One row has all that a run of texts sends to a part: 32 bits of each shingle, which of the run's documents
+    has it, and those documents' ids and set signatures. That takes a third of a row for each shingle. Together
+    with the part about 40 bits name a shingle; regions that coincide only cost a comparison.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def body(ids, words, texts):
         known = shared.value
         found, owner = _shingles(words)
         last = known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
+        n = np.bincount(owner, minlength=texts)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found))])
+        ends = np.cumsum(n)
+        signs = sums[ends] - sums[ends - n]
         order = np.lexsort((found, last, owner))
         found, owner = found[order], owner[order]
-        n = np.bincount(owner, minlength=texts)
-        place = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
-        keep = place < _prefix(n)[owner]
-        return (found[keep] >> np.uint64(16)).view(np.int64), ids[owner[keep]].astype(np.int64)
-
-    return _map(docs, body, "shingle long, doc_id long")
+        keep = np.arange(len(found)) - np.repeat(ends - n, n) < _prefix(n)[owner]
+        found, owner = found[keep], owner[keep]
+        part = ((found >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, owner, part = found[order].astype(np.uint32), owner[order], part[order]
+        names, start = np.unique(part, return_index=True)
+        rows = [[], [], [], []]
+        for a, b in zip(start, np.append(start[1:], len(part))):
+            held, at = np.unique(owner[a:b], return_inverse=True)
+            for row, data in zip(rows, (found[a:b], at.astype(np.uint32 if len(held) > 65536 else np.uint16), ids[held].astype(np.int64), signs[held])):
+                row.append(data.tobytes())
+        return names, *(pa.array(row, pa.binary()) for row in rows)
+
+    return _map(docs, body, "part long, shingles binary, places binary, ids binary, signs binary")
+
+
+def _meet(calls: pa.Table) -> pa.Table:
+    """(region, doc_id, times): documents that share shingles of one part. Shingles of the same documents are one
+    region, and `times` counts them. Documents with equal sets are one, under their smallest id."""
+    shingle, doc, sign = [], [], []
+    for found, places, ids, signs in zip(*(calls[name].to_pylist() for name in ("shingles", "places", "ids", "signs"))):
+        found = np.frombuffer(found, np.uint32)
+        at = np.frombuffer(places, np.uint16 if len(places) == 2 * len(found) else np.uint32)
+        shingle.append(found)
+        doc.append(np.frombuffer(ids, np.int64)[at])
+        sign.append(np.frombuffer(signs, np.uint64)[at])
+    shingle, doc, sign = map(np.concatenate, (shingle, doc, sign))
+    order = np.lexsort((sign, shingle))
+    shingle, doc, sign = shingle[order], doc[order], sign[order]
+    new = np.flatnonzero(np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (sign[1:] != sign[:-1])]))
+    shingle, doc = shingle[new], np.minimum.reduceat(doc, new)
+    start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+    met = np.diff(np.append(start, len(shingle)))
+    region = np.repeat(np.bitwise_xor.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), start), met)
+    region, doc = region[np.repeat(met, met) > 1].view(np.int64), doc[np.repeat(met, met) > 1]
+    order = np.lexsort((doc, region))
+    region, doc = region[order], doc[order]
+    new = np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (doc[1:] != doc[:-1])])[: len(doc)])
+    return pa.table({"region": region[new], "doc_id": doc[new], "times": np.diff(np.append(new, len(doc)))})
 
 
 class _Forest:
@@ -223,17 +265,18 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(nodes[:, 0]), pa.array(nodes[:, 1])], names=["a", "b"])
 
 
-def _clusters(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _clusters(docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component): documents that may be near others, in clusters no link leaves."""
-    regions, of_shingle = _regions(docs.where("doc_id is not null"), _common_shingles(docs)), Window.partitionBy("shingle")
-    shared = (regions.select("doc_id", F.count("*").over(of_shingle).alias("met"), F.bit_xor(F.xxhash64("doc_id")).over(of_shingle).alias("region"))
-              .where("met > 1"))
-    # Shingles of the same documents are one region, so a pair of copies meets once and not in every shingle.
-    often = shared.groupBy("doc_id").agg(F.count("*").alias("times"), F.collect_set("region").alias("regions"))
-    likely = often.join(sets.select("doc_id", "n", "sketch"), "doc_id").where(F.col("times") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 10))
-    links = (likely.select(F.explode("regions").alias("region"), "doc_id", "n", "sketch").repartition("region").sortWithinPartitions("region", "doc_id")
-             .mapInArrow(_meetings, "a long, b long"))
-    return connected_components(links)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = _calls(docs.where("doc_id is not null"), _common_shingles(docs), 2 * parts)
+    shared = scratch.keep(calls.groupBy("part").applyInArrow(_meet, "region long, doc_id long, times long"))
+    often = shared.groupBy("doc_id").agg(F.sum("times").alias("times"))
+    likely = often.join(sets.select("doc_id", "n", "sketch"), "doc_id").where(F.col("times") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 10)).drop("times")
+    links = (shared.select("region", "doc_id").distinct().join(likely, "doc_id").repartition("region").sortWithinPartitions("region", "doc_id")
+             .select("region", "doc_id", "n", "sketch").mapInArrow(_meetings, "a long, b long"))
+    found = connected_components(links)
+    scratch.drop(shared)
+    return found
 
 
 def _members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -269,33 +312,48 @@ def _sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return rows["doc_id"].to_numpy(), np.frombuffer(b"".join(data), np.uint64), np.concatenate([[0], np.cumsum(n)]), n
 
 
-def _join_region(rows: pa.Table) -> pa.Table:
-    """(a, b): each document of a region with the smallest one it is linked to, directly or through others.
+def _overlaps(shingles: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
+    """How many shingles each two sets have in common. A shingle that few sets have adds its pairs one by one, the
+    others are counted by matrix products over blocks of columns."""
+    _, code, held = np.unique(shingles, return_inverse=True, return_counts=True)
+    order = np.lexsort((owner, code))
+    order = order[held[code[order]] > 1]
+    code, owner = code[order], owner[order].astype(np.int64)
+    few = max(2, sets // 8)
+    rare = held[code] <= few
+    both = np.zeros(sets * sets, np.float32)
+    one, name = owner[rare], code[rare]
+    for apart in range(1, min(few, int(held[name].max(initial=1)))):
+        same = np.flatnonzero(name[apart:] == name[:-apart])
+        if not len(same):
+            break
+        np.add.at(both, one[same] * sets + one[same + apart], 1)
+    both = both.reshape(sets, sets)
+    both += both.T
+    one, name = owner[~rare], np.unique(code[~rare], return_inverse=True)[1]
+    for start in range(0, int(name.max(initial=-1)) + 1, _COLUMNS):
+        a, b = np.searchsorted(name, (start, start + _COLUMNS))
+        block = np.zeros((sets, _COLUMNS), np.float32)
+        block[one[a:b], name[a:b] - start] = 1
+        both += block @ block.T
+    return both
 
-    One document after another is compared with those of other groups that its sketch can't rule out. It ends
-    when all that are left belong together already, so a group of near copies takes few steps.
-    """
-    ids, shingles, first, n = _sets(rows)
-    group, left = np.arange(len(ids)), np.ones(len(ids), bool)
-    sketch = _sketch(shingles, np.repeat(group, n), len(ids)).view(np.uint64)
+
+def _join_region(rows: pa.Table) -> pa.Table:
+    """(a, b): each document of a region with the smallest one it is linked to, directly or through others."""
+    ids, shingles, _, n = _sets(rows)
+    both = _overlaps(shingles, np.repeat(np.arange(len(ids)), n), len(ids)).astype(np.float64)
+    near = 100 * both >= NEAR * (n + n[:, None] - both)
+    np.fill_diagonal(near, True)
+    order = np.argsort(ids, kind="stable")
+    near, group = near[np.ix_(order, order)], np.arange(len(ids))
     while True:
-        names, counts = np.unique(group[left], return_counts=True)
-        if len(names) < 2:
+        least = np.where(near, group, len(ids)).min(axis=1)
+        least = least[least]
+        if (least == group).all():
             break
-        pivot = np.flatnonzero(left & (group == names[counts.argmin()]))[:1]
-        others = np.flatnonzero(group != group[pivot])
-        own = shingles[first[pivot[0]] : first[pivot[0] + 1]]
-        linked = [group[pivot[0]]]
-        for other in others[_may_be_near(n, sketch, pivot, others)].tolist():
-            if group[other] not in linked:
-                both = len(np.intersect1d(own, shingles[first[other] : first[other + 1]], assume_unique=True))
-                if 100 * both >= NEAR * (len(own) + n[other] - both):
-                    linked.append(group[other])
-        group[np.isin(group, linked)] = linked[0]
-        left[pivot] = False
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
-    return pa.table({"a": ids, "b": least[group]})
+        group = least
+    return pa.table({"a": ids[order], "b": ids[order][group]})
 
 
 def _cut_region(rows: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -356,10 +414,10 @@ def near_duplicates(docs: DataFrame, max_region: int = MAX_REGION) -> DataFrame:
     sets = scratch.keep(shingle_sets(docs))
     classes = (sets.where("n > 0 and doc_id is not null").groupBy("n", "sign1", "sign2").agg(F.min("doc_id").alias("first")))
     classes = scratch.keep(sets.drop("sketch").join(classes, ["n", "sign1", "sign2"], "left").select("doc_id", "n", "first"))
-    firsts = sets.join(classes.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = scratch.keep(_members(docs, _clusters(docs, firsts)))
+    members = scratch.keep(_members(docs, _clusters(docs, sets.dropDuplicates(["doc_id"]), scratch)))
+    scratch.drop(sets)
     regions = _small_regions(members, max_region, scratch)
     links = regions.groupBy("region").applyInArrow(_join_region, "a long, b long")
     found = connected_components(links).where("node <> component")
-    return (classes.join(found, classes["first"] == found["node"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
+    return scratch.finish(classes.join(found, classes["first"] == found["node"], "left")
+                          .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
