@@ -10,6 +10,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_repeated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of every group of near duplicates, with the smallest id in it, and all rows that are in none.
     Each row counts by itself, whether or not its id repeats or is null."""
-    scratch = Scratch("repeated")
-    # keys rise with the ids, so that the smallest key of a group has its smallest id
-    rows = scratch.keep(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
-                        .withColumn("row_key", F.monotonically_increasing_id()))
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    repeated = scratch.keep(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key")))
-    return rows.join(broadcast_if_small(repeated), "row_key", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    again = broadcast_if_small(rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("known")))
+    single = rows.join(again, F.col("doc_id").eqNullSafe(F.col("known")), "left_anti").withColumn("key", F.col("doc_id").cast("long"))
+    # rows without an id of their own are told apart by their text, and come after all others
+    own_key = F.lit(2**62) + F.pmod(F.xxhash64("doc_id", "text", F.col("text").isNull()), F.lit(2**62))
+    others = rows.join(again, F.col("doc_id").eqNullSafe(F.col("known")), "left_semi").withColumn("key", own_key)
+    groups = near_duplicates.near_duplicates(single.unionByName(others).select(F.col("key").alias("doc_id"), "text"))
+    dropped = broadcast_if_small(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct())
+    others = others.join(dropped, "key", "left_anti")
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    kept = [single.join(dropped, "key", "left_anti"), others.where(has_words).dropDuplicates(["key"]), others.where(~has_words)]
+    return reduce(DataFrame.unionByName, kept).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
