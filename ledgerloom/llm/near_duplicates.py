@@ -39,12 +39,16 @@ MAX_MET = 2000
 #: Regions up to this size are compared side by side, larger ones one by one.
 SMALL_MET = 8
 #: Documents of a region that is joined in one task.
-MAX_REGION = 2000
+MAX_REGION = 1000
 #: Pivots that cut a larger region, on average.
 PIVOTS = 16
+#: Documents that one task sends to their regions at once; each may go to several.
+CUT_AT_ONCE = 128
 SKETCH_BITS = 2048
 _FILTER_BITS = 25
 _COLUMNS = 2048
+_STEP = 500_000
+_TEXT_BYTES = 1 << 20
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +91,7 @@ def _map(docs: DataFrame, body, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, stop, words in split(batch.column(1), SPACED):
+            for row, stop, words in split(batch.column(1), SPACED, _TEXT_BYTES):
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, body(ids[row:stop], words, stop - row))), names=names)
 
     return docs.mapInArrow(run, schema)
@@ -301,49 +305,70 @@ def _members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def _common(one: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many of `one`'s shingles each set has; set i is `shingles[first[i]:first[i + 1]]`."""
-    place = np.minimum(np.searchsorted(one, shingles), len(one) - 1)
-    return np.diff(np.concatenate([[0], np.cumsum(one[place] == shingles)])[first])
+    found, start = np.zeros(len(first), np.int64), 0
+    while start < len(first) - 1:
+        stop = max(start + 1, int(np.searchsorted(first, first[start] + _STEP, side="right")) - 1)
+        part = shingles[first[start] : first[stop]]
+        place = np.minimum(np.searchsorted(one, part), len(one) - 1)
+        found[start + 1 : stop + 1] = np.diff(np.concatenate([[0], np.cumsum(one[place] == part)])[first[start : stop + 1] - first[start]])
+        start = stop
+    return found[1:]
 
 
 def _sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, all shingles, bounds and sizes of the sets in a table of members."""
-    data = rows["shingles"].to_pylist()
-    n = np.array([len(x) // 8 for x in data], dtype=np.int64)
-    return rows["doc_id"].to_numpy(), np.frombuffer(b"".join(data), np.uint64), np.concatenate([[0], np.cumsum(n)]), n
-
-
-def _overlaps(shingles: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
-    """How many shingles each two sets have in common. A shingle that few sets have adds its pairs one by one, the
-    others are counted by matrix products over blocks of columns."""
+    """Ids, all shingles, bounds and sizes of the sets in a table of members. The shingles stay where Arrow has them."""
+    column = rows["shingles"].cast(pa.large_binary()).combine_chunks()
+    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[column.offset : column.offset + len(column) + 1] // 8
+    shingles = np.frombuffer(data, np.uint64, count=bounds[-1]) if data else np.zeros(0, np.uint64)
+    return rows["doc_id"].to_numpy(), shingles[bounds[0] :], bounds - bounds[0], np.diff(bounds)
+
+
+def _overlaps(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets have in common; set i is `shingles[first[i]:first[i + 1]]`, ascending. It
+    goes through the shingles a range of values at a time, so memory does not grow with the sets."""
+    sets, steps = len(first) - 1, len(shingles) // _STEP + 1
+    both, pairs = np.zeros((sets, sets), np.float32), np.zeros(sets * sets, np.float32)
+    edges = [np.uint64(k * 2**64 // steps) for k in range(1, steps)]
+    cuts = np.array([[a, *(a + np.searchsorted(shingles[a:b], edges)), b] for a, b in zip(first[:-1], first[1:])])
+    for k in range(steps):
+        ranges = cuts[:, k : k + 2]
+        part = np.concatenate([shingles[a:b] for a, b in ranges])
+        _add_overlaps(both, pairs, part, np.repeat(np.arange(sets), ranges[:, 1] - ranges[:, 0]))
+    pairs = pairs.reshape(sets, sets)
+    return both + pairs + pairs.T
+
+
+def _add_overlaps(both: np.ndarray, pairs: np.ndarray, shingles: np.ndarray, owner: np.ndarray) -> None:
+    """A shingle that few sets have adds its pairs one by one; the others are counted by matrix products over
+    blocks of columns. `pairs` counts each pair once, in the row of its first set."""
+    sets = len(both)
     _, code, held = np.unique(shingles, return_inverse=True, return_counts=True)
     order = np.lexsort((owner, code))
     order = order[held[code[order]] > 1]
-    code, owner = code[order], owner[order].astype(np.int64)
-    few = max(2, sets // 8)
+    code, owner = code[order], owner[order]
+    few = max(2, sets // 16)
     rare = held[code] <= few
-    both = np.zeros(sets * sets, np.float32)
     one, name = owner[rare], code[rare]
     for apart in range(1, min(few, int(held[name].max(initial=1)))):
         same = np.flatnonzero(name[apart:] == name[:-apart])
         if not len(same):
             break
-        np.add.at(both, one[same] * sets + one[same + apart], 1)
-    both = both.reshape(sets, sets)
-    both += both.T
+        np.add.at(pairs, one[same] * sets + one[same + apart], np.float32(1))
     one, name = owner[~rare], np.unique(code[~rare], return_inverse=True)[1]
     for start in range(0, int(name.max(initial=-1)) + 1, _COLUMNS):
         a, b = np.searchsorted(name, (start, start + _COLUMNS))
         block = np.zeros((sets, _COLUMNS), np.float32)
         block[one[a:b], name[a:b] - start] = 1
         both += block @ block.T
-    return both
 
 
 def _join_region(rows: pa.Table) -> pa.Table:
     """(a, b): each document of a region with the smallest one it is linked to, directly or through others."""
-    ids, shingles, _, n = _sets(rows)
-    both = _overlaps(shingles, np.repeat(np.arange(len(ids)), n), len(ids)).astype(np.float64)
-    near = 100 * both >= NEAR * (n + n[:, None] - both)
+    ids, shingles, first, n = _sets(rows)
+    both = _overlaps(shingles, first)
+    near = (100 + NEAR) * both.astype(np.int64) >= NEAR * (n + n[:, None])
     np.fill_diagonal(near, True)
     order = np.argsort(ids, kind="stable")
     near, group = near[np.ix_(order, order)], np.arange(len(ids))
@@ -380,7 +405,7 @@ def _small_regions(members: DataFrame, max_region: int, scratch: Scratch) -> Dat
             break
         inside = members.join(large, "region")
         pivots = inside.where(F.pmod(F.xxhash64("doc_id", "region"), F.col("count")) < PIVOTS).select(columns)
-        pieces = F.floor(F.col("count") / max_region).cast("int") + 1
+        pieces = F.floor(F.col("count") / CUT_AT_ONCE).cast("int") + 1
         part = F.pmod(F.xxhash64("doc_id"), pieces).cast("int")
         all_parts = scratch.keep(pivots.join(large, "region").select(*columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("part")))
         cut = scratch.keep(inside.select(*columns, part.alias("part")).groupBy("region", "part").cogroup(all_parts.groupBy("region", "part"))

@@ -107,7 +107,7 @@ def steps(texts: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
-def split(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int, Words]]:
+def split(texts: pa.Array, table: np.ndarray, step_bytes: int = STEP_BYTES) -> Iterator[tuple[int, int, Words]]:
     """The words of a batch of texts, a run of texts at a time."""
-    for row, stop, data, bounds in steps(texts):
+    for row, stop, data, bounds in steps(texts, step_bytes):
         yield row, stop, Words(data, bounds, table)
