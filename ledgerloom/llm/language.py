@@ -7,7 +7,6 @@ the one whose filter holds most of its n-grams, after each filter's false positi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ SLOTS_PER_GRAM, LOOKUPS = 16, 3
 #: Answer for a text without letters.
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _TABLE = np.where(ALPHANUMERIC, np.arange(256), 32).astype(np.uint8)
 _TABLE[65:91] += 32
 _TABLE[48:58] = 32
@@ -150,7 +148,7 @@ def identify(docs: DataFrame, filters: Filters | None) -> DataFrame:
         for batch in batches:
             for row, stop, data, bounds in steps(batch.column(1)):
                 part = batch.slice(row, stop - row)
-                letters = np.array([x is not None and _LETTER.search(x) is not None for x in part.column(1).to_pylist()])
+                letters = np.array([x is not None and any(map(str.isalpha, x)) for x in part.column(1).to_pylist()])
                 best, score = known.decide(data, bounds) if known else (np.zeros(stop - row, int), np.zeros(stop - row))
                 names = [known.languages[b] if known and ok else UNKNOWN for b, ok in zip(best, letters)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],

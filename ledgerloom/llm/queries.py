@@ -16,7 +16,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the learned rules keep it."""
     docs = table(spark, root, "documents")
-    return quality_rules.judge(docs, quality_rules.learn_rules(docs, table(spark, root, "labels")))
+    found = quality_rules.judge(docs, quality_rules.learn_rules(docs, table(spark, root, "labels")))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in first))
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
