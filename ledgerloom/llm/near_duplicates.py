@@ -15,6 +15,7 @@ joined exactly. Documents that one component already holds are never compared wi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import Scratch
+from ledgerloom.functions.sizing import broadcast_if_small
 from ledgerloom.llm.words import SPACED, Words, mix, split
 from ledgerloom.operators.components import connected_components
 
@@ -39,7 +41,7 @@ MAX_MET = 2000
 #: Regions up to this size are compared side by side, larger ones one by one.
 SMALL_MET = 8
 #: Documents of a region that is joined in one task.
-MAX_REGION = 1000
+MAX_REGION = 4000
 #: Pivots that cut a larger region, on average.
 PIVOTS = 16
 #: Documents that one task sends to their regions at once; each may go to several.
@@ -275,7 +277,8 @@ def _clusters(docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     calls = _calls(docs.where("doc_id is not null"), _common_shingles(docs), 2 * parts)
     shared = scratch.keep(calls.groupBy("part").applyInArrow(_meet, "region long, doc_id long, times long"))
     often = shared.groupBy("doc_id").agg(F.sum("times").alias("times"))
-    likely = often.join(sets.select("doc_id", "n", "sketch"), "doc_id").where(F.col("times") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 10)).drop("times")
+    likely = (sets.select("doc_id", "n", "sketch").join(broadcast_if_small(often), "doc_id")
+              .where(F.col("times") >= 1 + F.floor(F.ceil(F.col("n") * 0.75) / 10)).drop("times").dropDuplicates(["doc_id"]))
     links = (shared.select("region", "doc_id").distinct().join(likely, "doc_id").repartition("region").sortWithinPartitions("region", "doc_id")
              .select("region", "doc_id", "n", "sketch").mapInArrow(_meetings, "a long, b long"))
     found = connected_components(links)
@@ -300,7 +303,7 @@ def _members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         return ids[wanted].astype(np.int64), pa.array([found[first[k] : first[k + 1]].tobytes() for k in wanted], pa.binary())
 
     sets = _map(docs.where("doc_id is not null"), body, "doc_id long, shingles binary")
-    return clusters.join(sets, clusters["node"] == sets["doc_id"]).select(F.col("component").alias("region"), "doc_id", "shingles")
+    return sets.join(broadcast_if_small(clusters), F.col("node") == F.col("doc_id")).select(F.col("component").alias("region"), "doc_id", "shingles")
 
 
 def _common(one: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -326,24 +329,23 @@ def _sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def _overlaps(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How many shingles each two sets have in common; set i is `shingles[first[i]:first[i + 1]]`, ascending. It
+    """How many shingles each two sets have in common, in the row of the first of them; set i is `shingles[first[i]:first[i + 1]]`, ascending. It
     goes through the shingles a range of values at a time, so memory does not grow with the sets."""
     sets, steps = len(first) - 1, len(shingles) // _STEP + 1
-    both, pairs = np.zeros((sets, sets), np.float32), np.zeros(sets * sets, np.float32)
+    both = np.zeros(sets * sets, np.float32)
     edges = [np.uint64(k * 2**64 // steps) for k in range(1, steps)]
     cuts = np.array([[a, *(a + np.searchsorted(shingles[a:b], edges)), b] for a, b in zip(first[:-1], first[1:])])
     for k in range(steps):
         ranges = cuts[:, k : k + 2]
         part = np.concatenate([shingles[a:b] for a, b in ranges])
-        _add_overlaps(both, pairs, part, np.repeat(np.arange(sets), ranges[:, 1] - ranges[:, 0]))
-    pairs = pairs.reshape(sets, sets)
-    return both + pairs + pairs.T
+        _add_overlaps(both, part, np.repeat(np.arange(sets), ranges[:, 1] - ranges[:, 0]))
+    return both.reshape(sets, sets)
 
 
-def _add_overlaps(both: np.ndarray, pairs: np.ndarray, shingles: np.ndarray, owner: np.ndarray) -> None:
+def _add_overlaps(both: np.ndarray, shingles: np.ndarray, owner: np.ndarray) -> None:
     """A shingle that few sets have adds its pairs one by one; the others are counted by matrix products over
-    blocks of columns. `pairs` counts each pair once, in the row of its first set."""
-    sets = len(both)
+    blocks of columns."""
+    sets = math.isqrt(len(both))
     _, code, held = np.unique(shingles, return_inverse=True, return_counts=True)
     order = np.lexsort((owner, code))
     order = order[held[code[order]] > 1]
@@ -355,25 +357,26 @@ def _add_overlaps(both: np.ndarray, pairs: np.ndarray, shingles: np.ndarray, own
         same = np.flatnonzero(name[apart:] == name[:-apart])
         if not len(same):
             break
-        np.add.at(pairs, one[same] * sets + one[same + apart], np.float32(1))
+        np.add.at(both, one[same] * sets + one[same + apart], np.float32(1))
     one, name = owner[~rare], np.unique(code[~rare], return_inverse=True)[1]
     for start in range(0, int(name.max(initial=-1)) + 1, _COLUMNS):
         a, b = np.searchsorted(name, (start, start + _COLUMNS))
         block = np.zeros((sets, _COLUMNS), np.float32)
         block[one[a:b], name[a:b] - start] = 1
-        both += block @ block.T
+        both += (block @ block.T).ravel()
 
 
 def _join_region(rows: pa.Table) -> pa.Table:
     """(a, b): each document of a region with the smallest one it is linked to, directly or through others."""
     ids, shingles, first, n = _sets(rows)
-    both = _overlaps(shingles, first)
-    near = (100 + NEAR) * both.astype(np.int64) >= NEAR * (n + n[:, None])
+    both, chunks = _overlaps(shingles, first), [slice(k, k + 256) for k in range(0, len(ids), 256)]
+    near = np.concatenate([(100 + NEAR) * both[k].astype(np.int64) >= NEAR * (n + n[k, None]) for k in chunks])
+    near |= near.T
     np.fill_diagonal(near, True)
     order = np.argsort(ids, kind="stable")
     near, group = near[np.ix_(order, order)], np.arange(len(ids))
     while True:
-        least = np.where(near, group, len(ids)).min(axis=1)
+        least = np.concatenate([np.where(near[k], group, len(ids)).min(axis=1) for k in chunks])
         least = least[least]
         if (least == group).all():
             break
@@ -439,7 +442,7 @@ def near_duplicates(docs: DataFrame, max_region: int = MAX_REGION) -> DataFrame:
     sets = scratch.keep(shingle_sets(docs))
     classes = (sets.where("n > 0 and doc_id is not null").groupBy("n", "sign1", "sign2").agg(F.min("doc_id").alias("first")))
     classes = scratch.keep(sets.drop("sketch").join(classes, ["n", "sign1", "sign2"], "left").select("doc_id", "n", "first"))
-    members = scratch.keep(_members(docs, _clusters(docs, sets.dropDuplicates(["doc_id"]), scratch)))
+    members = scratch.keep(_members(docs, _clusters(docs, sets, scratch)))
     scratch.drop(sets)
     regions = _small_regions(members, max_region, scratch)
     links = regions.groupBy("region").applyInArrow(_join_region, "a long, b long")

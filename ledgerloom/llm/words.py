@@ -73,7 +73,7 @@ def _powers(count: int, base: np.uint64) -> np.ndarray:
     """The first `count` powers of `base`, kept up to one step's length."""
     kept = _kept.get(int(base))
     if kept is None or len(kept) < count:
-        kept = np.full(max(count, STEP_BYTES + 1), base, dtype=np.uint64)
+        kept = np.full(count + count // 4, base, dtype=np.uint64)
         kept[0] = 1
         np.multiply.accumulate(kept, out=kept)
         if count <= STEP_BYTES + 1:
