@@ -2,17 +2,20 @@
 
 The standard library's parser streams through a page once. Each block of text becomes a line with its
 ratio of characters to tags. Gaussian smoothing lets short lines between long ones share their
-neighbours' ratio, and a threshold between the two clusters of ratios selects the content. The smallest
-page element that holds all of the selected text and a headline is the article, and all its lines belong to it,
-short ones included. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never count.
+neighbours' ratio, and a threshold between the two clusters of ratios selects the content. The innermost
+page element with most of the selected text and a headline is the article, widened as long as that gains
+mainly selected lines. All lines of the article belong to it, short ones included. Menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments never count. A class name that only hints at one of
+them, such as "search-tips", doesn't remove the element with most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,38 +28,83 @@ _SILENT = frozenset("area base br col embed hr img input link meta param source
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article main section div body td blockquote".split())
 #: Words of class, id and role attributes that mark boilerplate.
-_NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|sponsored|promo|promotion|banner|cookie|cookies|consent|gdpr|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|menu|nav|navbar|navigation|breadcrumb|breadcrumbs|sidebar|aside|widget|related|recommended|share|sharing|social|"
-    r"header|masthead|footer|copyright|comment|comments|disqus|replies|respond|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+_NOISE = frozenset(
+    "ad ads advert adverts advertisement sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal "
+    "newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget related recommended share sharing social "
+    "header masthead footer copyright comment comments disqus replies respond complementary contentinfo search".split())
+_COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: Words that say where or how large an element is. Next to a word for boilerplate they leave no doubt.
+_PLAIN = frozenset("site page main top bottom global primary secondary inner outer wrap wrapper container area section block box bar list item items "
+                   "links form content text message overlay slot unit group row col".split())
+#: Words for an article. The header of one is no boilerplate.
+_ARTICLE = frozenset("article entry post story".split())
 #: Parts of class names that tell what an element has, not what it is.
 _HAS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
-#: Class names of a sidebar, or of a page layout with one.
-_SIDED = re.compile(r"(?<!\S)\S*(?:(?:left|right)[_-]sidebar|sidebar[_-](?:left|right))(?![^\s_-])\S*", re.I)
+
+#: How sure it is that an element is boilerplate. Of the last two kinds, what holds most of the page's text is kept;
+#: comments must hold a headline too.
+_CLEAN, _SURE, _DOUBTFUL, _PERHAPS_COMMENTS = range(4)
 
 #: Spread of the smoothing, in lines.
 SPREAD = 1.5
 
 
+def _boilerplate(marks: str, in_article: bool) -> int:
+    """What the class, id and role of an element say about it."""
+    out = _CLEAN
+    for name in _HAS.sub("", marks).lower().split():
+        words = set(re.split("[_-]+", name)) - {""}
+        noise = words & _NOISE
+        if noise == {"header"} and (in_article or words & _ARTICLE):
+            continue
+        if noise and words <= _NOISE | _PLAIN:
+            return _SURE
+        if noise:
+            out = max(out, _PERHAPS_COMMENTS if noise & _COMMENTS else _DOUBTFUL)
+    return out
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    box: int
+    headline: bool
+
+
+class _Element(NamedTuple):
+    tag: str
+    box: int
+    skipped: bool
+    in_article: bool
+    headline: bool
+
+
 class _Lines(HTMLParser):
-    """Lines of text with their number of tags, the container they stand in, and whether they are a headline."""
+    """Lines of text with their number of tags, the box they stand in, and whether they are a headline.
+
+    Boxes are numbered in page order, so a box comes after the one around it (`parents`)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[_Line] = []
         self.parents = [-1]
-        self.sided = [False]
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.tags = [""]
+        self._doubts = [_CLEAN]
+        self._open = [_Element("", 0, False, False, False)]
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
         self._tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._open[-1][1], self._within("h1")))
+            self.lines.append(_Line(text, self._tags, self._open[-1].box, self._open[-1].headline))
             self._tags = 0
         self._text = []
 
+    def _pop(self) -> None:
+        self._count[self._open.pop().tag] -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
         if tag == "br":
@@ -65,75 +113,102 @@ class _Lines(HTMLParser):
             self._end_line()
         if tag in _SILENT:
             return
-        if tag in ("p", "li") and self._open[-1][0] == tag:
-            self._open.pop()
-        _, inside, skipped = self._open[-1]
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        marks = "" if tag in ("body", "html", "article", "main") else _HAS.sub("", marks)
-        sided = tag in _CONTAINERS and bool(_SIDED.search(marks))
-        skipped = skipped or tag in _SKIPPED or (tag == "header" and not self._within("article")) or bool(
-            _NOISE.search(_SIDED.sub("", marks) if sided else marks))
-        if tag in _CONTAINERS:
-            self.parents.append(inside)
-            self.sided.append(sided)
-            inside = len(self.parents) - 1
-        self._open.append((tag, inside, skipped))
-
-    def _within(self, tag: str) -> bool:
-        return any(t == tag for t, _, _ in self._open)
+        if tag in ("p", "li") and self._open[-1].tag == tag:
+            self._pop()
+        around = self._open[-1]
+        marks = "" if tag in ("body", "html", "article", "main") else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        doubt = _boilerplate(marks, around.in_article) if marks else _CLEAN
+        if tag == "header" and not around.in_article and not _ARTICLE & set(re.split(r"[\s_-]+", marks.lower())):
+            doubt = _SURE
+        skipped, box = around.skipped or tag in _SKIPPED or doubt == _SURE, around.box
+        if not skipped and (tag in _CONTAINERS or doubt):
+            self.parents.append(box)
+            self.tags.append(tag)
+            self._doubts.append(doubt)
+            box = len(self.parents) - 1
+        self._open.append(_Element(tag, box, skipped, around.in_article or tag in ("article", "main"), around.headline or tag == "h1"))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag not in _INLINE:
             self._end_line()
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k][0] == tag:
-                del self._open[k:]
-                break
-            if tag in _INLINE and self._open[k][0] not in _INLINE:
-                break
+        if not self._count[tag]:
+            return
+        if tag in _INLINE:
+            # an end tag within a line closes nothing beyond it
+            k = len(self._open) - 1
+            while self._open[k].tag != tag and self._open[k].tag in _INLINE:
+                k -= 1
+            if self._open[k].tag != tag:
+                return
+        while self._open[-1].tag != tag:
+            self._pop()
+        self._pop()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].skipped:
             self._text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_line()
-        if any(self.sided):
-            self._drop_sidebars()
+        if any(self._doubts):
+            self._drop_boilerplate()
+
+    def sums(self, values: Iterable[int]) -> list[int]:
+        """For each box, the sum of `values`, one a line, over the lines in it."""
+        out = [0] * len(self.parents)
+        for line, value in zip(self.lines, values):
+            out[line.box] += value
+        for box in range(len(out) - 1, 0, -1):
+            out[self.parents[box]] += out[box]
+        return out
+
+    def _drop_boilerplate(self) -> None:
+        """Drop boxes that may be boilerplate, but for those with most of the text."""
+        held, headlines = self.sums(len(x.text) for x in self.lines), self.sums(x.headline for x in self.lines)
+        dropped = [False] * len(self.parents)
+        for box in range(1, len(dropped)):
+            kept = 2 * held[box] > held[0] and (self._doubts[box] != _PERHAPS_COMMENTS or headlines[box])
+            dropped[box] = dropped[self.parents[box]] or (self._doubts[box] != _CLEAN and not kept)
+        lines, tags, self.lines = self.lines, 0, []
+        for line in lines:
+            tags += line.tags
+            if not dropped[line.box]:
+                self.lines.append(line._replace(tags=tags))
+                tags = 0
 
-    def held(self, lines: list[tuple[str, int, int, bool]]) -> Counter[int]:
-        """Characters of `lines` in each container."""
-        out: Counter[int] = Counter()
-        for text, _, box, _ in lines:
+    def article(self, content: list[bool]) -> list[str]:
+        """The lines of the article, given which lines of the page look like content."""
+        lines, good = self.sums(1 for _ in self.lines), self.sums(content)
+        held = self.sums(len(x.text) * c for x, c in zip(self.lines, content))
+        # the boxes with most of the content lie within each other, the innermost one was opened last
+        chosen = max(box for box, n in enumerate(held) if 2 * n > held[0])
+        headlines = [k for k, x in enumerate(self.lines) if x.headline]
+        if headlines and not self.sums(x.headline for x in self.lines)[chosen]:
+            # the article's own headline is the last one above it
+            first = next(k for k, c in enumerate(content) if c)
+            box, around = self.lines[max((k for k in headlines if k < first), default=headlines[0])].box, set()
             while box >= 0:
-                out[box] += len(text)
+                around.add(box)
                 box = self.parents[box]
-        return out
-
-    def smallest(self, lines: list[tuple[str, int, int, bool]]) -> list[bool]:
-        """For each container, whether it is or lies in the smallest one that holds all of `lines`."""
-        held = self.held(lines)
-        # the innermost box is the last one opened
-        chosen = max(b for b, n in held.items() if n == held[0])
+            while chosen not in around:
+                chosen = self.parents[chosen]
+        box = chosen
+        while box > 0:
+            if self.tags[box] == "article":
+                chosen = box
+            box = self.parents[box]
+        while chosen > 0 and self.tags[chosen] not in ("article", "main"):
+            around = self.parents[chosen]
+            if 2 * (good[around] - good[chosen]) < lines[around] - lines[chosen]:
+                break
+            chosen = around
         inside = [chosen == 0]
         for box in range(1, len(self.parents)):
             inside.append(box == chosen or inside[self.parents[box]])
-        return inside
-
-    def _drop_sidebars(self) -> None:
-        """Drop sidebars. What holds over half of the text is no sidebar but the layout around one."""
-        held, lines, tags = self.held(self.lines), self.lines, 0
-        dropped = [False] * len(self.parents)
-        for box in range(1, len(dropped)):
-            dropped[box] = dropped[self.parents[box]] or (self.sided[box] and 2 * held[box] <= held[0])
-        self.lines = []
-        for text, own, box, headline in lines:
-            tags += own
-            if not dropped[box]:
-                self.lines.append((text, tags, box, headline))
-                tags = 0
+        return [x.text for x in self.lines if inside[x.box]]
 
 
 def _threshold(ratios: np.ndarray) -> float:
@@ -160,18 +235,11 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines])
+    ratios = np.array([len(x.text) / max(x.tags, 1) for x in lines])
     reach = int(3 * SPREAD)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
     smooth = np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
-    content = np.flatnonzero(smooth >= _threshold(smooth))
-    inside = parser.smallest([lines[k] for k in content])
-    headlines = [k for k, line in enumerate(lines) if line[3]]
-    if headlines and not any(inside[lines[k][2]] for k in headlines):
-        # the article's own headline is the last one above it
-        nearest = max((k for k in headlines if k < content[0]), default=headlines[0])
-        inside = parser.smallest([lines[k] for k in (nearest, *content)])
-    return "\n\n".join(text for text, _, box, _ in lines if inside[box])
+    return "\n\n".join(parser.article((smooth >= _threshold(smooth)).tolist()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

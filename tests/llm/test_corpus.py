@@ -139,6 +139,25 @@ def test_page_text_keeps_the_whole_article():
             assert html_text.main_text(page) == whole
 
 
+def test_page_text_finds_the_article_among_misleading_marks():
+    parts = [f"Paragraph {k} " + "of some length, with words. " * 9 for k in range(8)]
+    body, whole = "".join(f"<p>{x}</p>" for x in parts), "\n\n".join(x.strip() for x in ["Headline", *parts])
+    outside = f"<div><p>{'A long text about this site. ' * 20}</p></div><ul>{'<li><a href=/>Link</a></li>' * 20}</ul>"
+    for page in (f"<main><header><h1>Headline</h1></header>{body}</main>",
+                 f"<div class='entry-header'><h1>Headline</h1></div><div class='entry-content'>{body}</div>",
+                 f"<div class='post search-tips'><h1>Headline</h1>{body}</div>",
+                 f"<div class='post comments-open'><h1>Headline</h1>{body}<div class='comment-list'>{body * 3}</div></div>",
+                 f"<article><h1>Headline</h1>{body}</article>{outside}",
+                 f"<div><h1>Headline</h1>{body}</div>{outside}",
+                 f"<div><section><h1>Headline</h1>{body[:len(body) // 2]}</section><section>{body[len(body) // 2:]}</section></div>{outside}"):
+        found = html_text.main_text(f"<body><nav>Home</nav>{page}<footer>c</footer></body>")
+        assert found.replace("\n\n", " ").split() == whole.split()
+
+
+def test_page_text_of_deeply_nested_elements():
+    assert html_text.main_text("<div>line of text" * 50_000).count("line of text") == 50_000
+
+
 def test_licenses_differ_by_telling_words():
     match = license_scan.Templates().match
     assert match("Licensed under the Apache License, Version 2.0.")[0] == "Apache-2.0"
