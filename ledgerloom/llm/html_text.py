@@ -222,7 +222,8 @@ def _threshold(ratios: np.ndarray) -> float:
         if abs(new - border) < 1e-6:
             break
         border = new
-    return border
+    # lines with equal ratios differ by rounding only
+    return border - 1e-6
 
 
 def main_text(html: str | None) -> str:
