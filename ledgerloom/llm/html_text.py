@@ -47,6 +47,8 @@ _CLEAN, _SURE, _DOUBTFUL, _PERHAPS_COMMENTS = range(4)
 
 #: Spread of the smoothing, in lines.
 SPREAD = 1.5
+#: Short lines, such as a lead or an author's name, that may stand beside the element with the article's text.
+STRAY = 2
 
 
 def _boilerplate(marks: str, in_article: bool) -> int:
@@ -202,7 +204,8 @@ class _Lines(HTMLParser):
             box = self.parents[box]
         while chosen > 0 and self.tags[chosen] not in ("article", "main"):
             around = self.parents[chosen]
-            if 2 * (good[around] - good[chosen]) < lines[around] - lines[chosen]:
+            gained = good[around] - good[chosen]
+            if lines[around] - lines[chosen] - gained > gained + STRAY:
                 break
             chosen = around
         inside = [chosen == 0]

@@ -149,6 +149,7 @@ def test_page_text_finds_the_article_among_misleading_marks():
                  f"<div class='post comments-open'><h1>Headline</h1>{body}<div class='comment-list'>{body * 3}</div></div>",
                  f"<article><h1>Headline</h1>{body}</article>{outside}",
                  f"<div><h1>Headline</h1>{body}</div>{outside}",
+                 f"<div><p>Headline</p><div>{body}</div></div>{outside}",
                  f"<div><section><h1>Headline</h1>{body[:len(body) // 2]}</section><section>{body[len(body) // 2:]}</section></div>{outside}"):
         found = html_text.main_text(f"<body><nav>Home</nav>{page}<footer>c</footer></body>")
         assert found.replace("\n\n", " ").split() == whole.split()
