@@ -5,13 +5,18 @@ dictionary. The more of a block a template explains, the smaller it gets, so the
 templates. The best ones are then compared word by word: a winner must lack none of the words that tell
 licenses apart (versions, "nc", "not") and hardly any other. Its words are then cut out and the rest of the
 block is matched again, as a block can hold several notices.
+
+Long blocks are matched by windows a few templates long, so the time of a text grows with its length. Templates
+whose words a window lacks could never win there and are not tried.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +32,8 @@ GAP = 3
 LEAST_REDUCTION = 0.2
 #: Share of a template's words that may be missing or different.
 DIFFERENT = 0.1
+#: Words in the longest short template. Short and long ones are matched by windows of their own.
+SHORT = 30
 
 _CUE = re.compile(CUE)
 #: Words that continue a block that has begun, and versions cut off by the point of "v."
@@ -55,51 +62,108 @@ def blocks(text: str) -> list[tuple[int, int]]:
     return [(a, a + len(text[a:b].rstrip())) for a, b in out]
 
 
+class Match(NamedTuple):
+    """A confirmed template, and the places of its first and last word."""
+
+    license: str
+    reduction: float
+    missing: int
+    added: int
+    first: int
+    last: int
+
+
 class Templates:
     """The templates as words and as compressors that know them."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> None:
         self.names = [name for name, _ in templates]
         self.words = [_WORD.findall(text.lower()) for _, text in templates]
+        self.counts = [Counter(words) for words in self.words]
+        self.telling = [set(filter(_TELLING.fullmatch, words)) for words in self.words]
         self.plain = self._compressor(None)
         self.sizes = [len(self.plain.compress(" ".join(text.lower().split()).encode())) for _, text in templates]
         self.known = [self._compressor(" ".join(text.lower().split())) for _, text in templates]
+        long = [k for k, words in enumerate(self.words) if len(words) > SHORT]
+        short = [k for k, words in enumerate(self.words) if len(words) <= SHORT]
+        #: Templates of similar length, long ones first, and the most words that a notice by one of them can have.
+        self.groups = [(group, int((1 + DIFFERENT) * max(len(self.words[k]) for k in group)) + 1) for group in (long, short) if group]
 
     @staticmethod
     def _compressor(text: str | None) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if text else None
         return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False)
 
-    def match(self, block: str) -> tuple[str, float, int, int, int, int] | None:
-        """License, size reduction, words missing and added, and start and end in `block` of the best template that is confirmed."""
-        data, places = " ".join(block.lower().split()).encode(), list(_WORD.finditer(block))
+    def _possible(self, k: int, counts: Counter[str]) -> bool:
+        """Whether words with these counts can hold template `k` with few enough differences."""
+        if not self.telling[k] <= counts.keys():
+            return False
+        return sum(min(n, counts[w]) for w, n in self.counts[k].items()) >= (1 - DIFFERENT) * len(self.words[k])
+
+    def match(self, block: str, words: list[str] | None = None, group: list[int] | None = None) -> Match | None:
+        """The best template of `group` (default: of all) that is confirmed in `block`, whose words may be given."""
+        words = _WORD.findall(block.lower()) if words is None else words
+        counts = Counter(words)
+        possible = [k for k in (range(len(self.names)) if group is None else group) if self._possible(k, counts)]
+        if not possible:
+            return None
+        data = " ".join(block.lower().split()).encode()
         alone = len(self.plain.compress(data))
-        words = SequenceMatcher(None, [], [m[0].lower() for m in places], autojunk=False)
+        matcher = SequenceMatcher(None, [], words, autojunk=False)
         best = None
-        for k, known in enumerate(self.known):
-            saved = alone - len(known.compress(data))
+        for k in possible:
+            saved = alone - len(self.known[k].compress(data))
             if saved < LEAST_REDUCTION * min(alone, self.sizes[k]):
                 continue
-            missing, added, first, last = self._differences(self.words[k], words)
+            missing, added, first, last = self._differences(self.words[k], matcher)
             if not any(map(_TELLING.fullmatch, missing + added)) and len(missing) + len(added) <= DIFFERENT * len(self.words[k]):
                 better = len(self.words[k]) - len(missing), saved / alone
                 if best is None or better > best[0]:
-                    best = better, (self.names[k], saved / alone, len(missing), len(added), places[first].start(), places[last].end())
+                    best = better, Match(self.names[k], saved / alone, len(missing), len(added), first, last)
         return best and best[1]
 
     def notices(self, text: str, start: int, end: int) -> list[dict]:
         """All notices in a block of `text`. A single one takes the whole block as its place, several take their own words."""
-        out, parts = [], [(start, end)]
-        while parts:
-            a, b = parts.pop()
-            found = self.match(text[a:b])
-            if found:
-                name, reduction, missing, added, first, last = found
-                out.append({"license": name, "start": a + first, "end": a + last, "reduction": reduction, "missing": missing, "added": added})
-                parts += [(a, a + first), (a + last, b)]
-        if len(out) == 1:
-            out[0] |= {"start": start, "end": end}
-        return sorted(out, key=lambda x: x["start"])
+        places = [(m.start(), m.end()) for m in _WORD.finditer(text, start, end)]
+        words = [text[a:b].lower() for a, b in places]
+        found: list[Match] = []
+        free = [(0, len(words))]
+        for group, longest in self.groups:
+            parts, free = free[::-1], []
+            while parts:
+                a, b = parts.pop()
+                stop = min(a + 3 * longest, b)
+                if a >= stop:
+                    continue
+                best = self.match(text[places[a][0] : places[stop - 1][1]], words[a:stop], group)
+                if best is None:
+                    # a notice that the window cuts off starts in its last third
+                    if stop < b:
+                        free.append((a, a + 2 * longest))
+                        parts.append((a + 2 * longest, b))
+                    else:
+                        free.append((a, b))
+                elif stop < b and best.first > 2 * longest:
+                    # what follows the window may belong to this notice: look at it again from its start
+                    parts += [(a + best.first, b), (a, a + best.first)]
+                else:
+                    found.append(best._replace(first=a + best.first, last=a + best.last))
+                    parts += [(a + best.last + 1, b), (a, a + best.first)]
+            free = self._joined(free)
+        found.sort(key=lambda m: m.first)
+        return [{"license": m.license, "start": start if len(found) == 1 else places[m.first][0], "end": end if len(found) == 1 else places[m.last][1],
+                 "reduction": m.reduction, "missing": m.missing, "added": m.added} for m in found]
+
+    @staticmethod
+    def _joined(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Neighbouring parts as one."""
+        out: list[tuple[int, int]] = []
+        for a, b in parts:
+            if out and out[-1][1] == a:
+                out[-1] = out[-1][0], b
+            else:
+                out.append((a, b))
+        return out
 
     @staticmethod
     def _differences(template: list[str], words: SequenceMatcher) -> tuple[list[str], list[str], int, int]:

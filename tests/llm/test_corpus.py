@@ -174,6 +174,13 @@ def test_every_license_of_a_text_is_found(frame):
         [name] for name, _ in license_scan.TEMPLATES if name.startswith(("BSD", "CC0", "Unl", "EPL")))]
 
 
+def test_licenses_of_a_text_with_many_notices():
+    known = license_scan.TEMPLATES
+    names, texts = zip(*(known[7 * k % len(known)] for k in range(300)))
+    templates, text = license_scan.Templates(), " ".join(x if x.endswith(".") else f"{x}." for x in texts)
+    assert [n["license"] for a, b in license_scan.blocks(text) for n in templates.notices(text, a, b)] == list(names)
+
+
 def test_quality_scores_follow_labels(frame):
     rows = [(i, LONG + (" ### $$$" * 30 if i % 2 else ""), None, "s", i) for i in range(80)]
     docs = frame(rows, "doc_id long, text string, lang string, source string, n_chars long")
