@@ -4,14 +4,15 @@ Known formats are found by pattern. Any other long run of key characters goes th
 randomness tests in the encoding it seems to have (hex, base32, alphanumeric, base64): chi-squared
 uniformity of its symbols, runs above and below the middle of the alphabet, and correlation of
 neighbours. What passes all three gets the chance that ordinary text of the same length would repeat
-so few symbols; short strings cannot reach a small one. The Benjamini-Hochberg rule over all
-candidates of the corpus then keeps the expected share of false finds under `FALSE_SHARE`.
+so few symbols; short strings cannot reach a small one. The Benjamini-Hochberg rule over all strings
+tested in the corpus, ordinary ones included, then keeps the expected share of false finds under `FALSE_SHARE`.
 
 Everything is a DataFrame expression, so scans run inside the JVM without a shuffle of texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import pi, sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,10 @@ KNOWN = {
 #: Kind of a find that only the randomness tests make.
 RANDOM = "random"
 _KEY = "A-Za-z0-9+/_-"
+#: Stands for each character of a known find while other strings are searched. Unicode keeps it out of texts.
+_TAKEN = "\uffff"
 #: Long runs of key characters with a digit and a letter, and their padding. Any other "=" parts a name from its value.
-CANDIDATE = rf"(?<![{_KEY}])(?=[{_KEY}]*[0-9])(?=[{_KEY}]*[A-Za-z])[{_KEY}]{{20,}}(?:=+(?![={_KEY}]))?"
+CANDIDATE = rf"(?<![\uffff{_KEY}])(?=[{_KEY}]*[0-9])(?=[{_KEY}]*[A-Za-z])[{_KEY}]{{20,}}+(?!\uffff)(?:=+(?![={_KEY}]))?"
 
 #: Encodings from narrow to wide: what a string must match, its symbols in order, and the chance that
 #: two symbols of an ordinary string are equal (letters of text, or padded and counted-up hex).
@@ -55,15 +58,47 @@ FALSE_SHARE = 0.01
 _BINS_PER_POWER = 10
 
 
+#: Values summed at a time. Arrays grow by copying, so long ones are built from parts.
+_PART = 256
+
+
+def _running_sums(values: Column) -> Column:
+    """The sum of `values` up to each of them."""
+    def sums(v: Column) -> Column:
+        return F.slice(F.aggregate(v, F.array(F.lit(0)), lambda s, x: F.concat(s, F.array(F.element_at(s, -1) + x))), F.lit(2), F.size(v))
+
+    def joined(parts: Column) -> Column:
+        return _let(F.concat(F.array(F.lit(0)), sums(F.transform(parts, lambda p: F.element_at(p, -1)))),
+                    lambda before: F.flatten(F.transform(parts, lambda p, i: F.transform(p, lambda x: x + F.get(before, i)))))
+
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _PART).cast("int")), lambda i: sums(F.slice(values, i * _PART + 1, F.lit(_PART))))
+    return F.when(F.size(values) == 0, F.array().cast("array<int>")).otherwise(_let(parts, joined))
+
+
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """Matches of `pattern`, each with the text before it and one group; last comes the text after all."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
+
+
 def _found(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches of `pattern`: start and end in characters, the match, and one group of it."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    matches = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                           F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string,part:string>>").alias("out"))
-    step = lambda s, m: F.struct((s["at"] + m["gap"] + F.length(m["match"])).alias("at"), F.concat(s["out"], F.array(F.struct(
-        (s["at"] + m["gap"]).alias("start"), (s["at"] + m["gap"] + F.length(m["match"])).alias("end"), m["match"].alias("match"), m["part"].alias("part")))).alias("out"))
-    return F.aggregate(F.filter(matches, lambda m: m["match"].isNotNull()), start, step, lambda s: s["out"])
+    def placed(matches: Column) -> Column:
+        ends = _running_sums(F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["match"])))
+        return F.transform(F.arrays_zip(matches.alias("m"), ends.alias("end")), lambda x: F.struct(
+            (x["end"] - F.length(x["m"]["match"])).alias("start"), x["end"].alias("end"), x["m"]["match"].alias("match"), x["m"]["part"].alias("part")))
+
+    return _let(F.filter(_matches(text, pattern, group), lambda m: m["match"].isNotNull()), placed)
+
+
+def _without_known(text: Column) -> Column:
+    """`text` with every character of known finds replaced, so that other finds keep their places."""
+    def cover(text: Column, pattern: str, group: int, least: int, likely) -> Column:
+        covered = lambda m: F.when(F.length(m["part"]) >= least, F.repeat(F.lit(_TAKEN), F.length(m["match"]))).otherwise(F.coalesce(m["match"], F.lit("")))
+        return _let(text, lambda t: F.when(likely(t), F.array_join(
+            F.transform(_matches(t, pattern, group), lambda m: F.concat(m["before"], covered(m))), "")).otherwise(t))
+
+    return reduce(lambda t, kind: cover(t, *kind), KNOWN.values(), text)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -113,18 +148,19 @@ def ordinary_chance(found: Column) -> Column:
 
 
 def _candidates(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """The columns `carry` of `docs`, known finds, and random-looking strings outside them with their chances."""
+    """The columns `carry` of `docs`, known finds, the number of strings tested outside them, and those that look random with their chances."""
     text = F.coalesce(docs["text"], F.lit(""))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     named = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
     long_enough = lambda least: lambda m: F.length(m["part"]) >= least
     known = [F.when(likely(text), F.transform(F.filter(_found(text, pattern, group), long_enough(least)), named(kind))).otherwise(none)
              for kind, (pattern, group, least, likely) in KNOWN.items()]
-    other = F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), F.transform(_found(text, CANDIDATE), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), ordinary_chance(m["match"]).alias("chance"))))
+    tried = lambda t: F.transform(_found(t, CANDIDATE), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), ordinary_chance(m["match"]).alias("chance")))
+    other = F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), _let(_without_known(text), tried))
     other = F.coalesce(other, F.array().cast("array<struct<start:int,end:int,chance:double>>"))
-    return docs.select(F.struct(*(docs[c] for c in carry)).alias("row"), F.concat(*known).alias("known"), other.alias("other")).withColumn(
-        "other", F.filter("other", lambda m: (m["chance"] < 0.5) & ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))))
+    found = docs.select(F.struct(*(docs[c] for c in carry)).alias("row"), F.concat(*known).alias("known"), other.alias("other"))
+    return found.select("row", "known", F.size("other").alias("tested"), F.filter("other", lambda m: m["chance"] < 0.5).alias("other"))
 
 
 def _bin(chance: Column) -> Column:
@@ -135,7 +171,7 @@ def _least_bin(found: DataFrame) -> int:
     """The bin from which on candidates are reported. Only counts by bin, 300 at most, reach the driver."""
     counts = found.select(F.explode("other").alias("m")).groupBy(_bin(F.col("m.chance")).alias("bin")).count().collect()
     total, chosen = 0, 10**9
-    tested = sum(r["count"] for r in counts)
+    tested = found.agg(F.sum("tested")).first()[0] or 0
     for r in sorted(counts, key=lambda r: -r["bin"]):
         total += r["count"]
         if 10 ** (-r["bin"] / _BINS_PER_POWER) * tested <= FALSE_SHARE * total:
@@ -157,16 +193,26 @@ def find_secrets(docs: DataFrame, carry: list[str]) -> DataFrame:
     return found.select("row", F.transform(F.sort_array(F.transform(F.concat("known", other), order)), lambda x: x["span"]).alias("spans"))
 
 
+#: Characters of a text that are masked at a time, as each cut counts characters from the start.
+_SEGMENT = 8192
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """`docs` with each secret in `text` replaced by `mask`; overlapping finds are one. A column
     `n_chars` is counted anew for the texts that changed. All else stays, null texts included."""
     found = find_secrets(docs, docs.columns)
     text = F.col("row.text")
-    step = lambda s, x: F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"),
-        F.when(x["start"] < s["at"], s["out"]).otherwise(F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask))).alias("out"))
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+    def masked(begin: Column, part: Column) -> Column:
+        """A part of the text that starts at `begin`. A find that began before it has its mask there."""
+        here = F.filter("spans", lambda x: (x["end"] > begin) & (x["start"] < begin + _SEGMENT))
+        step = lambda s, x: F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] < s["at"], s["out"]).otherwise(
+            F.concat(s["out"], F.substring(part, s["at"] - begin + 1, x["start"] - s["at"]), F.lit(mask))).alias("out"))
+        return F.aggregate(here, F.struct(begin.alias("at"), F.lit("").alias("out")), step,
+                           lambda s: F.concat(s["out"], F.substring(part, s["at"] - begin + 1, F.lit(_SEGMENT))))
+
+    begins = F.sequence(F.lit(0), F.length(text), F.lit(_SEGMENT))
+    clean = F.array_join(F.transform(begins, lambda begin: _let(F.substring(text, begin + 1, F.lit(_SEGMENT)), lambda part: masked(begin, part))), "")
     changed = F.size("spans") > 0
     out = found.select("row", F.when(changed, clean).otherwise(text).alias("clean"), changed.alias("changed"))
     return out.select(*(F.col("clean").alias(c) if c == "text" else

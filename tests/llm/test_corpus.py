@@ -78,6 +78,23 @@ def test_secrets_assigned_to_names(frame):
     assert found == {1: [key], 2: [key, padded], 3: []}
 
 
+def test_secrets_of_a_long_text(frame):
+    # Hashes and passwords made up for this test.
+    parts = [f"é{k} " + (f"secret={k:040x}" if k % 3 else f"{k:032x}") + " 😀" for k in range(2000)]
+    docs = frame([(1, "\n".join(parts)), (2, "x" * 8190 + " token=abcdefgh12 end")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert found[1].split("\n") == [f"é{k} [secret] 😀" for k in range(2000)]
+    assert found[2] == "x" * 8190 + " [secret] end"
+
+
+def test_ordinary_strings_count_as_tested(frame):
+    # A random string made up for this test. Among many ordinary ones, weak evidence for a string isn't enough.
+    rare, names = "k3vq9xt7mb2nl5wr8yh1", [f"the_value_of_setting_{k}_in_the_{k}th_table_of_names" for k in range(3000)]
+    alone, among = (secret_scan._candidates(frame([(1, text)], "doc_id long, text string"), ["doc_id"]) for text in (rare, " ".join([rare, *names])))
+    assert alone.first().tested == 1 and among.first().tested == 3001
+    assert secret_scan._least_bin(alone) <= secret_scan._least_bin(among)
+
+
 def test_personal_data_keeps_certain_spans(frame):
     # Addresses and numbers made up for this test.
     rows = [(1, None), (2, ""), (3, "é a@b@c.d +1 (017) 555-7713, 1.2.3.4, 300.1.1.1, 4111 1111 1111 1111")]
