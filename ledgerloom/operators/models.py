@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.snapshots import materialize
+
 
 def return_risk(shipments: DataFrame, orders: DataFrame, holdout_from: str
                 ) -> tuple[DataFrame, float | None]:
@@ -66,7 +68,9 @@ def daily_sales_forecast(daily: DataFrame, horizon_days: int = 28, level_days: i
     the last ``level_days`` days; each weekday gets the ratio of its mean over
     the last ``season_weeks`` weeks to the overall mean of those weeks.  The
     only value brought to the driver is the last business day of the data.
+    The daily rows are written once, since every part of the model reads them.
     """
+    daily = materialize(daily.select("store_id", "business_day", "sales_minor"), "daily-sales")
     end = daily.agg(F.max("business_day").alias("end")).first()["end"]
     if end is None:
         return daily.sparkSession.createDataFrame(
@@ -100,6 +104,7 @@ def backtest_forecast(daily: DataFrame, holdout_days: int = 28) -> DataFrame:
     Per store: forecast and actual totals over the held-out days and the
     weighted absolute percentage error.
     """
+    daily = materialize(daily.select("store_id", "business_day", "sales_minor"), "daily-sales")
     end = daily.agg(F.max("business_day").alias("end")).first()["end"]
     cut = end - dt.timedelta(days=holdout_days)
     fc = daily_sales_forecast(daily.where(F.col("business_day") <= F.lit(cut)), holdout_days)

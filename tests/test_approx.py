@@ -1,11 +1,12 @@
 """Approximate reports stay within their stated error against brute force."""
 
+import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import latency
+from ledgerloom.operators import latency, models
 from ledgerloom.plans import reports
 from ledgerloom.plans.ledger import Ledger
 
@@ -64,3 +65,21 @@ def test_forecast_covers_each_store_after_the_data(spark, data_dir):
     for r in stats.collect():
         assert r["n"] == 28 and r["first"] > end
     assert fc.where("forecast_sales_minor < 0").count() == 0
+
+
+def _counted(spark, df):
+    """`df` with a column that counts how often its rows are computed."""
+    times = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            times.add(batch.num_rows)
+            yield batch
+    return df.coalesce(1).mapInArrow(count, df.schema), times
+
+
+def test_forecast_computes_its_history_once(spark, frame):
+    days = [("st-a", dt.date(2025, 8, 1) + dt.timedelta(days=k), 100 + k) for k in range(60)]
+    daily, times = _counted(spark, frame(days, "store_id string, business_day date, sales_minor bigint"))
+    assert models.daily_sales_forecast(daily).count() == 28
+    assert times.value == len(days)
