@@ -28,7 +28,8 @@ def return_risk(shipments: DataFrame, orders: DataFrame, holdout_from: str
     Training rows are finished (delivered or returned) shipments of orders
     created before ``holdout_from``; finished shipments of later orders form
     the holdout.  Returns (scores, holdout ROC area or None if the holdout
-    lacks either class).
+    lacks either class).  Fitting, evaluation and scores all read the joined
+    rows, so those are written once.
     """
     t = F.lit(holdout_from).cast("timestamp")
     rows = shipments.join(orders.select("store_id", "order_id", "total_minor", "created_at"),
@@ -37,6 +38,7 @@ def return_risk(shipments: DataFrame, orders: DataFrame, holdout_from: str
                                                 .cast("double")))
     finished = F.col("status").isin("delivered", "returned")
     rows = rows.withColumn("label", (F.col("status") == "returned").cast("double"))
+    rows = materialize(rows.select("store_id", "shipping_partner", "awb", "status", "created_at", "log_value", "label"), "return-risk")
     train = rows.where(finished & (F.col("created_at") < t))
     hold = rows.where(finished & (F.col("created_at") >= t))
 

@@ -83,3 +83,13 @@ def test_forecast_computes_its_history_once(spark, frame):
     daily, times = _counted(spark, frame(days, "store_id string, business_day date, sales_minor bigint"))
     assert models.daily_sales_forecast(daily).count() == 28
     assert times.value == len(days)
+
+
+def test_return_risk_computes_its_shipments_once(spark, frame):
+    at = dt.datetime(2025, 10, 1)
+    orders = [("st-a", k, 1000 * k, at + dt.timedelta(days=k)) for k in range(60)]
+    ships = [("st-a", ("velocity", "itl")[k % 2], f"awb-{k}", k, ("delivered", "returned")[k % 3 == 0]) for k in range(60)]
+    shipments, times = _counted(spark, frame(ships, "store_id string, shipping_partner string, awb string, order_id bigint, status string"))
+    scores, area = models.return_risk(shipments, frame(orders, "store_id string, order_id bigint, total_minor bigint, created_at timestamp"), "2025-11-01T00:00:00Z")
+    assert scores.where("return_score between 0 and 1").count() == 60 and 0 <= area <= 1
+    assert times.value == len(ships)
