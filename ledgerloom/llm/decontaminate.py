@@ -143,9 +143,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A null id is judged by its own text like any other.
     """
-    whole = F.struct(*(docs[c] for c in docs.columns))
-    judged = find_passages(docs.select(whole.alias("doc_id"), docs["text"]), benchmark)
-    return judged.where(F.size("hits") == 0).select("doc_id.*")
+    # the other columns travel as the id, and the text only once
+    others = [docs[c] for c in docs.columns if c != "text"]
+    judged = find_passages(docs.select((F.struct(*others) if others else F.lit(0)).alias("doc_id"), docs["text"]), benchmark)
+    return judged.where(F.size("hits") == 0).select(*(F.col("text") if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns))
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ SPACED[[32, 9, 10, 11, 12, 13]] = False
 ALPHANUMERIC = np.ones(256, dtype=bool)
 ALPHANUMERIC[:128] = [chr(b).isalnum() for b in range(128)]
 
-#: Bytes of text that one step handles, so memory stays flat whatever a batch holds.
-STEP_BYTES = 4 << 20
+#: Bytes of text that one step handles, so memory stays flat whatever a batch holds. A step takes about 60 times as much.
+STEP_BYTES = 1 << 20
 
 
 class Words:

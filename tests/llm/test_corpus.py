@@ -230,3 +230,15 @@ def test_best_path_of_a_unigram_model():
 
 def _cuts(text):
     return [re.findall(".", text)[:0]] if not text else [[text[:k], *rest] for k in range(1, len(text) + 1) for rest in _cuts(text[k:])]
+
+
+def test_decontamination_carries_each_text_once(frame, monkeypatch):
+    seen, find = [], decontaminate.find_passages
+    monkeypatch.setattr(decontaminate, "find_passages", lambda docs, benchmark: seen.append(docs.schema) or find(docs, benchmark))
+    passage = "one two three four five six seven eight nine ten"
+    docs = frame([("en", f"so {passage} then", 1), ("de", "kept", None), (None, None, 3)], "lang string, text string, doc_id long")
+    kept = decontaminate.drop_contaminated(docs, frame([(1, passage)], "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == [("de", "kept", None), (None, None, 3)]
+    assert seen[0].simpleString().count("text") == 1
+    texts = decontaminate.drop_contaminated(docs.select("text"), frame([(1, passage)], "item_id long, text string"))
+    assert sorted(map(tuple, texts.collect()), key=str) == [("kept",), (None,)]
