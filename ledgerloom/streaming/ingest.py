@@ -40,19 +40,27 @@ def taken_deliveries(batch: DataFrame, tables_dir: str, name: str, writer: str |
     return stored(batch.sparkSession, tables_dir, name).rows(without=writer).where(F.col("bucket").isin(needed)).select(*DELIVERY_KEY)
 
 
-def _verified(batch: DataFrame, secrets: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """First copies of a batch, without signed deliveries that an earlier batch took."""
-    first = webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets))
+def _signed():
+    """Whether a decoded event's delivery was signed."""
+    return F.coalesce(F.col("reject_reason") != "bad_signature", F.lit(True))
+
+
+def _events(batch: DataFrame, source: str, secrets: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Decoded first copies of a batch from one source, without signed deliveries that an earlier batch took.
+    Those are left out after decoding, so that no body crosses the join's shuffle."""
+    decode = {"shop": webhooks.decode_shop_webhooks, "payment": webhooks.decode_payment_webhooks}[source]
+    events = decode(webhooks.dedupe_deliveries(webhooks.verify_webhooks(batch, secrets)))
     if seen is None:
-        return first
-    again = seen.join(broadcast_if_small(batch.select(*DELIVERY_KEY).distinct()), DELIVERY_KEY, "left_semi").distinct()
-    return first.join(again.withColumn("signature_ok", F.lit(True)), [*DELIVERY_KEY, "signature_ok"],
-                      "left_anti").select(*first.columns)
+        return events
+    own = batch.where(F.col("source") == source).select(*DELIVERY_KEY).distinct()
+    again = seen.join(broadcast_if_small(own), DELIVERY_KEY, "left_semi").distinct()
+    return events.withColumn("signed", _signed()).join(
+        again.withColumn("signed", F.lit(True)), [*DELIVERY_KEY, "signed"], "left_anti").select(*events.columns)
 
 
 def _taken(events: DataFrame) -> DataFrame:
     """Keys of the signed deliveries among decoded events."""
-    return events.where(F.coalesce(F.col("reject_reason") != "bad_signature", F.lit(True))).select(*DELIVERY_KEY, _bucket())
+    return events.where(_signed()).select(*DELIVERY_KEY, _bucket())
 
 
 def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
@@ -64,7 +72,7 @@ def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
     keys of deliveries that earlier batches took.  The batch's own keys come last: once they are stored, all
     its tables are.
     """
-    shop = webhooks.decode_shop_webhooks(_verified(batch, secrets, seen))
+    shop = _events(batch, "shop", secrets, seen)
     if cache is not None:
         shop = shop.persist()
         cache.append(shop)
@@ -79,7 +87,7 @@ def shop_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
 
 def payment_tables(batch: DataFrame, secrets: DataFrame, cache: list | None = None,
                    seen: DataFrame | None = None) -> dict[str, DataFrame]:
-    ev = webhooks.decode_payment_webhooks(_verified(batch, secrets, seen))
+    ev = _events(batch, "payment", secrets, seen)
     if cache is not None:
         ev = ev.persist()
         cache.append(ev)

@@ -140,3 +140,15 @@ def test_future_dated_event_drops_no_later_order(spark, tmp_path):
         live.start_windowed(stream, out, ck).awaitTermination()
     got = sorted((r["window_start"].isoformat()[:13], r["orders"], r["sales_minor"]) for r in live.read_windows(spark, out, stream).collect())
     assert got == [("2025-08-01T10", 1, 100), ("2025-08-02T09", 1, 102), ("2025-08-02T10", 2, 207), ("2031-01-01T00", 1, 101)]
+
+
+def test_redeliveries_are_left_out_after_decoding(spark):
+    """No body crosses the join with the keys of taken deliveries, and only the signed repeat is left out."""
+    at = "2025-08-01T10:00:00+00:00"
+    batch = deliveries_df(spark, [delivery("st-a", "shop", f"d-{k}", "orders/create", at, order_body(k, at, at, 100)) for k in range(3)]
+                          + [delivery("st-a", "shop", "d-0", "orders/create", at, order_body(9, at, at, 100), signature="ab" * 32)])
+    seen = spark.createDataFrame([("st-a", "d-0")], "store_id string, delivery_id string")
+    events = ingest._events(batch, "shop", secrets_df(spark), seen)
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Generate")
+    assert sorted(((r["delivery_id"], r["reject_reason"]) for r in events.collect()), key=str) == [("d-0", "bad_signature"), ("d-1", None), ("d-2", None)]
