@@ -142,6 +142,13 @@ def test_future_dated_event_drops_no_later_order(spark, tmp_path):
     assert got == [("2025-08-01T10", 1, 100), ("2025-08-02T09", 1, 102), ("2025-08-02T10", 2, 207), ("2031-01-01T00", 1, 101)]
 
 
+def test_live_streams_hash_only_counted_topics(spark, tmp_path):
+    """The topic filter lies below the join with the secrets, so it comes before the signature check."""
+    for build, topic in ((live.live_failure_rate, "payment.captured"),):
+        below = build(spark, str(tmp_path), secrets_df(spark))._jdf.queryExecution().analyzed().toString().split("Join LeftOuter")[-1]
+        assert topic in below
+
+
 def test_redeliveries_are_left_out_after_decoding(spark):
     """No body crosses the join with the keys of taken deliveries, and only the signed repeat is left out."""
     at = "2025-08-01T10:00:00+00:00"
