@@ -144,7 +144,7 @@ def test_future_dated_event_drops_no_later_order(spark, tmp_path):
 
 def test_live_streams_hash_only_counted_topics(spark, tmp_path):
     """The topic filter lies below the join with the secrets, so it comes before the signature check."""
-    for build, topic in ((live.live_failure_rate, "payment.captured"),):
+    for build, topic in ((live.live_sales, "orders/create"), (live.live_failure_rate, "payment.captured")):
         below = build(spark, str(tmp_path), secrets_df(spark))._jdf.queryExecution().analyzed().toString().split("Join LeftOuter")[-1]
         assert topic in below
 
