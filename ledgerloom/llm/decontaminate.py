@@ -24,6 +24,8 @@ WINDOW = 10
 BLOCK_BYTES = 32 << 20
 
 _TABLE_BITS = 22
+#: Bytes of text that are looked at together; that takes about 60 times as much memory.
+_TEXT_BYTES = 1 << 20
 _HITS = "array<struct<first:int,last:int>>"
 
 
@@ -89,7 +91,7 @@ def _scan(docs: DataFrame, windows: dict[int, Windows]) -> DataFrame:
         known = shared.value
         tables = {size: x.table() for size, x in known.items()}
         for batch in batches:
-            for row, stop, words in split(batch.column(1), ALPHANUMERIC):
+            for row, stop, words in split(batch.column(1), ALPHANUMERIC, _TEXT_BYTES):
                 part = batch.slice(row, stop - row)
                 hit, items = _match(words, known, tables)
                 n_words = np.diff(words.first)
