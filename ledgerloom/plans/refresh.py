@@ -10,7 +10,6 @@ same tables. Positions are written last: a refresh that fails is simply run agai
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import ads, orders, payments, shipping
 from ledgerloom.session import scratch_dir
-from ledgerloom.sources.kept import TABLES, read_table, stored, upsert
+from ledgerloom.sources.kept import TABLES, read_table, stored
 from ledgerloom.sources.snapshots import StoredTable
 from ledgerloom.sources.tables import ARRIVAL, Tables
 from ledgerloom.streaming import ingest
@@ -33,8 +32,6 @@ REPORTED = {
     "ad_spend": ("ad_spend", ads.AD_SPEND_KEY, ads.AD_SPEND_COLUMNS),
     "shipments": ("shipments_tracked", shipping.SHIPMENT_KEY, shipping.TRACKING_COLUMNS),
 }
-#: Tables that are written side by side; most refreshes are small, so one write alone leaves a cluster idle.
-AT_ONCE = 4
 COUNTS = ("rows_total", "rows_new", "rows_changed")
 _LOG = "refresh_no int, table_name string, store_id string, rows_total bigint, rows_new bigint, rows_changed bigint"
 _POSITIONS = "refresh_no int, source string, upto timestamp"
@@ -59,6 +56,12 @@ def _arrived(rows: DataFrame, at: str, after: Column | None, upto: Column) -> Da
     return rows if after is None else rows.where(F.col(at) >= after)
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """The same rows in equal parts for all cores. What arrived in one span of time often lies in one or two files,
+    and so the few tasks that read them would also check every signature."""
+    return rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _public(rows: DataFrame, name: str) -> DataFrame:
     kept, _, columns = REPORTED[name]
     folded = TABLES[kept].fold(rows)
@@ -106,20 +109,23 @@ def refresh(spark: SparkSession, root: str, out: str, upto: str | None = None) -
     batches = [new["webhook_deliveries"].where(F.col("source") == source) for source in ("shop", "payment")]
     made = {}
     for batch, make, taken in zip(batches, (ingest.shop_tables, ingest.payment_tables), ("shop_deliveries", "payment_deliveries")):
-        made |= make(batch, landed.webhook_secrets, cached, ingest.taken_deliveries(batch, out, taken, writer))
+        made |= make(_dealt_out(batch), landed.webhook_secrets, cached, ingest.taken_deliveries(batch, out, taken, writer))
     made["orders"] = made["orders"].unionByName(orders.order_versions_from_pulls(new["order_pulls"]))
     made["payments"] = made["payments"].unionByName(payments.payment_versions_from_pulls(new["payment_pulls"]))
     made["ad_spend"] = new["ad_pulls"].select(*ads.AD_SPEND_COLUMNS)
     feeds = shipping.normalize_velocity(new["velocity_feed"]).unionByName(shipping.normalize_itl(new["itl_feed"]))
     made["shipments_tracked"] = shipping.tracking_states(feeds, new["tracking_scans"])
-    # the keys of taken deliveries are stored last, when everything made of those deliveries is
-    for last in (False, True):
-        with ThreadPoolExecutor(AT_ONCE) as pool:
-            list(pool.map(lambda name: upsert(made[name], out, name, writer), [x for x in made if x.endswith("_deliveries") == last]))
+    ingest.write_tables(made, cached, out, writer)
     for events in cached:
         events.unpersist()
 
-    found = reduce(DataFrame.unionByName, (changes(spark, out, name, writer) for name in REPORTED))
+    def counted_changes(name: str) -> DataFrame:
+        counts = changes(spark, out, name, writer).persist()
+        counts.count()
+        return counts
+
+    counts = ingest.side_by_side(spark, counted_changes, list(REPORTED))
+    found = reduce(DataFrame.unionByName, counts)
     log = StoredTable(spark, f"{out}/refresh_log", _LOG, "refresh_no")
     keys = ["table_name", "store_id"]
     before = log.rows(without=writer).where(F.col("refresh_no") == number - 1).select(*keys, F.col("rows_total").alias("held"))
@@ -127,6 +133,8 @@ def refresh(spark: SparkSession, root: str, out: str, upto: str | None = None) -
     counted = before.join(found, keys, "full_outer").select(
         F.lit(number).alias("refresh_no"), *keys, (zero("held") + zero("rows_new")).alias("rows_total"), zero("rows_new").alias("rows_new"), zero("rows_changed").alias("rows_changed"))
     log.append(counted.where("rows_total > 0").coalesce(1), writer)
+    for rows in counts:
+        rows.unpersist()
     _positions(spark, out).append(spark.createDataFrame([(number, source, end) for source, end in ends.items() if end], _POSITIONS).coalesce(1), writer)
     return log.batch(writer)
 

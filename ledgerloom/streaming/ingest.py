@@ -16,7 +16,9 @@ it wrote itself, and a stream that starts anew with another checkpoint never hid
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,8 @@ from ledgerloom.sources.kept import merge, read_table, stored, upsert
 
 DELIVERY_KEY = ["store_id", "delivery_id"]
 BUCKETS = 256
+#: Tables that are written side by side; most batches are small, so one write alone leaves a cluster idle.
+AT_ONCE = 8
 
 
 def _bucket():
@@ -108,6 +112,29 @@ def scan_tables(batch: DataFrame, cache: list | None = None) -> dict[str, DataFr
     return {"scan_states": shipping.fold_scans(shipping.normalize_scans(batch))}
 
 
+def side_by_side(spark: SparkSession, run: Callable, items: list) -> list:
+    """Results of ``run`` for each item, each from a thread with the Spark properties of this one."""
+    def carried() -> Callable:
+        wrap = inheritable_thread_target(spark)
+        return run if wrap is spark else wrap(run)  # without pinned threads there is nothing to carry over
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return [job.result() for job in [pool.submit(carried(), x) for x in items]]
+
+
+def write_tables(made: dict[str, DataFrame], cached: list[DataFrame], tables_dir: str, writer: str) -> None:
+    """Add one batch's rows to their tables, side by side.
+
+    The decoded events that the tables share are computed first: writes that need them at the same time would
+    hold cores while they wait for each other. The keys of taken deliveries are stored last, when everything
+    made of those deliveries is.
+    """
+    spark = next(iter(made.values())).sparkSession
+    side_by_side(spark, lambda events: events.count(), cached)
+    for last in (False, True):
+        side_by_side(spark, lambda name: upsert(made[name], tables_dir, name, writer), [x for x in made if x.endswith("_deliveries") == last])
+
+
 def _start(spark: SparkSession, landing_dir: str, schema, tables_dir: str, checkpoint_dir: str,
            make_tables: Callable[[DataFrame, list, DataFrame | None], dict[str, DataFrame]],
            max_files_per_trigger: int | None,

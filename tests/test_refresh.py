@@ -2,9 +2,12 @@
 
 import shutil
 
+from pyspark.sql import functions as F
+
 from builders import deliveries_df, delivery, order_body, secrets_df, ts
 from ledgerloom import schemas
 from ledgerloom.plans.refresh import refresh
+from ledgerloom.streaming import ingest
 
 AT = "2025-08-0{}T10:00:00+00:00"
 
@@ -44,3 +47,16 @@ def test_failed_refresh_is_run_again(spark, tmp_path):
     refresh(spark, root, str(out))
     shutil.rmtree(out / "refresh_positions")  # as if it had ended just before its last write
     assert [(r["rows_total"], r["rows_new"]) for r in refresh(spark, root, str(out)).collect()] == [(2, 2)]
+
+
+def test_all_cores_check_what_lies_in_one_file(spark, tmp_path, monkeypatch):
+    """A month's deliveries lie in one of four files; the tables made of them are written once they are decoded."""
+    root, parts, held = str(tmp_path / "landed"), [], []
+    _landed(spark, root, webhook_deliveries=[_order(f"d-{k}", k, 1 + k // 10) for k in range(40)])
+    decoded = lambda: sum(x.numCachedPartitions() == x.numPartitions() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, make, upsert = decoded(), ingest.shop_tables, ingest.upsert
+    monkeypatch.setattr(ingest, "shop_tables", lambda batch, *rest: parts.append(batch.select(F.spark_partition_id()).distinct().count()) or make(batch, *rest))
+    monkeypatch.setattr(ingest, "upsert", lambda *a: held.append(decoded()) or upsert(*a))
+    assert [r["rows_new"] for r in refresh(spark, root, str(tmp_path / "tables"), "2025-08-02T00:00:00Z").collect()] == [10]
+    assert parts[0] > 1
+    assert held and min(held) > before
